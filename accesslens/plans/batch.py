@@ -267,6 +267,38 @@ def product_ranking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.product_ranking(tables.requests(spark, data_dir)).select("Name", "ID", "count")
 
 
+def product_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses every shipped line, appends the whole product ranking to a report store, reads it back."""
+    target = Store(path=scratch_path(spark, "product-ranking-report"))
+    write_report(product_ranking_rows(spark, data_dir), target)
+    return read_report(spark, target)
+
+
+def status_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends one wide JSON document per UTC hour (window plus one count per status found).
+
+    Returns the stored documents read back: ``start_time``, ``end_time`` and
+    one ``status_<S>`` column per status; a missing cell stays NULL.
+    """
+    matrix = R.status_matrix(tables.requests(spark, data_dir))
+    counts = [c for c in matrix.columns if c.startswith("status_")]
+    docs = matrix.select(
+        F.struct(F.col("start_time").alias("start"), F.col("end_time").alias("end")).alias("window"),
+        *[F.col(c).alias(c.removeprefix("status_")) for c in counts],
+    )
+    target = Store(fmt="json", path=scratch_path(spark, "status-matrix-report"))
+    write_report(docs, target)
+    schema = "window struct<start: timestamp, end: timestamp>, " + ", ".join(
+        f"`{c.removeprefix('status_')}` bigint" for c in counts
+    )
+    stored = read_report(spark, target, schema=schema)
+    return stored.select(
+        F.col("window.start").alias("start_time"),
+        F.col("window.end").alias("end_time"),
+        *[F.col(f"`{c.removeprefix('status_')}`").alias(c) for c in counts],
+    )
+
+
 def report_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the product ranking twice to an empty store, as a rerun of the job does."""
     target = Store(path=scratch_path(spark, "product-ranking"))

@@ -117,6 +117,8 @@ def upsert_by_key(
         incoming.write.format("mongodb").options(**opts).mode("append").save()
         return
 
+    if incoming.isEmpty():
+        return
     bucketed = incoming.withColumn(
         BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     )
@@ -132,7 +134,7 @@ def upsert_by_key(
     staging = scratch_path(spark, "upsert-staging")
     merged.write.format("parquet").partitionBy(BUCKET).save(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema).parquet(staging)
         .write.format(target.fmt)
         .partitionBy(BUCKET)
         .option("partitionOverwriteMode", "dynamic")

@@ -14,6 +14,7 @@ at the cost of ignoring very late messages.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,11 @@ def hot_url_alerts(
     return A.hot_urls(requests, threshold=threshold, watermark=watermark)
 
 
+def alert_sink(spark: SparkSession, target: Store, keys: list[str], keyed: bool):
+    """A snapshot history (the original behaviour) or, with ``keyed``, one upserted row per alert."""
+    return UpsertSink(spark, target, keys) if keyed else SnapshotSink(target, keys)
+
+
 def error_burst_monitor(
     spark: SparkSession,
     source: TopicSource,
@@ -89,10 +95,12 @@ def error_burst_monitor(
     output_mode: str = "complete",
     watermark: str | None = None,
     dedupe_retries: bool = False,
+    keyed: bool = False,
 ) -> StreamingQuery:
     """Stores every (status, 2-minute window) with more than 5 404s or 500s at each trigger."""
     alerts = error_burst_alerts(parsed_topic(spark, source, dedupe_retries), watermark)
-    return start(alerts, SnapshotSink(target, ["status", "start_time"]), checkpoint, output_mode, trigger)
+    sink = alert_sink(spark, target, ["status", "start_time"], keyed)
+    return start(alerts, sink, checkpoint, output_mode, trigger)
 
 
 def hot_url_monitor(
@@ -103,10 +111,12 @@ def hot_url_monitor(
     trigger: str | None = None,
     output_mode: str = "complete",
     watermark: str | None = None,
+    keyed: bool = False,
 ) -> StreamingQuery:
     """Stores every (URL, 1-minute window) with more than 20 requests at each trigger."""
     alerts = hot_url_alerts(parsed_topic(spark, source), watermark)
-    return start(alerts, SnapshotSink(target, ["url", "start_time"]), checkpoint, output_mode, trigger)
+    sink = alert_sink(spark, target, ["url", "start_time"], keyed)
+    return start(alerts, sink, checkpoint, output_mode, trigger)
 
 
 def idempotent_error_burst_monitor(
@@ -214,12 +224,24 @@ def parsed_request_sink(
     return _trigger(writer, trigger).start()
 
 
-def run_until_drained(query: StreamingQuery, available_now: bool = True) -> None:
-    """Waits for an ``AVAILABLE_NOW`` query to finish, or drains and stops any other."""
+def run_until_drained(query: StreamingQuery, available_now: bool = True, timeout_s: float = 600) -> None:
+    """Waits until everything available has been read, then stops the query.
+
+    An ``AVAILABLE_NOW`` query stops by itself. A clock-triggered query reads
+    everything available at its first trigger (no per-trigger limit), so it
+    is stopped once that batch has committed, without waiting for the next tick.
+    """
     if available_now:
-        query.awaitTermination()
+        query.awaitTermination(timeout_s)
     else:
-        query.processAllAvailable()
+        deadline = time.monotonic() + timeout_s
+        while time.monotonic() < deadline:
+            if query.exception() is not None or not query.isActive:
+                break
+            progress = query.lastProgress
+            if progress is not None and not query.status["isTriggerActive"]:
+                break
+            time.sleep(0.2)
         query.stop()
     exc = query.exception()
     if exc is not None:
