@@ -102,15 +102,17 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
 
 
 def discover_statuses(requests: DataFrame, limit: int = MAX_DISCOVERED_STATUSES) -> list:
-    """Distinct statuses of rows with a timestamp, ascending with NULL first.
+    """Distinct statuses of all rows, ascending with NULL first.
+
+    Rows without a timestamp take part, as in a plain pivot, so a status seen
+    only on such rows gives an all-NULL column.
 
     The scan is distributed; at most ``limit + 1`` values reach the driver, and
     more than ``limit`` is an error, since shifted tokens on a dirty log can put
     arbitrary numbers in ``status``. Pass the statuses explicitly then.
     """
     found = (
-        requests.where(F.col("timestamp").isNotNull())
-        .select("status")
+        requests.select("status")
         .distinct()
         .limit(limit + 1)
         .collect()

@@ -313,8 +313,8 @@ FROM ahead WHERE timestamp IS NOT NULL AND epoch(ahead) - epoch(timestamp) > 60
 """
 
 DEDUPE_TOPIC_RETRIES_SQL = """
-SELECT partition, offset, timestamp, key, value FROM (
-    SELECT *, row_number() OVER (PARTITION BY partition, key, value ORDER BY offset) AS n FROM topic_messages
+SELECT "partition", "offset", "timestamp", "key", "value" FROM (
+    SELECT *, row_number() OVER (PARTITION BY "partition", "key", "value" ORDER BY "offset") AS n FROM topic_messages
 ) WHERE n = 1
 """
 

@@ -14,7 +14,13 @@ from accesslens.plans import tables
 from accesslens.sources.stores import Store, scratch_path
 from accesslens.sources.topic import TopicSource
 from accesslens.streaming import monitors as M
-from accesslens.streaming.sinks import last_snapshot, read_snapshots, read_upserted
+from accesslens.streaming.sinks import (
+    STATUS_ALERTS,
+    URL_ALERTS,
+    last_snapshot,
+    read_snapshots,
+    read_upserted,
+)
 
 
 def _fresh(spark: SparkSession, name: str) -> tuple[Store, str]:
@@ -40,13 +46,13 @@ def run_error_burst_monitor(
 def error_burst_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stored snapshot once the whole topic was read: every current error burst."""
     target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir))
-    return last_snapshot(spark, target).select("status", "count", "start_time", "end_time")
+    return last_snapshot(spark, target, STATUS_ALERTS)
 
 
 def stream_error_bursts_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bursts counting each retried message once."""
     target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir), dedupe_retries=True)
-    return last_snapshot(spark, target).select("status", "count", "start_time", "end_time")
+    return last_snapshot(spark, target, STATUS_ALERTS)
 
 
 def stream_timed_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +62,14 @@ def stream_timed_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     query is stopped before the next tick.
     """
     target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir), trigger="2 minutes")
-    return last_snapshot(spark, target).select("status", "count", "start_time", "end_time")
+    return last_snapshot(spark, target, STATUS_ALERTS)
 
 
 def hot_url_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _fresh(spark, "hot-urls")
     query = M.hot_url_monitor(spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW)
     M.run_until_drained(query)
-    return last_snapshot(spark, target).select("url", "count", "start_time", "end_time")
+    return last_snapshot(spark, target, URL_ALERTS)
 
 
 def stream_idempotent_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +79,14 @@ def stream_idempotent_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW
     )
     M.run_until_drained(query)
-    return read_upserted(spark, target).select("status", "count", "start_time", "end_time")
+    return read_upserted(spark, target, STATUS_ALERTS)
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _fresh(spark, "status-counts")
     query = M.status_count_monitor(spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW)
     M.run_until_drained(query)
-    return read_upserted(spark, target).select("start_time", "end_time", "status", "count")
+    return read_upserted(spark, target, "start_time timestamp, end_time timestamp, status int, count bigint")
 
 
 def stream_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def stream_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW
     )
     M.run_until_drained(query)
-    return last_snapshot(spark, target).select("url", "Name", "ID", "count")
+    return last_snapshot(spark, target, "url string, Name string, ID string, count bigint")
 
 
 def stream_parsed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +110,4 @@ def stream_parsed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot the complete-mode error-burst monitor stored, with its batch id."""
     target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir))
-    return read_snapshots(spark, target)
+    return read_snapshots(spark, target, STATUS_ALERTS)

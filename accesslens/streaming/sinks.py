@@ -84,21 +84,38 @@ class UpsertSink:
             marker.write.mode("append").parquet(self.commits_path)
 
 
-def read_snapshots(spark: SparkSession, target: Store) -> DataFrame:
-    """The whole stored history, one row per alerting group and batch."""
-    return spark.read.format(target.fmt).load(target.path)
+STATUS_ALERTS = "status int, count bigint, start_time timestamp, end_time timestamp"
+URL_ALERTS = "url string, count bigint, start_time timestamp, end_time timestamp"
 
 
-def last_snapshot(spark: SparkSession, target: Store) -> DataFrame:
+def _read(spark: SparkSession, target: Store, schema: str | None) -> DataFrame:
+    if not path_exists(spark, target.path):
+        if schema is None:
+            raise FileNotFoundError(target.path)
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(target.fmt)
+    return (reader.schema(schema) if schema else reader).load(target.path)
+
+
+def read_snapshots(spark: SparkSession, target: Store, schema: str | None = None) -> DataFrame:
+    """The whole stored history, one row per alerting group and batch.
+
+    ``schema`` (without ``batch_id``) gives an empty history when nothing
+    was ever stored.
+    """
+    full = f"{schema}, {BATCH_COLUMN} bigint" if schema else None
+    return _read(spark, target, full)
+
+
+def last_snapshot(spark: SparkSession, target: Store, schema: str | None = None) -> DataFrame:
     """The rows of the most recent stored batch: the monitor's current alerts."""
-    history = read_snapshots(spark, target)
+    history = read_snapshots(spark, target, schema)
     latest = history.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
     return history.join(latest, BATCH_COLUMN, "left_semi").drop(BATCH_COLUMN)
 
 
-def read_upserted(spark: SparkSession, target: Store) -> DataFrame:
-    return read_keyed_table(spark, target)
-
-
-def has_rows(spark: SparkSession, target: Store) -> bool:
-    return path_exists(spark, target.path)
+def read_upserted(spark: SparkSession, target: Store, schema: str | None = None) -> DataFrame:
+    """The keyed table an :class:`UpsertSink` maintains, without its bucket column."""
+    if schema is None:
+        return read_keyed_table(spark, target)
+    return _read(spark, target, f"{schema}, _bucket int").drop("_bucket")
