@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 # Format of the time between the square brackets: two-digit day, English
 # month abbreviation, four-digit year, time, then a +hhmm or -hhmm offset.
 TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
-TIME_SHAPE = r"^[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
+# The text of the first [ ] pair, captured only when it has exactly that
+# shape: everything before the first '[' is skipped, and the shape must run
+# up to the next ']'. One regular expression both finds and checks it.
+SHAPED_TIME_REGEX = (
+    r"^[^\[]*\[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
+    r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
+)
 
 # Request parts, as Java regular expressions. `\w` is ASCII-only and `(?s)`
 # lets `.` match any character.
@@ -56,9 +62,12 @@ def time_text(line: Column) -> Column:
 
 
 def event_time(line: Column) -> Column:
-    """The request time as an instant, NULL unless it has the exact log shape."""
-    text = time_text(line)
-    return F.when(text.rlike(TIME_SHAPE), F.try_to_timestamp(text, F.lit(TIME_PATTERN)))
+    """The request time as an instant, NULL unless it has the exact log shape.
+
+    Impossible dates such as 30 Feb are NULL too (strict calendar check).
+    """
+    shaped = F.regexp_extract(line, SHAPED_TIME_REGEX, 1)
+    return F.try_to_timestamp(F.nullif(shaped, F.lit("")), F.lit(TIME_PATTERN))
 
 
 def method(line: Column) -> Column:

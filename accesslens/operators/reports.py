@@ -129,6 +129,12 @@ def status_column(value) -> str:
     return f"status_{'null' if value is None else value}"
 
 
+def status_cell(value) -> Column:
+    """Requests of one status in the group; NULL rather than 0 when there are none."""
+    match = F.col("status").isNull() if value is None else F.col("status") == value
+    return F.nullif(F.count(F.when(match, 1)), F.lit(0)).alias(status_column(value))
+
+
 def status_matrix(
     requests: DataFrame,
     statuses: Sequence[int | None] | None = None,
@@ -140,20 +146,16 @@ def status_matrix(
     make their window's row exist but fill no cell. Without ``statuses``, the
     columns are the distinct statuses found (a NULL status gives ``status_null``).
     Rows are oldest first.
+
+    All cells are conditional counts of a single aggregate, so the matrix
+    costs one partial and one final aggregation, like a plain count.
     """
     values = list(statuses) if statuses is not None else discover_statuses(requests)
     timed = requests.where(F.col("timestamp").isNotNull())
-    grouped = timed.groupBy(time_bucket(F.col("timestamp"), length).alias("window"))
-    if values:
-        wide = grouped.pivot("status", values).count()
-        pivot_names = [c for c in wide.columns if c != "window"]
-        renamed = wide.select(
-            "window",
-            *[F.col(f"`{name}`").alias(status_column(v)) for name, v in zip(pivot_names, values)],
-        )
-    else:
-        renamed = grouped.count().select("window")
-    return flatten_window(renamed).select(
+    grouped = timed.groupBy(time_bucket(F.col("timestamp"), length).alias("window")).agg(
+        F.count(F.lit(1)).alias("_requests"), *[status_cell(v) for v in values]
+    )
+    return flatten_window(grouped).select(
         "start_time", "end_time", *[status_column(v) for v in values]
     ).orderBy("start_time")
 

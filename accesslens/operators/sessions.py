@@ -3,12 +3,12 @@
 The batch plan never gathers a client's requests in one task, so a crawler
 sending a third of all traffic costs no more than anyone else:
 
-1. requests collapse to distinct (ip, second) times;
-2. times are cut into fixed time chunks per client; inside a chunk a window
-   finds the previous time, and a one-row-per-chunk summary supplies it for
-   the first time of a chunk;
+1. requests collapse to counts per (ip, second, url);
+2. those rows are cut into fixed time chunks per client; inside a chunk a
+   window finds the previous time, and a one-row-per-chunk summary supplies
+   it for the first row of a chunk;
 3. the same two-level pass carries the latest session start forward;
-4. requests join back on (ip, time) and aggregate per (ip, session start).
+4. rows aggregate per (ip, session start).
 """
 
 from __future__ import annotations
@@ -20,48 +20,50 @@ DEFAULT_GAP_SECONDS = 30 * 60
 DEFAULT_CHUNK_SECONDS = 60 * 60
 
 
-def session_starts(
-    times: DataFrame, gap_seconds: int, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+def assign_sessions(
+    rows: DataFrame, gap_seconds: int, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
 ) -> DataFrame:
-    """Maps each distinct (ip, timestamp) to the start of its session."""
-    if chunk_seconds <= gap_seconds:
-        chunk_seconds = gap_seconds + 1
-    secs = F.unix_micros("timestamp")
-    chunked = times.withColumn("_chunk", F.floor(secs / F.lit(chunk_seconds * 1_000_000)))
+    """Adds ``session_start`` to rows with ``ip`` and ``timestamp`` (repeated times allowed).
 
+    A row starts a session when the client's previous time is more than
+    ``gap_seconds`` earlier, or when there is none; equal times share a
+    session. Windows run per (ip, time chunk); two one-row-per-chunk
+    summaries carry the previous time and the latest start across chunks.
+    """
+    chunk_seconds = max(chunk_seconds, gap_seconds + 1)
+    chunked = rows.withColumn(
+        "_chunk", F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000))
+    )
     by_time = Window.partitionBy("ip", "_chunk").orderBy("timestamp")
     by_chunk = Window.partitionBy("ip").orderBy("_chunk")
 
     chunk_last = chunked.groupBy("ip", "_chunk").agg(F.max("timestamp").alias("_chunk_last"))
-    carried_last = chunk_last.withColumn("_prev_chunk_last", F.lag("_chunk_last").over(by_chunk))
+    carried_last = chunk_last.select(
+        "ip", "_chunk", F.lag("_chunk_last").over(by_chunk).alias("_prev_chunk_last")
+    )
+    previous = F.coalesce(F.lag("timestamp").over(by_time), F.col("_prev_chunk_last"))
+    gap = F.unix_micros("timestamp") - F.unix_micros("_previous")
     flagged = (
-        chunked.withColumn("_in_chunk_prev", F.lag("timestamp").over(by_time))
-        .join(carried_last.drop("_chunk_last"), ["ip", "_chunk"], "left")
-        .withColumn("_previous", F.coalesce("_in_chunk_prev", "_prev_chunk_last"))
-        .withColumn(
-            "_starts",
-            F.col("_previous").isNull()
-            | (F.unix_micros("timestamp") - F.unix_micros("_previous") > F.lit(gap_seconds * 1_000_000)),
-        )
-        .drop("_in_chunk_prev", "_prev_chunk_last", "_previous")
+        chunked.join(carried_last, ["ip", "_chunk"], "left")
+        .withColumn("_previous", previous)
+        .withColumn("_starts", F.col("_previous").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
+        .drop("_prev_chunk_last", "_previous")
     )
 
     running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start_in_chunk = F.max(F.when(F.col("_starts"), F.col("timestamp"))).over(running)
-    with_local = flagged.withColumn("_local_start", start_in_chunk)
+    start_time = F.when(F.col("_starts"), F.col("timestamp"))
+    with_local = flagged.withColumn("_local_start", F.max(start_time).over(running))
 
-    chunk_start = with_local.groupBy("ip", "_chunk").agg(
-        F.max(F.when(F.col("_starts"), F.col("timestamp"))).alias("_chunk_start")
-    )
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    carried_start = chunk_start.withColumn("_carried_start", F.max("_chunk_start").over(earlier))
+    carried_start = (
+        with_local.groupBy("ip", "_chunk")
+        .agg(F.max(start_time).alias("_chunk_start"))
+        .select("ip", "_chunk", F.max("_chunk_start").over(earlier).alias("_carried_start"))
+    )
     return (
-        with_local.join(carried_start.drop("_chunk_start"), ["ip", "_chunk"], "left")
-        .select(
-            "ip",
-            "timestamp",
-            F.coalesce("_local_start", "_carried_start").alias("session_start"),
-        )
+        with_local.join(carried_start, ["ip", "_chunk"], "left")
+        .withColumn("session_start", F.coalesce("_local_start", "_carried_start"))
+        .drop("_chunk", "_starts", "_local_start", "_carried_start")
     )
 
 
@@ -74,14 +76,13 @@ def client_sessions(
 
     A visit starts at a client's first request and at every request more than
     ``gap_seconds`` after the previous one. Requests without a time or a
-    client address are left out.
+    client address are left out. Requests are first counted per (ip, time,
+    url), so a chunk's window sees each distinct combination once.
     """
     rows = requests.where(F.col("timestamp").isNotNull() & (F.col("ip") != ""))
     hits = rows.groupBy("ip", "timestamp", "url").agg(F.count(F.lit(1)).alias("_hits"))
-    times = hits.select("ip", "timestamp").distinct()
-    starts = session_starts(times, gap_seconds, chunk_seconds)
     return (
-        hits.join(starts, ["ip", "timestamp"])
+        assign_sessions(hits, gap_seconds, chunk_seconds)
         .groupBy("ip", "session_start")
         .agg(
             F.max("timestamp").alias("session_end"),
