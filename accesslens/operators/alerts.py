@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.operators.reports import windowed_counts
+from accesslens.functions.windows import bucket_start, interval_seconds
+from accesslens.operators.reports import windowed_aggregate, windowed_counts
 
 ERROR_STATUSES = (404, 500)
 ERROR_WINDOW = "2 minutes"
@@ -41,8 +42,8 @@ def error_window_counts(
     watermark: str | None = None,
 ) -> DataFrame:
     """Requests per status and window, for the listed statuses, with no threshold."""
-    timed = error_requests(requests, statuses).where(F.col("timestamp").isNotNull())
-    counts = windowed_counts(with_watermark(timed, watermark), window, ["status"], slide)
+    errors = error_requests(requests, statuses)
+    counts = windowed_counts(with_watermark(errors, watermark), window, ["status"], slide)
     return counts.select(*ALERT_COLUMNS_BY_STATUS)
 
 
@@ -66,8 +67,7 @@ def url_window_counts(
     watermark: str | None = None,
 ) -> DataFrame:
     """Requests per exact URL ('' included) and window, with no threshold."""
-    timed = requests.where(F.col("timestamp").isNotNull())
-    counts = windowed_counts(with_watermark(timed, watermark), window, ["url"], slide)
+    counts = windowed_counts(with_watermark(requests, watermark), window, ["url"], slide)
     return counts.select(*ALERT_COLUMNS_BY_URL)
 
 
@@ -83,38 +83,58 @@ def hot_urls(
     return counts.where(F.col("count") > threshold)
 
 
-def alerts_per_threshold(group_counts: DataFrame, first: int, last: int, name: str) -> DataFrame:
-    """For each threshold T in ``first..last``, how many groups have a count greater than T.
+def threshold_sweep(
+    requests: DataFrame,
+    first: int = 1,
+    last: int = 50,
+    statuses: Sequence[int] = ERROR_STATUSES,
+    error_window: str = ERROR_WINDOW,
+    url_window: str = URL_WINDOW,
+) -> DataFrame:
+    """Error-burst and hot-URL alert counts for every threshold from ``first`` to ``last``.
 
-    Counts are first capped just above ``last`` and histogrammed, so the
-    expansion to thresholds works on at most ``last + 1`` rows whatever the
-    size of the log. Thresholds without any alert get 0.
+    One scan: a grouping-sets aggregate counts (status, error window) and
+    (url, minute) groups together. Group counts are then capped just above
+    ``last`` and histogrammed, so expanding to thresholds touches at most
+    ``last + 1`` rows per monitor, whatever the size of the log. Thresholds
+    without any alert get 0.
     """
-    capped = F.least(F.col("count"), F.lit(last + 1)).alias("capped")
-    histogram = group_counts.groupBy(capped).agg(F.count(F.lit(1)).alias("groups"))
-    exceeded = histogram.where(F.col("capped") > first).select(
-        F.explode(F.sequence(F.lit(first), F.col("capped") - 1)).alias("threshold"), "groups"
+    keyed = requests.select(
+        "url",
+        bucket_start(F.col("timestamp"), interval_seconds(url_window)).alias("_minute"),
+        F.when(F.col("status").isin(*statuses), F.col("status")).alias("_status"),
+        bucket_start(F.col("timestamp"), interval_seconds(error_window)).alias("_error_start"),
+        "timestamp",
+    )
+    groups = keyed.groupingSets(
+        [["url", "_minute"], ["_status", "_error_start"]], "url", "_minute", "_status", "_error_start"
+    ).agg(
+        F.count(F.lit(1)).alias("count"),
+        (F.grouping("url") == 0).alias("_is_url"),
+        F.max("timestamp").alias("_timed"),
+    )
+    alerting = groups.where(
+        F.col("_timed").isNotNull() & (F.col("_is_url") | F.col("_status").isNotNull())
+    )
+    capped = F.least(F.col("count"), F.lit(last + 1)).alias("_capped")
+    histogram = alerting.groupBy("_is_url", capped).agg(F.count(F.lit(1)).alias("_groups"))
+    exceeded = histogram.where(F.col("_capped") > first).select(
+        "_is_url",
+        "_groups",
+        F.explode(F.sequence(F.lit(first), F.col("_capped") - 1)).alias("threshold"),
     )
-    per_threshold = exceeded.groupBy("threshold").agg(F.sum("groups").alias(name))
-    grid = group_counts.sparkSession.range(first, last + 1).select(
-        F.col("id").cast("int").alias("threshold")
+    per_threshold = exceeded.groupBy("threshold").agg(
+        F.sum(F.when(~F.col("_is_url"), F.col("_groups"))).alias("error_alerts"),
+        F.sum(F.when(F.col("_is_url"), F.col("_groups"))).alias("url_alerts"),
     )
+    grid = requests.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("threshold"))
     return grid.join(per_threshold, "threshold", "left").select(
-        "threshold", F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+        "threshold",
+        F.coalesce("error_alerts", F.lit(0)).cast("long").alias("error_alerts"),
+        F.coalesce("url_alerts", F.lit(0)).cast("long").alias("url_alerts"),
     )
 
 
-def threshold_sweep(requests: DataFrame, first: int = 1, last: int = 50) -> DataFrame:
-    """Error-burst and hot-URL alert counts for every threshold from ``first`` to ``last``.
-
-    Both alert counts come from one windowed count each, however many
-    thresholds are swept.
-    """
-    errors = alerts_per_threshold(error_window_counts(requests), first, last, "error_alerts")
-    urls = alerts_per_threshold(url_window_counts(requests), first, last, "url_alerts")
-    return errors.join(urls, "threshold").select("threshold", "error_alerts", "url_alerts")
-
-
 def burst_episodes(bursts: DataFrame) -> DataFrame:
     """Merges back-to-back alert windows of one status into episodes.
 
@@ -148,16 +168,14 @@ def client_bursts(
     statuses are counted together. With ``distinct_urls`` a ``urls`` column
     counts the distinct URLs among them.
     """
-    rows = requests.where(F.col("timestamp").isNotNull() & (F.col("ip") != ""))
+    rows = requests.where(F.col("ip") != "")
     if statuses is not None:
         rows = rows.where(F.col("status").isin(*statuses))
     aggs = [F.count(F.lit(1)).alias("count")]
     if distinct_urls:
         aggs.append(F.countDistinct("url").alias("urls"))
-    grouped = rows.groupBy("ip", F.window("timestamp", window).alias("window")).agg(*aggs)
-    columns = ["ip", F.col("window.start").alias("start_time"), "count"]
-    if distinct_urls:
-        columns.append("urls")
+    grouped = windowed_aggregate(rows, window, ["ip"], aggs)
+    columns = ["ip", "start_time", "count"] + (["urls"] if distinct_urls else [])
     return grouped.where(F.col("count") > threshold).select(*columns)
 
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.operators.lineage import materialize
+
 DEFAULT_BLOCK = 100_000
 
 
@@ -33,10 +35,12 @@ def latest_before(
     """Adds ``output``: the largest ``value`` among rows of the same keys at a smaller position.
 
     NULL values are ignored, and the first row of a key gets NULL. Positions
-    are integers, unique within a key (line numbers, topic offsets).
+    are integers, unique within a key (line numbers, topic offsets). The
+    input is read by both the block scan and the summary, so it is
+    materialized first; pass only the columns needed.
     """
     keys = list(keys)
-    blocked = rows.withColumn("_block", _block(F.col(position), block_size))
+    blocked = materialize(rows.withColumn("_block", _block(F.col(position), block_size)))
     in_block = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(
         Window.unboundedPreceding, -1
     )

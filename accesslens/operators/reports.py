@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import products as PR
-from accesslens.functions.windows import flatten_window, time_bucket
+from accesslens.functions.windows import (
+    bucket_start,
+    bucket_starts,
+    end_of,
+    flatten_window,
+    interval_seconds,
+    time_bucket,
+)
+from accesslens.operators.lineage import materialize
 
 # Ceiling on the number of columns a discovered status matrix may have.
 MAX_DISCOVERED_STATUSES = 1000
@@ -82,18 +90,60 @@ def method_counts(requests: DataFrame) -> DataFrame:
     return requests.groupBy("method", "status").count()
 
 
-def windowed_counts(
+TIMED = "_timed"
+
+
+def timed_aggregate(requests: DataFrame, keys: list, aggs: list) -> DataFrame:
+    """``groupBy(keys).agg(aggs)`` over the rows that have a timestamp.
+
+    ``keys`` must include the timestamp or a bucket of it, so rows without
+    one form their own groups; those are dropped after the aggregate. A
+    filter before it would sit in a separate operator from the grouping
+    keys, and the timestamp would be parsed twice per row.
+    """
+    grouped = requests.groupBy(*keys).agg(*aggs, F.max("timestamp").alias(TIMED))
+    return grouped.where(F.col(TIMED).isNotNull()).drop(TIMED)
+
+
+def windowed_aggregate(
     requests: DataFrame,
     length: str,
     keys: Sequence[str] = (),
+    aggs: Sequence[Column] | None = None,
     slide: str | None = None,
 ) -> DataFrame:
-    """Requests per event-time window (and keys), with ``start_time``/``end_time`` last.
+    """Aggregates per event-time window (and keys); ``start_time``/``end_time`` come last.
 
-    Rows without a timestamp fall in no window.
+    Windows are ``[start, start + length)`` aligned to the Unix epoch, one
+    per ``slide`` when it is shorter. Rows without a timestamp fall in no
+    window. Tables use bucket arithmetic and parse each time once; streams
+    use Spark's window function, which watermarks need.
     """
-    grouped = requests.groupBy(time_bucket(F.col("timestamp"), length, slide).alias("window"), *keys)
-    return flatten_window(grouped.count())
+    aggs = list(aggs) if aggs is not None else [F.count(F.lit(1)).alias("count")]
+    seconds = interval_seconds(length)
+    step = interval_seconds(slide) if slide else seconds
+    if requests.isStreaming or seconds % step:
+        grouped = requests.groupBy(time_bucket(F.col("timestamp"), length, slide).alias("window"), *keys)
+        return flatten_window(grouped.agg(*aggs))
+    if step == seconds:
+        rows = requests.withColumn("start_time", bucket_start(F.col("timestamp"), seconds))
+    else:
+        rows = requests.withColumn(
+            "start_time", F.explode_outer(bucket_starts(F.col("timestamp"), seconds, step))
+        )
+    grouped = timed_aggregate(rows, [*keys, "start_time"], aggs)
+    names = [c for c in grouped.columns if c != "start_time"]
+    return grouped.select(*names, "start_time", end_of(F.col("start_time"), seconds).alias("end_time"))
+
+
+def windowed_counts(
+    requests: DataFrame,
+    length: str,
+    keys: Sequence[str] = (),
+    slide: str | None = None,
+) -> DataFrame:
+    """Requests per event-time window (and keys), with ``start_time``/``end_time`` last."""
+    return windowed_aggregate(requests, length, keys, None, slide)
 
 
 def hourly_counts(requests: DataFrame) -> DataFrame:
@@ -101,22 +151,14 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
     return windowed_counts(requests, "1 hour").select("start_time", "end_time", "count")
 
 
-def discover_statuses(requests: DataFrame, limit: int = MAX_DISCOVERED_STATUSES) -> list:
-    """Distinct statuses of all rows, ascending with NULL first.
-
-    Rows without a timestamp take part, as in a plain pivot, so a status seen
-    only on such rows gives an all-NULL column.
+def discover_statuses(counts: DataFrame, limit: int = MAX_DISCOVERED_STATUSES) -> list:
+    """Distinct statuses of a (status, count) table, ascending with NULL first.
 
-    The scan is distributed; at most ``limit + 1`` values reach the driver, and
-    more than ``limit`` is an error, since shifted tokens on a dirty log can put
-    arbitrary numbers in ``status``. Pass the statuses explicitly then.
+    At most ``limit + 1`` values reach the driver, and more than ``limit``
+    is an error, since shifted tokens on a dirty log can put arbitrary
+    numbers in ``status``. Pass the statuses explicitly then.
     """
-    found = (
-        requests.select("status")
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
+    found = counts.select("status").distinct().limit(limit + 1).collect()
     if len(found) > limit:
         raise ValueError(
             f"more than {limit} distinct statuses; pass the statuses to report explicitly"
@@ -129,12 +171,6 @@ def status_column(value) -> str:
     return f"status_{'null' if value is None else value}"
 
 
-def status_cell(value) -> Column:
-    """Requests of one status in the group; NULL rather than 0 when there are none."""
-    match = F.col("status").isNull() if value is None else F.col("status") == value
-    return F.nullif(F.count(F.when(match, 1)), F.lit(0)).alias(status_column(value))
-
-
 def status_matrix(
     requests: DataFrame,
     statuses: Sequence[int | None] | None = None,
@@ -144,19 +180,40 @@ def status_matrix(
 
     A cell with no request is NULL, not 0. Requests whose status is not listed
     make their window's row exist but fill no cell. Without ``statuses``, the
-    columns are the distinct statuses found (a NULL status gives ``status_null``).
-    Rows are oldest first.
-
-    All cells are conditional counts of a single aggregate, so the matrix
-    costs one partial and one final aggregation, like a plain count.
+    columns are the distinct statuses found on any row, timed or not (a NULL
+    status gives ``status_null``; a status seen only without a time gives an
+    all-NULL column). Rows are oldest first.
+
+    The log is scanned once. With given statuses every cell is a conditional
+    count of one aggregate. With discovery, requests are first counted per
+    (window, status), a table of at most windows x statuses rows, which is
+    materialized; the statuses are read from it and the cells summed from it.
     """
-    values = list(statuses) if statuses is not None else discover_statuses(requests)
-    timed = requests.where(F.col("timestamp").isNotNull())
-    grouped = timed.groupBy(time_bucket(F.col("timestamp"), length).alias("window")).agg(
-        F.count(F.lit(1)).alias("_requests"), *[status_cell(v) for v in values]
-    )
-    return flatten_window(grouped).select(
-        "start_time", "end_time", *[status_column(v) for v in values]
+    seconds = interval_seconds(length)
+    start = bucket_start(F.col("timestamp"), seconds)
+    if statuses is None:
+        counts = materialize(
+            requests.groupBy(start.alias("start_time"), "status").agg(F.count(F.lit(1)).alias("_n"))
+        )
+        values = discover_statuses(counts)
+        rows, weight = counts.where(F.col("start_time").isNotNull()), F.col("_n")
+    else:
+        values = list(statuses)
+        rows = requests.select(start.alias("start_time"), "status", "timestamp")
+        weight = F.lit(1)
+
+    def cell(value) -> Column:
+        match = F.col("status").isNull() if value is None else F.col("status") == value
+        return F.sum(F.when(match, weight)).alias(status_column(value))
+
+    aggs = [F.sum(weight).alias("_requests"), *[cell(v) for v in values]]
+    if statuses is None:
+        grouped = rows.groupBy("start_time").agg(*aggs)
+    else:
+        grouped = timed_aggregate(rows, ["start_time"], aggs)
+    end = end_of(F.col("start_time"), seconds)
+    return grouped.select(
+        "start_time", end.alias("end_time"), *[status_column(v) for v in values]
     ).orderBy("start_time")
 
 

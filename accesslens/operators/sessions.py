@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.operators.lineage import materialize
+from accesslens.operators.reports import timed_aggregate
+
 DEFAULT_GAP_SECONDS = 30 * 60
 DEFAULT_CHUNK_SECONDS = 60 * 60
 
@@ -77,10 +80,11 @@ def client_sessions(
     A visit starts at a client's first request and at every request more than
     ``gap_seconds`` after the previous one. Requests without a time or a
     client address are left out. Requests are first counted per (ip, time,
-    url), so a chunk's window sees each distinct combination once.
+    url), so a chunk's window sees each distinct combination once; those
+    counts are materialized, since the session passes read them three times.
     """
-    rows = requests.where(F.col("timestamp").isNotNull() & (F.col("ip") != ""))
-    hits = rows.groupBy("ip", "timestamp", "url").agg(F.count(F.lit(1)).alias("_hits"))
+    rows = requests.where(F.col("ip") != "")
+    hits = materialize(timed_aggregate(rows, ["ip", "timestamp", "url"], [F.count(F.lit(1)).alias("_hits")]))
     return (
         assign_sessions(hits, gap_seconds, chunk_seconds)
         .groupBy("ip", "session_start")

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import products as PR
-from accesslens.functions.windows import flatten_window
-from accesslens.operators.reports import rank_order, top_n
-
-
-def _timed(requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("timestamp").isNotNull())
+from accesslens.operators.reports import rank_order, top_n, windowed_aggregate, windowed_counts
 
 
 def _status_between(low: int, high: int):
@@ -20,33 +15,41 @@ def _status_between(low: int, high: int):
 
 def requests_per_minute(requests: DataFrame) -> DataFrame:
     """Requests per minute with client (4xx) and server (5xx) error counts, for a chart."""
-    grouped = _timed(requests).groupBy(F.window("timestamp", "1 minute").alias("window")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        _status_between(400, 499).alias("client_errors"),
-        _status_between(500, 599).alias("server_errors"),
-    )
-    return grouped.select(
-        F.col("window.start").alias("start_time"), "requests", "client_errors", "server_errors"
+    grouped = windowed_aggregate(
+        requests,
+        "1 minute",
+        aggs=[
+            F.count(F.lit(1)).alias("requests"),
+            _status_between(400, 499).alias("client_errors"),
+            _status_between(500, 599).alias("server_errors"),
+        ],
     )
+    return grouped.select("start_time", "requests", "client_errors", "server_errors")
 
 
 def bytes_per_hour(requests: DataFrame) -> DataFrame:
     """Bytes served per UTC hour; unknown sizes count as requests but add no bytes."""
-    grouped = _timed(requests).groupBy(F.window("timestamp", "1 hour").alias("window")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("size").alias("sized"),
-        F.coalesce(F.sum(F.col("size").cast("long")), F.lit(0)).alias("bytes"),
+    grouped = windowed_aggregate(
+        requests,
+        "1 hour",
+        aggs=[
+            F.count(F.lit(1)).alias("requests"),
+            F.count("size").alias("sized"),
+            F.coalesce(F.sum(F.col("size").cast("long")), F.lit(0)).alias("bytes"),
+        ],
     )
-    return grouped.select(F.col("window.start").alias("start_time"), "requests", "sized", "bytes")
+    return grouped.select("start_time", "requests", "sized", "bytes")
 
 
 def hourly_unique_clients(requests: DataFrame) -> DataFrame:
     """Requests and distinct non-empty client addresses per UTC hour."""
     client = F.when(F.col("ip") != "", F.col("ip"))
-    grouped = _timed(requests).groupBy(F.window("timestamp", "1 hour").alias("window")).agg(
-        F.count(F.lit(1)).alias("requests"), F.countDistinct(client).alias("clients")
+    grouped = windowed_aggregate(
+        requests,
+        "1 hour",
+        aggs=[F.count(F.lit(1)).alias("requests"), F.countDistinct(client).alias("clients")],
     )
-    return grouped.select(F.col("window.start").alias("start_time"), "requests", "clients")
+    return grouped.select("start_time", "requests", "clients")
 
 
 def server_name(file_name):
@@ -56,11 +59,8 @@ def server_name(file_name):
 
 def server_hourly_counts(requests: DataFrame) -> DataFrame:
     """Requests per web server (the log file's folder) and UTC hour of request time."""
-    grouped = _timed(requests).groupBy(
-        server_name(F.col("file_name")).alias("server"),
-        F.window("timestamp", "1 hour").alias("window"),
-    ).count()
-    return grouped.select("server", F.col("window.start").alias("start_time"), "count")
+    with_server = requests.withColumn("server", server_name(F.col("file_name")))
+    return windowed_counts(with_server, "1 hour", ["server"]).select("server", "start_time", "count")
 
 
 def top_clients(requests: DataFrame, n: int = 20) -> DataFrame:
@@ -104,10 +104,8 @@ def product_hourly_top3(requests: DataFrame, n: int = 3, marker: str = PR.DEFAUL
     rank filter lets Spark keep only ``n`` rows per hour in each task before
     the shuffle.
     """
-    rows = _timed(requests).where(PR.is_product_url(F.col("url"), marker))
-    counts = flatten_window(
-        rows.groupBy(F.window("timestamp", "1 hour").alias("window"), "url").count()
-    )
+    rows = requests.where(PR.is_product_url(F.col("url"), marker))
+    counts = windowed_counts(rows, "1 hour", ["url"])
     hour = Window.partitionBy("start_time").orderBy(*rank_order())
     ranked = counts.withColumn("rank", F.row_number().over(hour).cast("int")).where(
         F.col("rank") <= n

@@ -104,7 +104,7 @@ def upsert_by_key(
     keys: list[str],
     buckets: int = 64,
 ) -> None:
-    """Inserts or replaces rows on ``keys``; a rerun over the same input changes nothing.
+    """Inserts or replaces rows on ``keys`` (NULL equal to NULL); a rerun changes nothing.
 
     A document store upserts natively (replace on the key fields). A file
     table is hash-bucketed on the keys: only the buckets the incoming rows
@@ -125,9 +125,9 @@ def upsert_by_key(
     if path_exists(spark, target.path):
         existing = spark.read.format(target.fmt).load(target.path)
         touched = bucketed.select(BUCKET).distinct()
-        kept = existing.join(touched, BUCKET, "left_semi").join(
-            bucketed.select(*keys), keys, "left_anti"
-        )
+        incoming_keys = bucketed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same_key = [existing[k].eqNullSafe(incoming_keys[f"_new_{k}"]) for k in keys]
+        kept = existing.join(touched, BUCKET, "left_semi").join(incoming_keys, same_key, "left_anti")
         merged = kept.unionByName(bucketed.select(*existing.columns))
     else:
         merged = bucketed

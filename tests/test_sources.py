@@ -100,6 +100,16 @@ def test_upsert_replaces_on_key_and_reruns_add_nothing(spark):
     assert got == {"/p/a?id=1": 9, "/p/b?id=2": 5, "/p/c?id=3": 1}
 
 
+def test_upsert_treats_null_keys_as_equal(spark):
+    target = Store(path=scratch_path(spark, "keyed-null"))
+    schema = "start_time timestamp, status int, count bigint"
+    hour = dt.datetime(2025, 2, 2, 15)
+    upsert_by_key(spark, spark.createDataFrame([(hour, None, 1), (hour, 200, 5)], schema), target, ["start_time", "status"], buckets=4)
+    upsert_by_key(spark, spark.createDataFrame([(hour, None, 3)], schema), target, ["start_time", "status"], buckets=4)
+    got = sorted((r.status is None, r["count"]) for r in read_keyed_table(spark, target).collect())
+    assert got == [(False, 5), (True, 3)]
+
+
 def test_request_store_partitions_by_utc_hour_and_overwrites_only_written_hours(spark):
     lines = spark.createDataFrame(
         [
