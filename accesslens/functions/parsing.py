@@ -35,7 +35,6 @@ URL_REGEX = r'(?s)"\w+ (.*?) HTTP'
 PROTOCOL_REGEX = r'(?s)(HTTP/\d.\d)"'
 
 # Token positions, counted from 0, after splitting at every single space.
-IP_TOKEN = 0
 STATUS_TOKEN = 8
 SIZE_TOKEN = 9
 
@@ -53,7 +52,8 @@ def token(line: Column, index: int) -> Column:
 
 
 def client_ip(line: Column) -> Column:
-    return token(line, IP_TOKEN)
+    """Token 0: the text before the first space (the whole line if it has none)."""
+    return F.substring_index(line, " ", 1)
 
 
 def time_text(line: Column) -> Column:

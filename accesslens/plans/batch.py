@@ -56,7 +56,7 @@ def parse_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_history_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_history(read_topic_history(spark, tables.topic_source(data_dir)))
+    return topic_history(read_topic_history(spark, tables.topic_source(spark, data_dir)))
 
 
 # Product and URL reports

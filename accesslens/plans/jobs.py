@@ -71,6 +71,7 @@ def status_matrix_job(args) -> None:
 
 def monitor_job(args, monitor) -> None:
     spark = build_session(args.command)
+    M.use_disk_backed_state(spark)
     trigger = M.AVAILABLE_NOW if args.once else args.trigger
     query = monitor(spark, topic_from(args), store_from(args), args.checkpoint, trigger)
     if args.once:

@@ -45,13 +45,13 @@ def run_error_burst_monitor(
 
 def error_burst_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stored snapshot once the whole topic was read: every current error burst."""
-    target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir))
+    target, _ = run_error_burst_monitor(spark, tables.topic_source(spark, data_dir))
     return last_snapshot(spark, target, STATUS_ALERTS)
 
 
 def stream_error_bursts_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bursts counting each retried message once."""
-    target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir), dedupe_retries=True)
+    target, _ = run_error_burst_monitor(spark, tables.topic_source(spark, data_dir), dedupe_retries=True)
     return last_snapshot(spark, target, STATUS_ALERTS)
 
 
@@ -61,13 +61,13 @@ def stream_timed_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     The first trigger fires at start and reads everything available; the
     query is stopped before the next tick.
     """
-    target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir), trigger="2 minutes")
+    target, _ = run_error_burst_monitor(spark, tables.topic_source(spark, data_dir), trigger="2 minutes")
     return last_snapshot(spark, target, STATUS_ALERTS)
 
 
 def hot_url_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _fresh(spark, "hot-urls")
-    query = M.hot_url_monitor(spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW)
+    query = M.hot_url_monitor(spark, tables.topic_source(spark, data_dir), target, checkpoint, M.AVAILABLE_NOW)
     M.run_until_drained(query)
     return last_snapshot(spark, target, URL_ALERTS)
 
@@ -76,7 +76,7 @@ def stream_idempotent_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bursts upserted on (status, window start): one stored row per alert."""
     target, checkpoint = _fresh(spark, "error-bursts-keyed")
     query = M.idempotent_error_burst_monitor(
-        spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW
+        spark, tables.topic_source(spark, data_dir), target, checkpoint, M.AVAILABLE_NOW
     )
     M.run_until_drained(query)
     return read_upserted(spark, target, STATUS_ALERTS)
@@ -84,7 +84,7 @@ def stream_idempotent_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _fresh(spark, "status-counts")
-    query = M.status_count_monitor(spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW)
+    query = M.status_count_monitor(spark, tables.topic_source(spark, data_dir), target, checkpoint, M.AVAILABLE_NOW)
     M.run_until_drained(query)
     return read_upserted(spark, target, "start_time timestamp, end_time timestamp, status int, count bigint")
 
@@ -92,7 +92,7 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _fresh(spark, "product-ranking")
     query = M.product_ranking_monitor(
-        spark, tables.topic_source(data_dir), target, checkpoint, M.AVAILABLE_NOW
+        spark, tables.topic_source(spark, data_dir), target, checkpoint, M.AVAILABLE_NOW
     )
     M.run_until_drained(query)
     return last_snapshot(spark, target, "url string, Name string, ID string, count bigint")
@@ -102,12 +102,12 @@ def stream_parsed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed message appended once to a Parquet table, read back."""
     path = scratch_path(spark, "parsed-requests")
     checkpoint = scratch_path(spark, "parsed-requests-checkpoint")
-    query = M.parsed_request_sink(spark, tables.topic_source(data_dir), path, checkpoint, M.AVAILABLE_NOW)
+    query = M.parsed_request_sink(spark, tables.topic_source(spark, data_dir), path, checkpoint, M.AVAILABLE_NOW)
     M.run_until_drained(query)
     return spark.read.parquet(path)
 
 
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot the complete-mode error-burst monitor stored, with its batch id."""
-    target, _ = run_error_burst_monitor(spark, tables.topic_source(data_dir))
+    target, _ = run_error_burst_monitor(spark, tables.topic_source(spark, data_dir))
     return read_snapshots(spark, target, STATUS_ALERTS)

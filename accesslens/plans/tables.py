@@ -35,6 +35,20 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, TOPIC)
 
 
-def topic_source(data_dir: str) -> TopicSource:
-    """The stored topic table as a file topic a stream can subscribe to."""
+def topic_source(spark: SparkSession, data_dir: str) -> TopicSource:
+    """The stored topic table as a file topic a stream can subscribe to.
+
+    A table stored as one file is picked out of its folder by name; a table
+    stored as a folder of part files is the topic folder itself.
+    """
+    path = table_path(data_dir, TOPIC)
+    if is_directory(spark, path):
+        return TopicSource(fmt="parquet", path=path)
     return TopicSource(fmt="parquet", path=data_dir.rstrip("/"), file_glob=f"{TOPIC}.parquet")
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -30,6 +30,18 @@ from accesslens.sources.topic import TopicSource, read_topic_stream
 from accesslens.streaming.sinks import SnapshotSink, UpsertSink
 
 AVAILABLE_NOW = "available-now"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (memory plus local disk, snapshotted to the
+    checkpoint) unless the session already names a state store. Set before a
+    query first starts; a checkpoint keeps the provider it was created with."""
+    if not spark.conf.get(STATE_PROVIDER_KEY, None) or spark.conf.get(STATE_PROVIDER_KEY).endswith(
+        "HDFSBackedStateStoreProvider"
+    ):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
 def _trigger(writer, trigger: str | None):
