@@ -4,10 +4,10 @@ The batch plan never gathers a client's requests in one task, so a crawler
 sending a third of all traffic costs no more than anyone else:
 
 1. requests collapse to counts per (ip, second, url);
-2. those rows are cut into fixed time chunks per client; inside a chunk a
-   window finds the previous time, and a one-row-per-chunk summary supplies
-   it for the first row of a chunk;
-3. the same two-level pass carries the latest session start forward;
+2. those rows are cut into fixed time chunks per client; one window pass
+   per chunk finds the starts inside it and summarises the chunk;
+3. a window over the one-row-per-chunk summaries carries the previous time
+   and the latest start across chunk edges, and one join brings them back;
 4. rows aggregate per (ip, session start).
 """
 
@@ -30,44 +30,58 @@ def assign_sessions(
 
     A row starts a session when the client's previous time is more than
     ``gap_seconds`` earlier, or when there is none; equal times share a
-    session. Windows run per (ip, time chunk); two one-row-per-chunk
-    summaries carry the previous time and the latest start across chunks.
+    session.
+
+    One window pass per (ip, time chunk) finds the starts inside each chunk
+    and a summary per chunk: its first and last time and its last inner
+    start. A window over the summaries (one row per chunk) decides whether
+    each chunk's first row starts a session and which start is carried in
+    from earlier chunks; one join brings that back, and a running maximum
+    gives every row its session start.
     """
     chunk_seconds = max(chunk_seconds, gap_seconds + 1)
-    chunked = rows.withColumn(
-        "_chunk", F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000))
+    gap = F.lit(gap_seconds * 1_000_000)
+    micros = F.unix_micros("timestamp")
+    chunked = rows.withColumn("_chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)))
+    in_chunk = Window.partitionBy("ip", "_chunk")
+    by_time = in_chunk.orderBy("timestamp")
+    previous = F.lag("timestamp").over(by_time)
+    inner_start = previous.isNotNull() & (micros - F.unix_micros(previous) > gap)
+    scanned = chunked.withColumns(
+        {"_first": previous.isNull(), "_inner_start": F.when(inner_start, F.col("timestamp"))}
     )
-    by_time = Window.partitionBy("ip", "_chunk").orderBy("timestamp")
-    by_chunk = Window.partitionBy("ip").orderBy("_chunk")
 
-    chunk_last = chunked.groupBy("ip", "_chunk").agg(F.max("timestamp").alias("_chunk_last"))
-    carried_last = chunk_last.select(
-        "ip", "_chunk", F.lag("_chunk_last").over(by_chunk).alias("_prev_chunk_last")
+    by_chunk = Window.partitionBy("ip").orderBy("_chunk")
+    summary = scanned.groupBy("ip", "_chunk").agg(
+        F.min("timestamp").alias("_chunk_first"),
+        F.max("timestamp").alias("_chunk_last"),
+        F.max("_inner_start").alias("_chunk_inner"),
     )
-    previous = F.coalesce(F.lag("timestamp").over(by_time), F.col("_prev_chunk_last"))
-    gap = F.unix_micros("timestamp") - F.unix_micros("_previous")
-    flagged = (
-        chunked.join(carried_last, ["ip", "_chunk"], "left")
-        .withColumn("_previous", previous)
-        .withColumn("_starts", F.col("_previous").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
-        .drop("_prev_chunk_last", "_previous")
+    prev_last = F.lag("_chunk_last").over(by_chunk)
+    first_starts = prev_last.isNull() | (
+        F.unix_micros("_chunk_first") - F.unix_micros(prev_last) > gap
     )
-
-    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start_time = F.when(F.col("_starts"), F.col("timestamp"))
-    with_local = flagged.withColumn("_local_start", F.max(start_time).over(running))
-
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    carried_start = (
-        with_local.groupBy("ip", "_chunk")
-        .agg(F.max(start_time).alias("_chunk_start"))
-        .select("ip", "_chunk", F.max("_chunk_start").over(earlier).alias("_carried_start"))
+    carried = summary.withColumn("_first_starts", first_starts).withColumn(
+        "_chunk_latest",
+        F.coalesce("_chunk_inner", F.when(F.col("_first_starts"), F.col("_chunk_first"))),
+    ).select(
+        "ip",
+        "_chunk",
+        "_first_starts",
+        F.max("_chunk_latest")
+        .over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carried"),
     )
-    return (
-        with_local.join(carried_start, ["ip", "_chunk"], "left")
-        .withColumn("session_start", F.coalesce("_local_start", "_carried_start"))
-        .drop("_chunk", "_starts", "_local_start", "_carried_start")
+
+    start_here = F.when(
+        F.col("_inner_start").isNotNull() | (F.col("_first") & F.col("_first_starts")),
+        F.col("timestamp"),
     )
+    running = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = scanned.join(carried, ["ip", "_chunk"], "left")
+    return joined.withColumn(
+        "session_start", F.coalesce(F.max(start_here).over(running), F.col("_carried"))
+    ).drop("_chunk", "_first", "_inner_start", "_first_starts", "_carried")
 
 
 def client_sessions(

@@ -59,6 +59,31 @@ def test_sessions_split_on_gaps_longer_than_the_gap(spark):
     assert got == [(0, 4, 2), (3661, 1, 1), (3661 + 1801, 1, 1), (100000, 1, 1)]
 
 
+def test_sessions_match_brute_force_across_many_chunk_edges(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for ip in ("a", "b", "c"):
+        for _ in range(rng.randint(20, 80)):
+            rows.append((ip, base + dt.timedelta(seconds=rng.randint(0, 600)), f"/u{rng.randint(0, 3)}"))
+    df = spark.createDataFrame(rows, "ip string, timestamp timestamp, url string")
+    got = sorted(
+        (r.ip, r.session_start, r.session_end, r.requests, r.urls)
+        for r in S.client_sessions(df, gap_seconds=10, chunk_seconds=11).collect()
+    )
+    expected = []
+    for ip in ("a", "b", "c"):
+        mine = sorted((ts, url) for i, ts, url in rows if i == ip)
+        session = [mine[0]]
+        for ts, url in mine[1:]:
+            if (ts - session[-1][0]).total_seconds() > 10:
+                expected.append((ip, session[0][0], session[-1][0], len(session), len({u for _, u in session})))
+                session = []
+            session.append((ts, url))
+        expected.append((ip, session[0][0], session[-1][0], len(session), len({u for _, u in session})))
+    assert got == sorted(expected)
+
+
 def test_late_messages_and_watermark_audit_match_brute_force(spark, sf001):
     topic = tables.topic(spark, sf001)
     parsed = batch.parse_topic(spark, sf001).select("partition", "offset", "broker_time", "timestamp").toPandas()
