@@ -45,13 +45,19 @@ def sf001() -> str:
     return scale_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder: str):
+    """A DuckDB connection with the tables of ``folder`` as views under their names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = os.path.join(sf001, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duck_over(sf001)
     yield con
     con.close()
 

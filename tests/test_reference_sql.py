@@ -7,7 +7,9 @@ import pytest
 from accesslens.plans import batch
 from accesslens.plans import reference_sql as sql
 
-from conftest import assert_same_rows
+import os
+
+from conftest import assert_same_rows, duck_over, scale_dir
 
 CASES = {
     "parse_access_log": (batch.parse_access_log, sql.PARSE_ACCESS_LOG_SQL),
@@ -68,3 +70,20 @@ def test_job_matches_reference_sql(spark, duck, sf001, name):
     rows = assert_same_rows(job(spark, sf001), duck, query)
     if name not in MAY_BE_EMPTY:
         assert rows > 0
+
+
+@pytest.fixture(scope="module")
+def odd():
+    folder = scale_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scales")
+    con = duck_over(folder)
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    folder, con = odd
+    job, query = CASES[name]
+    assert_same_rows(job(spark, folder), con, query)
