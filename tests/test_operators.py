@@ -129,6 +129,19 @@ def test_robust_baseline_matches_brute_force(spark, sf001):
         assert row.baseline_mean == pytest.approx(kept.mean()) and row.baseline_sd == pytest.approx(kept.std(), abs=1e-9)
 
 
+def test_busy_minutes_match_brute_force(spark, sf001):
+    minutes = url_window_counts(tables.requests(spark, sf001))
+    baselines = B.robust_url_baseline(minutes)
+    got = {(r.url, r.start_time) for r in B.busy_minutes(minutes, baselines).collect()}
+    base = {r.url: (r.baseline_mean, r.baseline_sd) for r in baselines.collect()}
+    expected = set()
+    for r in minutes.collect():
+        mean, sd = base[r.url]
+        if r["count"] > mean + 3 * sd and r["count"] > 5:
+            expected.add((r.url, r.start_time))
+    assert got == expected and len(got) > 0
+
+
 def test_approx_distinct_clients_within_tolerance(spark, sf001):
     requests = tables.requests(spark, sf001)
     exact = {r.url: (r.clients, r.requests) for r in batch.distinct_clients_per_url(spark, sf001).collect()}

@@ -173,3 +173,26 @@ def test_upsert_sink_skips_a_committed_batch_id(spark):
     assert [(r.status, r["count"]) for r in read_upserted(spark, target).collect()] == [(404, 6)]
     sink(changed, 1)
     assert sorted((r.status, r["count"]) for r in read_upserted(spark, target).collect()) == [(404, 9), (500, 7)]
+
+
+def test_live_sessions_close_after_the_gap_and_watermark(spark):
+    folder = scratch_path(spark, "session-topic")
+    made_up = [
+        ("1.1.1.1", t(10, 0, 0)),
+        ("1.1.1.1", t(10, 30, 0)),
+        ("1.1.1.1", t(11, 0, 1)),
+        ("2.2.2.2", t(13, 0, 0)),
+    ]
+    rows = [
+        (0, i, ts, None, f'{ip} - - [{ts.strftime("%d/%b/%Y:%H:%M:%S")} +0000] "GET /x HTTP/1.1" 200 1\n'.encode(), "t")
+        for i, (ip, ts) in enumerate(made_up)
+    ]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(folder)
+    target = Store(path=scratch_path(spark, "sessions"))
+    query = M.client_session_monitor(
+        spark, TopicSource(fmt="parquet", path=folder), target, scratch_path(spark, "checkpoint"), trigger=M.AVAILABLE_NOW
+    )
+    M.run_until_drained(query)
+    stored = read_snapshots(spark, target, "ip string, session_start timestamp, session_end timestamp, requests bigint")
+    got = sorted((r.ip, r.session_start, r.session_end, r.requests) for r in stored.collect())
+    assert got == [("1.1.1.1", t(10, 0, 0), t(10, 30, 0), 2), ("1.1.1.1", t(11, 0, 1), t(11, 0, 1), 1)]
