@@ -63,9 +63,13 @@ def buffered_lines(lines: DataFrame, max_behind_seconds: int = 60) -> DataFrame:
     """Lines written more than ``max_behind_seconds`` behind a line written before them.
 
     Repeated shipments count once. ``behind_seconds`` is the latest earlier
-    time in the same file minus the line's own time.
+    time in the same file minus the line's own time. Since repeated rows are
+    identical copies, lines are parsed first and only the narrow (file,
+    line, time) rows are deduplicated, so the shuffle never carries line text.
     """
-    parsed = parse_access_log(dedupe_log_lines(lines)).select("file_name", "line_no", "timestamp")
+    parsed = dedupe_log_lines(
+        parse_access_log(lines).select("file_name", "line_no", "timestamp")
+    )
     with_ahead = latest_before(parsed, ["file_name"], "line_no", "timestamp")
     behind = F.unix_seconds("ahead") - F.unix_seconds("timestamp")
     return with_ahead.where(

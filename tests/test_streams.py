@@ -196,3 +196,22 @@ def test_live_sessions_close_after_the_gap_and_watermark(spark):
     stored = read_snapshots(spark, target, "ip string, session_start timestamp, session_end timestamp, requests bigint")
     got = sorted((r.ip, r.session_start, r.session_end, r.requests) for r in stored.collect())
     assert got == [("1.1.1.1", t(10, 0, 0), t(10, 30, 0), 2), ("1.1.1.1", t(11, 0, 1), t(11, 0, 1), 1)]
+
+
+def test_parsed_sink_writes_each_message_once_across_restarts(spark):
+    topic = ScriptedTopic(spark)
+    topic.add(BATCHES[0])
+    path = scratch_path(spark, "parsed")
+    checkpoint = scratch_path(spark, "checkpoint")
+
+    def run():
+        M.run_until_drained(M.parsed_request_sink(spark, topic.source, path, checkpoint, M.AVAILABLE_NOW))
+
+    run()
+    topic.add(BATCHES[1])
+    run()
+    run()
+    stored = spark.read.parquet(path)
+    total = len(BATCHES[0]) + len(BATCHES[1])
+    assert stored.count() == total
+    assert stored.select("offset").distinct().count() == total
