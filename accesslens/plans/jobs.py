@@ -53,6 +53,7 @@ def product_ranking_job(args) -> None:
     spark = build_session("product-ranking")
     requests = parse_access_log(read_lines(spark, args.source, args.source_format))
     ranking = R.product_ranking(requests, args.marker).select("Name", "ID", "count")
+    preview(ranking, args.preview)
     write_report(ranking, store_from(args))
 
 
@@ -66,9 +67,16 @@ def status_matrix_job(args) -> None:
         F.struct(F.col("start_time").alias("start"), F.col("end_time").alias("end")).alias("window"),
         *[F.col(c).alias(c.removeprefix("status_")) for c in counts],
     )
+    preview(matrix, args.preview)
     write_report(docs, store_from(args))
 
 
+def preview(report, rows: int) -> None:
+    """Prints the first rows of a sorted report to the console (0 prints nothing)."""
+    if rows > 0:
+        report.show(rows, truncate=False)
+
+
 def monitor_job(args, monitor) -> None:
     spark = build_session(args.command)
     M.use_disk_backed_state(spark)
@@ -98,6 +106,7 @@ def parser() -> argparse.ArgumentParser:
     def with_source(p):
         p.add_argument("--source", required=True)
         p.add_argument("--source-format", default="text", choices=["text", "parquet"])
+        p.add_argument("--preview", type=int, default=0, help="print this many report rows")
 
     def with_topic(p):
         p.add_argument("--topic", default="log")
@@ -126,6 +135,7 @@ def parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("backfill")
     with_source(p)
+    p.set_defaults(preview=0)
     with_topic(p)
     p.add_argument("--partitions", type=int, default=1)
     return top

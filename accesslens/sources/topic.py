@@ -21,9 +21,11 @@ TOPIC_SCHEMA = (
 class TopicSource:
     """Where messages come from.
 
-    ``fmt='kafka'``: ``topic`` on ``bootstrap_servers``. Any other format is a
-    folder of message files (``path``) with the topic columns, optionally
-    narrowed to file names matching ``file_glob``.
+    ``fmt='kafka'``: ``topic`` on ``bootstrap_servers``. ``fmt='text'``: a
+    folder of plain log files, one message per line (new files are new
+    messages; offsets are unknown). Any other format is a folder of message
+    files (``path``) with the topic columns, optionally narrowed to file
+    names matching ``file_glob``.
     """
 
     fmt: str = "kafka"
@@ -58,10 +60,25 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """
     if source.fmt == "kafka":
         return spark.readStream.format("kafka").options(**source.kafka_options(False)).load()
+    if source.fmt == "text":
+        lines = spark.readStream.options(**source.file_options()).option("lineSep", "\n").text(source.path)
+        return lines_as_messages(lines, source.topic)
     reader = spark.readStream.schema(TOPIC_SCHEMA).format(source.fmt).options(**source.file_options())
     return reader.load(source.path)
 
 
+def lines_as_messages(lines: DataFrame, topic: str) -> DataFrame:
+    """Text lines in the topic's columns: the line as the value, the read time as broker time."""
+    return lines.select(
+        F.lit(0).alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+
+
 def read_topic_history(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Everything the topic holds, from the earliest offset of every partition, as a table."""
     if source.fmt == "kafka":

@@ -215,3 +215,19 @@ def test_parsed_sink_writes_each_message_once_across_restarts(spark):
     total = len(BATCHES[0]) + len(BATCHES[1])
     assert stored.count() == total
     assert stored.select("offset").distinct().count() == total
+
+
+def test_monitor_reads_a_folder_of_text_log_files(spark):
+    import os
+
+    folder = scratch_path(spark, "text-topic")
+    os.makedirs(folder)
+    for i, batch in enumerate(BATCHES[:2]):
+        with open(os.path.join(folder, f"part-{i}.log"), "wb") as fh:
+            fh.write(b"".join(line(ts, status) for ts, status in batch))
+    target = Store(path=scratch_path(spark, "alerts"))
+    query = M.error_burst_monitor(
+        spark, TopicSource(fmt="text", path=folder), target, scratch_path(spark, "checkpoint"), M.AVAILABLE_NOW
+    )
+    M.run_until_drained(query)
+    assert snapshots_by_batch(spark, target)[-1] == {A_: 6, B_: 6, C_: 6}
