@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from accesslens.operators import reports as R
 from accesslens.operators.parse import parse_access_log
 from accesslens.sources.logs import read_lines
-from accesslens.sources.stores import Store, write_report
+from accesslens.sources.stores import Store, read_request_store, write_report, write_request_store
 from accesslens.sources.topic import TopicSource, publish_lines
 from accesslens.streaming import monitors as M
 
@@ -49,9 +49,16 @@ def topic_from(args) -> TopicSource:
     )
 
 
+def read_requests(spark: SparkSession, args):
+    """Typed requests: parsed from log lines, or read from a stored request table."""
+    if args.source_format == "requests":
+        return read_request_store(spark, args.source)
+    return parse_access_log(read_lines(spark, args.source, args.source_format))
+
+
 def product_ranking_job(args) -> None:
     spark = build_session("product-ranking")
-    requests = parse_access_log(read_lines(spark, args.source, args.source_format))
+    requests = read_requests(spark, args)
     ranking = R.product_ranking(requests, args.marker).select("Name", "ID", "count")
     preview(ranking, args.preview)
     write_report(ranking, store_from(args))
@@ -59,7 +66,7 @@ def product_ranking_job(args) -> None:
 
 def status_matrix_job(args) -> None:
     spark = build_session("status-matrix")
-    requests = parse_access_log(read_lines(spark, args.source, args.source_format))
+    requests = read_requests(spark, args)
     statuses = [int(s) for s in args.statuses.split(",")] if args.statuses else None
     matrix = R.status_matrix(requests, statuses)
     counts = [c for c in matrix.columns if c.startswith("status_")]
@@ -88,6 +95,11 @@ def monitor_job(args, monitor) -> None:
         query.awaitTermination()
 
 
+def store_requests_job(args) -> None:
+    spark = build_session("store-requests")
+    write_request_store(parse_access_log(read_lines(spark, args.source, args.source_format)), args.target)
+
+
 def backfill_job(args) -> None:
     spark = build_session("log-backfill")
     publish_lines(read_lines(spark, args.source, args.source_format), topic_from(args), args.partitions)
@@ -105,7 +117,7 @@ def parser() -> argparse.ArgumentParser:
 
     def with_source(p):
         p.add_argument("--source", required=True)
-        p.add_argument("--source-format", default="text", choices=["text", "parquet"])
+        p.add_argument("--source-format", default="text", choices=["text", "parquet", "requests"])
         p.add_argument("--preview", type=int, default=0, help="print this many report rows")
 
     def with_topic(p):
@@ -133,6 +145,10 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--trigger", default=default_trigger)
         p.add_argument("--once", action="store_true")
 
+    p = sub.add_parser("store-requests")
+    with_source(p)
+    p.add_argument("--target", required=True)
+
     p = sub.add_parser("backfill")
     with_source(p)
     p.set_defaults(preview=0)
@@ -151,6 +167,8 @@ def main(argv: list[str] | None = None) -> None:
         monitor_job(args, M.error_burst_monitor)
     elif args.command == "hot-url-monitor":
         monitor_job(args, M.hot_url_monitor)
+    elif args.command == "store-requests":
+        store_requests_job(args)
     elif args.command == "backfill":
         backfill_job(args)
 

@@ -26,6 +26,20 @@ def test_product_ranking_job_reads_text_logs_and_appends(spark, sf001):
     assert stored.exceptAll(doubled).count() == 0 and doubled.exceptAll(stored).count() == 0
 
 
+def test_reports_run_over_the_stored_request_table(spark, sf001):
+    lines = tables.lines(spark, sf001)
+    logs = scratch_path(spark, "job-logs")
+    write_text_logs(lines, logs)
+    store = scratch_path(spark, "job-requests")
+    jobs.main(["store-requests", "--source", logs, "--target", store])
+    from_text = scratch_path(spark, "from-text")
+    from_store = scratch_path(spark, "from-store")
+    jobs.main(["product-ranking", "--source", logs, "--target", from_text])
+    jobs.main(["product-ranking", "--source", store, "--source-format", "requests", "--target", from_store])
+    a, b = spark.read.parquet(from_text), spark.read.parquet(from_store)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_status_matrix_job_writes_one_document_per_hour(spark, sf001):
     logs = scratch_path(spark, "job-logs")
     write_text_logs(tables.lines(spark, sf001), logs)
