@@ -32,9 +32,23 @@ def url_counts(requests: DataFrame) -> DataFrame:
     return requests.groupBy("url").count()
 
 
+def aggregate_where(rows: DataFrame, keys: list, aggs: list, keep: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggs)``, keeping the groups whose keys satisfy ``keep``.
+
+    ``keep`` must depend on the grouping keys only. It is folded into the
+    aggregate as a flag instead of filtering rows first: a filter on a parsed
+    key is pushed into the scan as a separate operator, where the key (a
+    regular expression over the line) would be computed a second time.
+    """
+    grouped = rows.groupBy(*keys).agg(*aggs, F.max(keep).alias(KEEP))
+    return grouped.where(F.col(KEEP)).drop(KEEP)
+
+
 def product_url_counts(requests: DataFrame, marker: str = PR.DEFAULT_MARKER) -> DataFrame:
     """Requests per URL containing ``marker``, with the product name and ID from the URL."""
-    counts = requests.where(PR.is_product_url(F.col("url"), marker)).groupBy("url").count()
+    counts = aggregate_where(
+        requests, ["url"], [F.count(F.lit(1)).alias("count")], PR.is_product_url(F.col("url"), marker)
+    )
     return counts.select(
         "url",
         PR.product_name(F.col("url"), marker).alias("Name"),
@@ -78,11 +92,11 @@ def product_totals(requests: DataFrame, marker: str = PR.DEFAULT_MARKER) -> Data
 
 def path_counts(requests: DataFrame) -> DataFrame:
     """Requests per URL path (query string removed); unreadable requests are left out."""
-    return (
-        requests.where(F.col("url") != "")
-        .groupBy(PR.url_path(F.col("url")).alias("path"))
-        .count()
-    )
+    path = PR.url_path(F.col("url")).alias("path")
+    readable = F.col("url") != ""
+    keys = [path, readable.alias("_readable")]
+    counts = aggregate_where(requests, keys, [F.count(F.lit(1)).alias("count")], readable)
+    return counts.select("path", "count")
 
 
 def method_counts(requests: DataFrame) -> DataFrame:
@@ -91,18 +105,26 @@ def method_counts(requests: DataFrame) -> DataFrame:
 
 
 TIMED = "_timed"
+KEEP = "_keep"
 
 
-def timed_aggregate(requests: DataFrame, keys: list, aggs: list) -> DataFrame:
+def timed_aggregate(
+    requests: DataFrame, keys: list, aggs: list, keep: Column | None = None
+) -> DataFrame:
     """``groupBy(keys).agg(aggs)`` over the rows that have a timestamp.
 
     ``keys`` must include the timestamp or a bucket of it, so rows without
     one form their own groups; those are dropped after the aggregate. A
     filter before it would sit in a separate operator from the grouping
-    keys, and the timestamp would be parsed twice per row.
+    keys, and the timestamp would be parsed twice per row. ``keep``, a
+    condition on the other keys, is applied the same way.
     """
-    grouped = requests.groupBy(*keys).agg(*aggs, F.max("timestamp").alias(TIMED))
-    return grouped.where(F.col(TIMED).isNotNull()).drop(TIMED)
+    flags = [F.max("timestamp").alias(TIMED)]
+    if keep is not None:
+        flags.append(F.max(keep).alias(KEEP))
+    grouped = requests.groupBy(*keys).agg(*aggs, *flags)
+    condition = F.col(TIMED).isNotNull() & (F.col(KEEP) if keep is not None else F.lit(True))
+    return grouped.where(condition).drop(TIMED, KEEP)
 
 
 def windowed_aggregate(
@@ -111,19 +133,22 @@ def windowed_aggregate(
     keys: Sequence[str] = (),
     aggs: Sequence[Column] | None = None,
     slide: str | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Aggregates per event-time window (and keys); ``start_time``/``end_time`` come last.
 
     Windows are ``[start, start + length)`` aligned to the Unix epoch, one
     per ``slide`` when it is shorter. Rows without a timestamp fall in no
     window. Tables use bucket arithmetic and parse each time once; streams
-    use Spark's window function, which watermarks need.
+    use Spark's window function, which watermarks need. ``keep`` keeps only
+    groups whose keys satisfy it (see :func:`aggregate_where`).
     """
     aggs = list(aggs) if aggs is not None else [F.count(F.lit(1)).alias("count")]
     seconds = interval_seconds(length)
     step = interval_seconds(slide) if slide else seconds
     if requests.isStreaming or seconds % step:
-        grouped = requests.groupBy(time_bucket(F.col("timestamp"), length, slide).alias("window"), *keys)
+        rows = requests if keep is None else requests.where(keep)
+        grouped = rows.groupBy(time_bucket(F.col("timestamp"), length, slide).alias("window"), *keys)
         return flatten_window(grouped.agg(*aggs))
     if step == seconds:
         rows = requests.withColumn("start_time", bucket_start(F.col("timestamp"), seconds))
@@ -131,7 +156,7 @@ def windowed_aggregate(
         rows = requests.withColumn(
             "start_time", F.explode_outer(bucket_starts(F.col("timestamp"), seconds, step))
         )
-    grouped = timed_aggregate(rows, [*keys, "start_time"], aggs)
+    grouped = timed_aggregate(rows, [*keys, "start_time"], aggs, keep)
     names = [c for c in grouped.columns if c != "start_time"]
     return grouped.select(*names, "start_time", end_of(F.col("start_time"), seconds).alias("end_time"))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.reports import aggregate_where
+
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Rank error 1/accuracy of the quantile sketch.
@@ -20,10 +22,9 @@ HEAVY_ITEMS_TRACKED = 10000
 
 def approx_distinct_clients_per_url(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct client addresses and exact requests per readable URL."""
-    rows = requests.where((F.col("url") != "") & (F.col("ip") != ""))
-    return rows.groupBy("url").agg(
-        F.approx_count_distinct("ip", rsd).alias("clients"), F.count(F.lit(1)).alias("requests")
-    )
+    rows = requests.where(F.col("ip") != "")
+    aggs = [F.approx_count_distinct("ip", rsd).alias("clients"), F.count(F.lit(1)).alias("requests")]
+    return aggregate_where(rows, ["url"], aggs, F.col("url") != "")
 
 
 def approx_size_quantiles(

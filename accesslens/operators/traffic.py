@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import products as PR
-from accesslens.operators.reports import rank_order, top_n, windowed_aggregate, windowed_counts
+from accesslens.operators.reports import (
+    aggregate_where,
+    rank_order,
+    top_n,
+    windowed_aggregate,
+    windowed_counts,
+)
 
 
 def _status_between(low: int, high: int):
@@ -71,30 +77,29 @@ def top_clients(requests: DataFrame, n: int = 20) -> DataFrame:
 
 def error_rate_by_url(requests: DataFrame) -> DataFrame:
     """Share of server errors (5xx) per URL, over rows with a status and a readable URL."""
-    rows = requests.where(F.col("status").isNotNull() & (F.col("url") != ""))
-    grouped = rows.groupBy("url").agg(
-        F.count(F.lit(1)).alias("requests"), _status_between(500, 599).alias("server_errors")
-    )
+    rows = requests.where(F.col("status").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("requests"), _status_between(500, 599).alias("server_errors")]
+    grouped = aggregate_where(rows, ["url"], aggs, F.col("url") != "")
     return grouped.withColumn("error_rate", F.col("server_errors") / F.col("requests"))
 
 
 def not_found_urls(requests: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` URLs most often answered with 404, with first and last time seen."""
-    rows = requests.where((F.col("status") == 404) & (F.col("url") != ""))
-    counts = rows.groupBy("url").agg(
+    rows = requests.where(F.col("status") == 404)
+    aggs = [
         F.count(F.lit(1)).alias("count"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-    )
+    ]
+    counts = aggregate_where(rows, ["url"], aggs, F.col("url") != "")
     return top_n(counts, n, rank_order())
 
 
 def distinct_clients_per_url(requests: DataFrame) -> DataFrame:
     """Exact distinct client addresses and requests per readable URL."""
-    rows = requests.where((F.col("url") != "") & (F.col("ip") != ""))
-    return rows.groupBy("url").agg(
-        F.countDistinct("ip").alias("clients"), F.count(F.lit(1)).alias("requests")
-    )
+    rows = requests.where(F.col("ip") != "")
+    aggs = [F.countDistinct("ip").alias("clients"), F.count(F.lit(1)).alias("requests")]
+    return aggregate_where(rows, ["url"], aggs, F.col("url") != "")
 
 
 def product_hourly_top3(requests: DataFrame, n: int = 3, marker: str = PR.DEFAULT_MARKER) -> DataFrame:
@@ -104,8 +109,7 @@ def product_hourly_top3(requests: DataFrame, n: int = 3, marker: str = PR.DEFAUL
     rank filter lets Spark keep only ``n`` rows per hour in each task before
     the shuffle.
     """
-    rows = requests.where(PR.is_product_url(F.col("url"), marker))
-    counts = windowed_counts(rows, "1 hour", ["url"])
+    counts = windowed_aggregate(requests, "1 hour", ["url"], keep=PR.is_product_url(F.col("url"), marker))
     hour = Window.partitionBy("start_time").orderBy(*rank_order())
     ranked = counts.withColumn("rank", F.row_number().over(hour).cast("int")).where(
         F.col("rank") <= n

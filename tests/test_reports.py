@@ -167,3 +167,9 @@ def test_product_marker_is_literal(spark, marker):
     rows = [("1", at(15), f"/{marker}/x?id=1", 200), ("1", at(15), "/shopXitems/x?id=1", 200)]
     got = [(r.url, r.Name) for r in R.product_ranking(requests(spark, rows), marker=marker).collect()]
     assert got == [(f"/{marker}/x?id=1", "x")]
+
+
+def test_path_counts_leave_out_only_unreadable_requests(spark):
+    rows = [("1", at(15), "", 200), ("1", at(15), "?q=1", 200), ("1", at(15), "/a?x", 200), ("1", at(15), "/a", 200)]
+    got = sorted((r.path, r["count"]) for r in R.path_counts(requests(spark, rows)).collect())
+    assert got == [("", 1), ("/a", 2)]
