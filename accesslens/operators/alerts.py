@@ -43,7 +43,9 @@ def error_window_counts(
 ) -> DataFrame:
     """Requests per status and window, for the listed statuses, with no threshold."""
     errors = error_requests(requests, statuses)
-    counts = windowed_counts(with_watermark(errors, watermark), window, ["status"], slide)
+    counts = windowed_counts(
+        with_watermark(errors, watermark), window, ["status"], slide, event_time_window=watermark is not None
+    )
     return counts.select(*ALERT_COLUMNS_BY_STATUS)
 
 
@@ -67,7 +69,9 @@ def url_window_counts(
     watermark: str | None = None,
 ) -> DataFrame:
     """Requests per exact URL ('' included) and window, with no threshold."""
-    counts = windowed_counts(with_watermark(requests, watermark), window, ["url"], slide)
+    counts = windowed_counts(
+        with_watermark(requests, watermark), window, ["url"], slide, event_time_window=watermark is not None
+    )
     return counts.select(*ALERT_COLUMNS_BY_URL)
 
 

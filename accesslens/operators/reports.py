@@ -134,19 +134,21 @@ def windowed_aggregate(
     aggs: Sequence[Column] | None = None,
     slide: str | None = None,
     keep: Column | None = None,
+    event_time_window: bool = False,
 ) -> DataFrame:
     """Aggregates per event-time window (and keys); ``start_time``/``end_time`` come last.
 
     Windows are ``[start, start + length)`` aligned to the Unix epoch, one
     per ``slide`` when it is shorter. Rows without a timestamp fall in no
-    window. Tables use bucket arithmetic and parse each time once; streams
-    use Spark's window function, which watermarks need. ``keep`` keeps only
+    window. Bucket arithmetic parses each time once. ``event_time_window``
+    uses Spark's window function instead: a stream with a watermark needs it,
+    since state eviction keys on the event-time window. ``keep`` keeps only
     groups whose keys satisfy it (see :func:`aggregate_where`).
     """
     aggs = list(aggs) if aggs is not None else [F.count(F.lit(1)).alias("count")]
     seconds = interval_seconds(length)
     step = interval_seconds(slide) if slide else seconds
-    if requests.isStreaming or seconds % step:
+    if event_time_window or seconds % step:
         rows = requests if keep is None else requests.where(keep)
         grouped = rows.groupBy(time_bucket(F.col("timestamp"), length, slide).alias("window"), *keys)
         return flatten_window(grouped.agg(*aggs))
@@ -166,9 +168,10 @@ def windowed_counts(
     length: str,
     keys: Sequence[str] = (),
     slide: str | None = None,
+    event_time_window: bool = False,
 ) -> DataFrame:
     """Requests per event-time window (and keys), with ``start_time``/``end_time`` last."""
-    return windowed_aggregate(requests, length, keys, None, slide)
+    return windowed_aggregate(requests, length, keys, None, slide, event_time_window=event_time_window)
 
 
 def hourly_counts(requests: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions import products as PR
-from accesslens.functions.windows import flatten_window
+from accesslens.operators.reports import aggregate_where, windowed_counts
 from accesslens.operators import alerts as A
 from accesslens.operators.parse import parse_topic_messages
 from accesslens.sources.stores import Store
@@ -156,10 +156,9 @@ def status_count_monitor(
     trigger: str | None = None,
 ) -> StreamingQuery:
     """Running requests per UTC hour and status; changed groups are upserted at each trigger."""
-    requests = parsed_topic(spark, source).where(F.col("timestamp").isNotNull())
-    counts = flatten_window(
-        requests.groupBy(F.window("timestamp", "1 hour").alias("window"), "status").count()
-    ).select("start_time", "end_time", "status", "count")
+    counts = windowed_counts(parsed_topic(spark, source), "1 hour", ["status"]).select(
+        "start_time", "end_time", "status", "count"
+    )
     sink = UpsertSink(spark, target, ["start_time", "status"])
     return start(counts, sink, checkpoint, "update", trigger)
 
@@ -174,7 +173,9 @@ def product_ranking_monitor(
 ) -> StreamingQuery:
     """The whole product ranking, re-emitted at every trigger (complete mode)."""
     requests = parsed_topic(spark, source)
-    counts = requests.where(PR.is_product_url(F.col("url"), marker)).groupBy("url").count()
+    counts = aggregate_where(
+        requests, ["url"], [F.count(F.lit(1)).alias("count")], PR.is_product_url(F.col("url"), marker)
+    )
     ranking = counts.select(
         "url",
         PR.product_name(F.col("url"), marker).alias("Name"),
