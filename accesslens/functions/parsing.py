@@ -120,4 +120,4 @@ def decode_payload(value: Column) -> Column:
 
 def strip_line_ending(text: Column) -> Column:
     """Removes the line ending a topic message carries (any trailing CR and LF)."""
-    return F.regexp_replace(text, r"[\r\n]+$", "")
+    return F.rtrim(text, F.lit("\r\n"))
