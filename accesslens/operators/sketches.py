@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.reports import aggregate_where
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Log2 of the theta sketch's nominal entries: exact up to 4096 distinct
+# values per group, then a relative standard error of about 1/sqrt(4096).
+DISTINCT_LG_ENTRIES = 12
 # Rank error 1/accuracy of the quantile sketch.
 QUANTILE_ACCURACY = 1000
 # Items the frequent-items sketch tracks; its count error is a few parts in
@@ -20,10 +21,20 @@ QUANTILE_ACCURACY = 1000
 HEAVY_ITEMS_TRACKED = 10000
 
 
-def approx_distinct_clients_per_url(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct client addresses and exact requests per readable URL."""
+def approx_distinct_clients_per_url(
+    requests: DataFrame, lg_entries: int = DISTINCT_LG_ENTRIES
+) -> DataFrame:
+    """Estimated distinct client addresses and exact requests per readable URL.
+
+    A theta sketch per URL holds the client hashes exactly until it has
+    ``2**lg_entries`` of them and samples beyond that, so the many URLs with
+    few clients are counted exactly and memory per URL stays bounded. (A
+    HyperLogLog register array would misjudge tiny groups whose hashes
+    collide, and costs its full size for every URL.)
+    """
     rows = requests.where(F.col("ip") != "")
-    aggs = [F.approx_count_distinct("ip", rsd).alias("clients"), F.count(F.lit(1)).alias("requests")]
+    clients = F.theta_sketch_estimate(F.theta_sketch_agg("ip", lg_entries)).cast("long")
+    aggs = [clients.alias("clients"), F.count(F.lit(1)).alias("requests")]
     return aggregate_where(rows, ["url"], aggs, F.col("url") != "")
 
 

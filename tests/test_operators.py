@@ -142,9 +142,13 @@ def test_busy_minutes_match_brute_force(spark, sf001):
     assert got == expected and len(got) > 0
 
 
-def test_approx_distinct_clients_within_tolerance(spark, sf001):
-    requests = tables.requests(spark, sf001)
-    exact = {r.url: (r.clients, r.requests) for r in batch.distinct_clients_per_url(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_clients_within_tolerance(spark, scale):
+    from conftest import scale_dir
+
+    folder = scale_dir(scale)
+    requests = tables.requests(spark, folder)
+    exact = {r.url: (r.clients, r.requests) for r in batch.distinct_clients_per_url(spark, folder).collect()}
     approx = {r.url: (r.clients, r.requests) for r in K.approx_distinct_clients_per_url(requests).collect()}
     assert approx.keys() == exact.keys()
     errors = [abs(approx[u][0] - exact[u][0]) / exact[u][0] for u in exact]
@@ -152,8 +156,11 @@ def test_approx_distinct_clients_within_tolerance(spark, sf001):
     assert all(approx[u][1] == exact[u][1] for u in exact)
 
 
-def test_approx_size_quantiles_within_rank_error(spark, sf001):
-    requests = tables.requests(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_size_quantiles_within_rank_error(spark, scale):
+    from conftest import scale_dir
+
+    requests = tables.requests(spark, scale_dir(scale))
     got = {r.status: r for r in K.approx_size_quantiles(requests).collect()}
     sizes = requests.where(F.col("status").isNotNull() & F.col("size").isNotNull()).select("status", "size").toPandas()
     for status, group in sizes.groupby("status"):
@@ -167,8 +174,11 @@ def test_approx_size_quantiles_within_rank_error(spark, sf001):
             assert np.searchsorted(values, v, "right") >= (q - 0.01) * n
 
 
-def test_approx_heavy_urls_meet_share_bounds(spark, sf001):
-    requests = tables.requests(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_heavy_urls_meet_share_bounds(spark, scale):
+    from conftest import scale_dir
+
+    requests = tables.requests(spark, scale_dir(scale))
     counts = requests.groupBy("url").count().toPandas().set_index("url")["count"]
     n = counts.sum()
     got = {r.url: r for r in K.approx_heavy_urls(requests).collect()}
