@@ -1,4 +1,4 @@
-"""Reports on small request tables built in the tests, including odd rows."""
+"""Reports on small request tables built in the tests, including odd rows (all made up)."""
 
 from __future__ import annotations
 

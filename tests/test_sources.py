@@ -1,4 +1,7 @@
-"""Sources and stores: text scans, topic backfill, appends, upserts and the request store."""
+"""Sources and stores: text scans, topic backfill, appends, upserts and the request store.
+
+The log lines and report rows written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
