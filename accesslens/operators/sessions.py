@@ -3,12 +3,14 @@
 The batch plan never gathers a client's requests in one task, so a crawler
 sending a third of all traffic costs no more than anyone else:
 
-1. requests collapse to counts per (ip, second, url);
-2. those rows are cut into fixed time chunks per client; one window pass
-   per chunk finds the starts inside it and summarises the chunk;
+1. requests collapse to counts per (ip, second, url), and to distinct
+   (ip, second) times;
+2. times are cut into fixed time chunks per client; one window pass per
+   chunk finds the starts inside it and summarises the chunk, so a task
+   holds at most one row per second of a chunk;
 3. a window over the one-row-per-chunk summaries carries the previous time
    and the latest start across chunk edges, and one join brings them back;
-4. rows aggregate per (ip, session start).
+4. the counts join back on (ip, second) and aggregate per (ip, session start).
 """
 
 from __future__ import annotations
@@ -93,14 +95,20 @@ def client_sessions(
 
     A visit starts at a client's first request and at every request more than
     ``gap_seconds`` after the previous one. Requests without a time or a
-    client address are left out. Requests are first counted per (ip, time,
-    url), so a chunk's window sees each distinct combination once; those
-    counts are materialized, since the session passes read them three times.
+    client address are left out.
+
+    Requests are counted per (ip, time, url) and stored once. Sessions are
+    assigned over the distinct (ip, time) pairs only, so a chunk's window
+    holds at most one row per second of the chunk however many requests or
+    URLs a client sends; the counts then join back on (ip, time), which
+    spreads a busy client over many tasks.
     """
     rows = requests.where(F.col("ip") != "")
     hits = materialize(timed_aggregate(rows, ["ip", "timestamp", "url"], [F.count(F.lit(1)).alias("_hits")]))
+    times = materialize(hits.select("ip", "timestamp").distinct())
+    starts = assign_sessions(times, gap_seconds, chunk_seconds)
     return (
-        assign_sessions(hits, gap_seconds, chunk_seconds)
+        hits.join(starts, ["ip", "timestamp"])
         .groupBy("ip", "session_start")
         .agg(
             F.max("timestamp").alias("session_end"),
