@@ -4,16 +4,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from accesslens.llm import exact_dedup, mixing, packing, simhash, token_counts
+from accesslens.llm import exact_dedup, mixing, packing, quality, simhash, token_counts, toxicity, url_rules
 from accesslens.llm.tables import documents
+from accesslens.plans.tables import table
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 LONG_DOCUMENT_TOKENS = 4096
 
 
+#: The longest fitting address decides; without one, hosts that advertise or cheat are blocked.
+URL_RULES = [
+    url_rules.address_rule("allow", "com/"),
+    url_rules.address_rule("block", "example.com/en/"),
+    url_rules.address_rule("allow", "www.example.com/en/"),
+    url_rules.address_rule("block", "net/es/"),
+    url_rules.address_rule("block", "net/fr/"),
+    *[url_rules.host_word_rule("block", word) for word in ("ads", "casino", "pills", "spam")],
+]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -47,3 +60,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each document in bytes and tokens, and whether it exceeds a context of 4096 tokens."""
     return token_counts.token_counts(documents(spark, data_dir), tokenizer_path("piece_bpe_32k.model"), LONG_DOCUMENT_TOKENS)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of each document and whether it is usual for its language and source."""
+    return quality.quality_report(documents(spark, data_dir))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which address rule."""
+    judged = url_rules.url_verdicts(table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict")
+
+
+def _part(doc_id: Column, parts: int) -> Column:
+    """A fixed part, from 0, of ``parts`` that a document falls into by the CRC-32 of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % parts
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from labels outside the held-out fifth of the documents."""
+    held_out = F.coalesce(_part(F.col("doc_id"), 5) == 0, F.lit(False))
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.toxicity_scores(documents(spark, data_dir), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
