@@ -1,7 +1,8 @@
 """Toxicity by nearest labelled examples.
 
 Documents are TF-IDF vectors over the words that tell toxic from clean
-examples. A document's score is the vote of its nearest examples, weighted by
+examples; all other words of a text count as one more word, so that a single
+telling word says less in a long text than in a short one. A document's score is the vote of its nearest examples, weighted by
 cosine similarity. The search is exact: an inverted index keeps the largest
 weight of each word in each block of examples, blocks are taken in the order
 of the best score they could hold, and the search ends when no block left can
@@ -15,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ BLOCK = 64
 NEIGHBOURS = 15
 #: Similarity that the overall share of toxic documents counts for in a vote.
 PRIOR_VOTE = 0.05
+#: Weight of all other words together, beside the inverse document frequencies of the telling ones.
+OTHER_WORDS = 0.6
 
 #: Lower-cases A-Z and makes every ASCII character but letters and digits a space.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -85,6 +89,27 @@ class BlockMaxIndex:
         return [(-s, place) for s, place in found]
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two smallest hashes of three-word shingles for each text; copies with small changes mostly share them."""
+    for batch in batches:
+        marks = []
+        for text in batch.column(2):
+            words = plain_words(text.as_py() or b"")
+            shingles = {b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))}
+            hashes = np.array([xxhash.xxh64_intdigest(s) for s in shingles], dtype=np.uint64)
+            marks.append((hashes.min(), (hashes * np.uint64(0x9E3779B97F4A7C15)).min()))
+        first, second = (pa.array(np.array(m, dtype=np.uint64).view(np.int64)) for m in zip(*marks))
+        yield pa.RecordBatch.from_arrays([*batch.columns, first, second], names=[*batch.schema.names, "first", "second"])
+
+
+def without_copies(examples: DataFrame) -> DataFrame:
+    """Examples (doc_id, toxic, text) of which few are copies, so that words of a copied text count once."""
+    marked = examples.select("doc_id", "toxic", F.col("text").cast("binary").alias("text")).mapInArrow(
+        _marks, "doc_id long, toxic int, text binary, first long, second long"
+    )
+    return marked.dropDuplicates(["toxic", "first"]).dropDuplicates(["toxic", "second"]).drop("first", "second")
+
+
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic, text in zip(batch.column(0), batch.column(1)):
@@ -95,7 +120,7 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def telling_words(examples: DataFrame, sizes: dict[int, int]) -> list[bytes]:
     """The words whose share of documents differs most between toxic and clean examples, best first."""
     toxic, clean = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
-    pairs = examples.select("toxic", F.col("text").cast("binary").alias("text")).mapInArrow(_word_sets, "toxic int, word binary")
+    pairs = examples.select("toxic", "text").mapInArrow(_word_sets, "toxic int, word binary")
     counts = pairs.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     a, b = (F.col("t") + 0.5) / (toxic + 1), (F.col("c") + 0.5) / (clean + 1)
     overall = (F.col("t") + F.col("c") + 1) / (toxic + clean + 2)
@@ -105,7 +130,10 @@ def telling_words(examples: DataFrame, sizes: dict[int, int]) -> list[bytes]:
 
 
 def term_counts(docs: DataFrame, words: list[bytes], more: str = "") -> DataFrame:
-    """``docs`` with text replaced by the numbers and counts of the given words in it."""
+    """``docs`` with text replaced by the numbers and counts of the given words in it.
+
+    A text that has any of them also counts its other words, under the number after the last.
+    """
     number = {w: i for i, w in enumerate(words)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +141,12 @@ def term_counts(docs: DataFrame, words: list[bytes], more: str = "") -> DataFram
             terms, counts = [], []
             for text in batch.column(batch.num_columns - 1):
                 found: dict[int, int] = {}
-                for word in plain_words(text.as_py() or b""):
-                    if word in number:
-                        found[number[word]] = found.get(number[word], 0) + 1
+                every = plain_words(text.as_py() or b"")
+                telling = [number[w] for w in every if w in number]
+                for term in telling:
+                    found[term] = found.get(term, 0) + 1
+                if found and len(every) > len(telling):
+                    found[len(words)] = len(every) - len(telling)
                 terms.append(list(found))
                 counts.append(list(found.values()))
             yield pa.RecordBatch.from_arrays(
@@ -149,7 +180,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     seeded = [F.xxhash64("_id"), F.col("_id")]
     sample = usable.where("toxic = 1").orderBy(*seeded).limit(EXAMPLES).union(usable.where("toxic = 0").orderBy(*seeded).limit(EXAMPLES))
     sample = stage(sample.dropDuplicates(["_id"]), "toxicity-sample")  # at most 2 x EXAMPLES rows
-    chosen = stage(ids_text.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "toxic", "text"), "toxicity-examples")
+    found = ids_text.join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
+    chosen = stage(without_copies(found), "toxicity-examples")
     sizes = dict(chosen.groupBy("toxic").count().collect())
     words = telling_words(chosen, sizes)
 
@@ -157,14 +189,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counted = stage(term_counts(ids_text.select("doc_id", binary), words), "toxicity-terms")
     frequency = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())  # at most WORDS rows
     total = counted.count()
-    idf = np.array([np.log((total + 1) / (frequency.get(i, 0) + 1)) + 1 for i in range(len(words))])
+    idf = np.array([np.log((total + 1) / (frequency.get(i, 0) + 1)) + 1 for i in range(len(words))] + [OTHER_WORDS])
 
-    rows = term_counts(chosen.select("doc_id", "toxic", binary), words, ", toxic int").collect()
-    examples = [Example(r.doc_id, r.toxic, _vector(r.terms, r.counts, idf)) for r in rows]
+    rows = term_counts(chosen, words, ", toxic int").collect()
+    others = {len(words): 1.0}
+    examples = [Example(r.doc_id, r.toxic, _vector(r.terms, r.counts, idf) or others) for r in rows]
     weight = {y: population.get(y, 0) / max(1, n) for y, n in sizes.items()}
     share = lambda some: (sum(weight[e.toxic] * e.toxic for e in some) + 0.5) / (sum(weight[e.toxic] for e in some) + 1)
-    overall, silent = share(examples), share([e for e in examples if not e.terms])
-    index = BlockMaxIndex([e for e in examples if e.terms], len(words))
+    overall, silent = share(examples), share([e for e in examples if e.terms == others])
+    index = BlockMaxIndex(examples, len(words) + 1)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
