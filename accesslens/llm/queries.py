@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import exact_dedup, mixing, packing, quality, simhash, token_counts, toxicity, url_rules
+from accesslens.llm import exact_dedup, mixing, ngram_model, packing, quality, simhash, token_counts, toxicity, url_rules
 from accesslens.llm.tables import documents
 from accesslens.plans.tables import table
 
@@ -84,3 +84,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(~held_out)
     scored = toxicity.toxicity_scores(documents(spark, data_dir), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document, learned from all but the held-out seventh of them."""
+    held_out = F.coalesce(_part(F.col("doc_id"), 7) == 2, F.lit(False))
+    return ngram_model.katz_scores(documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text"))

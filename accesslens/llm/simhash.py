@@ -152,8 +152,10 @@ def search_plan(prints: DataFrame, distance: int) -> list[tuple[list[int], int]]
         for batch in batches:
             rows = batch.column(0).to_numpy().view(np.uint64)
             for shift in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-                differ = np.bitwise_count((rows ^ np.roll(rows, shift)) & masks[:, None])
-                near += np.stack([(differ <= t).sum(axis=1) for t in range(distance + 1)], axis=1)
+                other = rows ^ np.roll(rows, shift)
+                differ = np.bitwise_count(other & masks[:, None])
+                by_chance = np.bitwise_count(other) > BITS // 4  # real copies meet in any plan
+                near += np.stack([((differ <= t) & by_chance).sum(axis=1) for t in range(distance + 1)], axis=1)
                 pairs += len(rows)
         cells = [*range(near.size), -1]
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array([*near.ravel().tolist(), pairs])], names=["cell", "n"])
