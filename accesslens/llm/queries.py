@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import exact_dedup, mixing, ngram_model, packing, quality, simhash, token_counts, toxicity, url_rules
+from accesslens.llm import exact_dedup, mixing, ngram_model, packing, page_text, quality, simhash, token_counts, toxicity, url_rules
 from accesslens.llm.tables import documents
 from accesslens.plans.tables import table
 
@@ -90,3 +90,8 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of each document, learned from all but the held-out seventh of them."""
     held_out = F.coalesce(_part(F.col("doc_id"), 7) == 2, F.lit(False))
     return ngram_model.katz_scores(documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, forms, comments and the like."""
+    return page_text.page_texts(table(spark, data_dir, "pages"))
