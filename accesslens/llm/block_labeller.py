@@ -22,6 +22,8 @@ MEASURES = 7
 INPUT = PATH_SIZE + WORD_SIZE + MEASURES
 #: Tables of learned vectors. Tags are nearly added up, so that a telling one isn't lost among others; words are averaged.
 TABLES = (("paths", PATH_SIZE, 0.5), ("words", WORD_SIZE, 1.0))
+#: Pulls the vectors of words that don't tell anything back to zero.
+WORD_DECAY = 1e-4
 #: Tags and names that count, from the block outwards.
 PATH_LENGTH = 16
 EVERYWHERE = {"<html>", "<body>"}
@@ -190,6 +192,7 @@ class BlockLabeller:
                 loss, found = self.gradient([prepared[i] for i in batches[b]], [truth[i] for i in batches[b]])
                 losses.append(loss)
                 step += 1
+                found["words"] += WORD_DECAY * self.parameters["words"]
                 for k, g in found.items():
                     g = np.clip(g, -1, 1)
                     mean[k] += 0.1 * (g - mean[k])

@@ -13,7 +13,7 @@ from accesslens.llm.html_blocks import text_blocks
 from accesslens.llm.training_pages import labelled_page
 
 #: Made-up pages that the labeller learns from.
-TRAINING_PAGES = 800
+TRAINING_PAGES = 1600
 #: Pages that are parsed before they are labelled together.
 TOGETHER = 512
 

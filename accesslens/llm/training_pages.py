@@ -72,9 +72,9 @@ class _Writer:
 
     def around(self, kind: str) -> str:
         """Something that isn't main text: set phrases, links and made-up text."""
-        parts = []
+        parts, phrases = [], self.rng.choice([0, 0.5, 1])
         for _ in range(self.rng.randint(1, 7 if kind in ("menu", "comments", "sidebar") else 3)):
-            text = self.rng.choice(PHRASES[kind]) if self.rng.random() < 0.5 else self.words(1, 4) + self.rng.choice(["", "", ".", ","])
+            text = self.rng.choice(PHRASES[kind]) if self.rng.random() < phrases else self.words(1, 4) + self.rng.choice(["", "", ".", ","])
             if kind in ("comments", "advert", "footer", "sidebar", "notice") and self.rng.random() < 0.6:
                 text = self.sentences(1, 3)
             if kind == "menu" or kind in ("sidebar", "footer", "header") and self.rng.random() < 0.4:
