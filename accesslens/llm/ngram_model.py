@@ -37,9 +37,9 @@ from accesslens.llm.tables import stage
 from accesslens.sources.stores import scratch_path
 
 #: Tokens of a chunk, about.
-CHUNK = 2_000_000
+CHUNK = 1_500_000
 #: Tokens for each partition of the count tables, about.
-PARTITION = 4_000_000
+PARTITION = 2_500_000
 #: Counts above this are not discounted.
 TRUSTED = 5
 
