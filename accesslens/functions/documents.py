@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_UTC_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+MILLIS_PER_DAY = 86_400_000
 
 
 def object_id_time(object_id: Column) -> Column:
@@ -20,9 +20,18 @@ def object_id_time(object_id: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def utc_text(ts: Column, pattern: str = ISO_UTC_MILLIS) -> Column:
-    """Formats an instant in UTC whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def utc_text(ts: Column) -> Column:
+    """An instant as ISO-8601 text in UTC with milliseconds.
+
+    It is made from the time since 1970, not from a local time, which a change
+    to or from summer time would shift or make ambiguous.
+    """
+    millis = F.unix_millis(ts)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(millis / MILLIS_PER_DAY).cast("int"))
+    rest = F.pmod(millis, F.lit(MILLIS_PER_DAY))
+    hour, minute, second = (F.floor(rest / n) % m for n, m in ((3_600_000, 24), (60_000, 60), (1000, 60)))
+    text = F.format_string("%sT%02d:%02d:%02d.%03dZ", day.cast("string"), hour, minute, second, rest % 1000)
+    return F.when(ts.isNotNull(), text)
 
 
 def number_long(value: Column) -> Column:
@@ -35,11 +44,12 @@ def date_wrapper(ts: Column) -> Column:
     return F.struct(utc_text(ts).alias("$date"))
 
 
-def json_integer(text: Column) -> Column:
-    """A JSON field read as text: ``{"$numberLong": "n"}`` or a plain integer -> bigint."""
-    wrapped = F.get_json_object(text, "$.$numberLong")
-    plain = F.when(text.rlike(r"^\s*-?[0-9]+\s*$"), text)
-    return F.when(F.ltrim(text).startswith("{"), wrapped).otherwise(plain).try_cast("long")
+def json_integer(value: Column) -> Column:
+    """A variant field: ``{"$numberLong": "n"}`` or a plain integer -> bigint; anything else, text too, -> NULL."""
+    kind = F.schema_of_variant(value)
+    wrapped = F.try_variant_get(value, "$['$numberLong']", "string").try_cast("long")
+    plain = F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return F.when(kind.startswith("OBJECT"), wrapped).otherwise(plain)
 
 
 def json_date(text: Column) -> Column:
@@ -51,5 +61,6 @@ def json_date(text: Column) -> Column:
 
 
 def json_object_keys(doc: Column) -> Column:
-    """Top-level keys of a JSON object; NULL when the text is not one valid JSON object."""
-    return F.json_object_keys(doc)
+    """Top-level keys of a JSON object; NULL when the text is not one valid JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    return F.when(alone & doc.rlike(r"\}\s*\z"), F.json_object_keys(doc))

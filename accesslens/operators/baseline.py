@@ -2,14 +2,14 @@
 
 The baseline needs an iteration whose number of rounds differs per URL
 (drop minutes above mean + 3 sd, recompute, repeat), which one declarative
-plan cannot state. It runs as a grouped pandas function over per-minute
-counts, after Spark has aggregated the requests: a URL's group has at most
-one row per minute of the log, however many requests the URL received.
+plan cannot state. It runs in Python over one histogram per URL, after Spark
+has aggregated the requests.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The grouped function is shipped to Python workers by value, so executors
+# The function is shipped to Python workers by value, so executors
 # need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,63 +27,47 @@ BASELINE_SCHEMA = (
 )
 
 
-def trimmed_baselines(pdf: pd.DataFrame, sigmas: float = 3.0) -> pd.DataFrame:
-    """Per URL of ``pdf`` (url, count): mean and population sd after trimming, all URLs at once.
+def trimmed(counts: np.ndarray, minutes: np.ndarray, sigmas: float = 3.0) -> tuple[float, float, int, int, int]:
+    """(mean, population sd, minutes kept, minutes dropped, rounds) of a histogram of per-minute counts.
 
-    Each pass computes every URL's mean and sd over its kept minutes and
-    drops the minutes above ``mean + sigmas * sd``; passes repeat until no
-    URL drops anything. ``rounds`` counts the passes that dropped something
-    for that URL.
+    ``minutes[i]`` minutes had ``counts[i]`` requests. Each round drops the
+    counts above ``mean + sigmas * sd`` until none is.
     """
-    kept = pdf[["url", "count"]].astype({"count": "float64"})
-    total = kept.groupby("url", sort=False)["count"].size()
-    rounds = pd.Series(0, index=total.index, dtype="int64")
+    kept, rounds, total = minutes.copy(), 0, int(minutes.sum())
     while True:
-        mean = kept.groupby("url", sort=False)["count"].transform("mean")
-        deviation = (kept["count"] - mean) ** 2
-        sd = np.sqrt(deviation.groupby(kept["url"], sort=False).transform("mean"))
-        drop = kept["count"] > mean + sigmas * sd
+        n = kept.sum()
+        mean = (counts * kept).sum() / n
+        sd = np.sqrt(((counts - mean) ** 2 * kept).sum() / n)
+        drop = (counts > mean + sigmas * sd) & (kept > 0)
         if not drop.any():
-            break
-        dropped_urls = kept.loc[drop, "url"].unique()
-        rounds.loc[dropped_urls] += 1
-        kept = kept[~drop]
-    grouped = kept.groupby("url", sort=False)["count"]
-    mean = grouped.mean()
-    deviation = (kept["count"] - kept["url"].map(mean)) ** 2
-    sd = np.sqrt(deviation.groupby(kept["url"], sort=False).mean())
-    kept_n = grouped.size()
-    out = pd.DataFrame(
-        {
-            "baseline_mean": mean,
-            "baseline_sd": sd,
-            "kept_minutes": kept_n.astype("int64"),
-            "dropped_minutes": (total.loc[kept_n.index] - kept_n).astype("int64"),
-            "rounds": rounds.loc[kept_n.index].astype("int32"),
-        }
-    )
-    return out.rename_axis("url").reset_index()
+            return float(mean), float(sd), int(n), total - int(n), rounds
+        kept[drop] = 0
+        rounds += 1
 
 
-def robust_url_baseline(
-    minute_counts: DataFrame, sigmas: float = 3.0, buckets: int | None = None
-) -> DataFrame:
+def robust_url_baseline(minute_counts: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per URL, mean and sd of its per-minute counts once outlier minutes are trimmed away.
 
     ``minute_counts`` has one row per URL and minute with a request (url,
-    count). URLs are hashed into ``buckets`` groups (the session's shuffle
-    partitions by default); each group is one vectorised pandas call, and a
-    URL never spans two groups.
+    count). Spark reduces a URL to a histogram, one entry per different count;
+    a task then trims one URL after the other.
     """
-    spark = minute_counts.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("url"), F.lit(n)).alias("_bucket")
-    return (
-        minute_counts.select(bucket, "url", "count")
-        .groupBy("_bucket")
-        .applyInPandas(lambda pdf: trimmed_baselines(pdf, sigmas), BASELINE_SCHEMA)
+    histograms = (
+        minute_counts.groupBy("url", "count")
+        .agg(F.count(F.lit(1)).alias("minutes"))
+        .groupBy("url")
+        .agg(F.collect_list(F.struct("count", "minutes")).alias("histogram"))
+        .select("url", F.col("histogram.count").alias("counts"), F.col("histogram.minutes").alias("minutes"))
     )
 
+    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["baseline_mean", "baseline_sd", "kept_minutes", "dropped_minutes", "rounds"]
+        for batch in batches:
+            rows = [trimmed(np.asarray(c, float), np.asarray(m), sigmas) for c, m in zip(batch["counts"], batch["minutes"])]
+            yield pd.concat([batch[["url"]], pd.DataFrame(rows, columns=names)], axis=1)
+
+    return histograms.mapInPandas(trim, BASELINE_SCHEMA)
+
 
 def busy_minutes(
     minute_counts: DataFrame,

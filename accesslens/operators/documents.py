@@ -38,7 +38,7 @@ def _valid(collection: str) -> "F.Column":
 
 def import_product_docs(docs: DataFrame) -> DataFrame:
     """Product-ranking documents that are valid JSON, as typed rows with their creation time."""
-    fields = F.from_json("doc", "Name string, ID string, count string")
+    fields = F.from_json("doc", "Name string, ID string, count variant")
     return docs.where(_valid("product_ranking")).select(
         "_id",
         D.object_id_time(F.col("_id")).alias("created_at"),
@@ -57,12 +57,12 @@ def import_status_matrix(docs: DataFrame) -> DataFrame:
 
     Missing cells give no row. The field name ``null`` becomes a NULL status.
     """
-    fields = F.from_json("doc", "map<string,string>")
-    window = F.from_json(F.col("_fields")["window"], "start string, end string")
-    rows = docs.where(_valid("status_matrix")).select("_id", fields.alias("_fields"))
+    fields = F.from_json("doc", "map<string,variant>")
+    window = F.from_json("doc", "window struct<start string, end string>")["window"]
+    rows = docs.where(_valid("status_matrix")).select("_id", fields.alias("_fields"), window.alias("_window"))
     cells = rows.select(
         "_id",
-        window.alias("_window"),
+        "_window",
         F.explode(F.map_filter("_fields", lambda k, v: ~k.isin("_id", "window"))).alias("_key", "_value"),
     )
     return cells.select(

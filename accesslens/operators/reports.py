@@ -23,8 +23,10 @@ from accesslens.functions.windows import (
 )
 from accesslens.operators.lineage import materialize
 
-# Ceiling on the number of columns a discovered status matrix may have.
-MAX_DISCOVERED_STATUSES = 1000
+# Statuses that get a column of their own in a discovered matrix; damaged lines
+# put any number in ``status``, and all others share one column.
+HTTP_STATUSES = (100, 599)
+OTHER_STATUS = -1
 
 
 def url_counts(requests: DataFrame) -> DataFrame:
@@ -179,24 +181,19 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
     return windowed_counts(requests, "1 hour").select("start_time", "end_time", "count")
 
 
-def discover_statuses(counts: DataFrame, limit: int = MAX_DISCOVERED_STATUSES) -> list:
-    """Distinct statuses of a (status, count) table, ascending with NULL first.
+def discover_statuses(counts: DataFrame) -> list:
+    """Distinct statuses of a (status, count) table from :func:`known_status`, ascending with NULL first."""
+    values = [row[0] for row in counts.select("status").distinct().collect()]
+    return sorted(values, key=lambda v: (v is not None, v == OTHER_STATUS, v))
 
-    At most ``limit + 1`` values reach the driver, and more than ``limit``
-    is an error, since shifted tokens on a dirty log can put arbitrary
-    numbers in ``status``. Pass the statuses explicitly then.
-    """
-    found = counts.select("status").distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(
-            f"more than {limit} distinct statuses; pass the statuses to report explicitly"
-        )
-    values = [row[0] for row in found]
-    return sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+
+def known_status(status: Column) -> Column:
+    """Statuses from 100 to 599 and NULL as they are, others as ``OTHER_STATUS``: at most 502 values."""
+    return F.when(status.isNull() | status.between(*HTTP_STATUSES), status).otherwise(F.lit(OTHER_STATUS))
 
 
 def status_column(value) -> str:
-    return f"status_{'null' if value is None else value}"
+    return f"status_{'null' if value is None else 'other' if value == OTHER_STATUS else value}"
 
 
 def status_matrix(
@@ -209,8 +206,9 @@ def status_matrix(
     A cell with no request is NULL, not 0. Requests whose status is not listed
     make their window's row exist but fill no cell. Without ``statuses``, the
     columns are the distinct statuses found on any row, timed or not (a NULL
-    status gives ``status_null``; a status seen only without a time gives an
-    all-NULL column). Rows are oldest first.
+    status gives ``status_null``, those outside 100 to 599 ``status_other``; a
+    status seen only without a time gives an all-NULL column). Rows are oldest
+    first.
 
     The log is scanned once. With given statuses every cell is a conditional
     count of one aggregate. With discovery, requests are first counted per
@@ -221,7 +219,7 @@ def status_matrix(
     start = bucket_start(F.col("timestamp"), seconds)
     if statuses is None:
         counts = materialize(
-            requests.groupBy(start.alias("start_time"), "status").agg(F.count(F.lit(1)).alias("_n"))
+            requests.groupBy(start.alias("start_time"), known_status(F.col("status")).alias("status")).agg(F.count(F.lit(1)).alias("_n"))
         )
         values = discover_statuses(counts)
         rows, weight = counts.where(F.col("start_time").isNotNull()), F.col("_n")

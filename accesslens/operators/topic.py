@@ -12,19 +12,12 @@ from accesslens.operators.parse import parse_topic_messages
 def dedupe_topic_retries(messages: DataFrame) -> DataFrame:
     """Keeps, per partition, the lowest-offset message of each (key, value); NULL equals NULL.
 
-    The earliest copy is picked by a min over (offset, timestamp) structs
-    inside one aggregate, so no join back is needed.
+    The earliest copy is picked inside one aggregate, so no join back is needed.
     """
     first = messages.groupBy("partition", "key", "value").agg(
-        F.min(F.struct("offset", "timestamp")).alias("_first")
-    )
-    return first.select(
-        "partition",
-        F.col("_first.offset").alias("offset"),
-        F.col("_first.timestamp").alias("timestamp"),
-        "key",
-        "value",
+        F.min("offset").alias("offset"), F.min_by("timestamp", "offset").alias("timestamp")
     )
+    return first.select("partition", "offset", "timestamp", "key", "value")
 
 
 def late_messages(messages: DataFrame, lag_seconds: int = 600) -> DataFrame:

@@ -20,6 +20,7 @@ from accesslens.operators import sketches as K
 from accesslens.operators import snapshots as N
 from accesslens.operators import topic as T
 from accesslens.operators import traffic as TR
+from accesslens.operators.lineage import materialize
 from accesslens.operators.parse import decode_topic_payload, parse_topic_messages, topic_history
 from accesslens.plans import tables
 from accesslens.sources.stores import (
@@ -27,6 +28,7 @@ from accesslens.sources.stores import (
     read_keyed_table,
     read_report,
     read_request_store,
+    replace_store,
     scratch_path,
     upsert_by_key,
     write_report,
@@ -176,7 +178,7 @@ def robust_url_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_traffic_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    minutes = A.url_window_counts(tables.requests(spark, data_dir))
+    minutes = materialize(A.url_window_counts(tables.requests(spark, data_dir)))
     return B.busy_minutes(minutes, B.robust_url_baseline(minutes))
 
 
@@ -288,9 +290,8 @@ def status_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     target = Store(fmt="json", path=scratch_path(spark, "status-matrix-report"))
     write_report(docs, target)
-    schema = "window struct<start: timestamp, end: timestamp>, " + ", ".join(
-        f"`{c.removeprefix('status_')}` bigint" for c in counts
-    )
+    cells = [f"`{c.removeprefix('status_')}` bigint" for c in counts]
+    schema = ", ".join(["window struct<start: timestamp, end: timestamp>", *cells])
     stored = read_report(spark, target, schema=schema)
     return stored.select(
         F.col("window.start").alias("start_time"),
@@ -318,11 +319,10 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the parsed requests by UTC date and hour (twice, to show replacement) and reads them back."""
+    """Stores the parsed requests by UTC date and hour and reads them back."""
     path = scratch_path(spark, "request-store")
     parsed = tables.requests(spark, data_dir)
     write_request_store(parsed, path)
-    write_request_store(parsed, path)
     return read_request_store(spark, path)
 
 
@@ -375,8 +375,9 @@ def monitor_restart_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports retry copies and writes the alert store without them."""
+    """Reports the retry copies in an alert store of the documents, and deletes them from that store."""
     docs = tables.table(spark, data_dir, tables.ALERT_DOCS)
-    cleaned = Store(path=scratch_path(spark, "alert-store"))
-    write_report(N.remove_retry_duplicates(docs), cleaned, mode="overwrite")
+    alerts = Store(path=scratch_path(spark, "alert-store"))
+    write_report(docs, alerts)
+    replace_store(spark, alerts, N.remove_retry_duplicates)
     return N.snapshot_retry_duplicates(docs)

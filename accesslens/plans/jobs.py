@@ -2,11 +2,11 @@
 
 Examples::
 
-    spark-submit --py-files accesslens.zip -m accesslens.plans.jobs product-ranking \\
+    spark-submit --py-files accesslens.zip accesslens/plans/jobs.py product-ranking \\
         --source hdfs:///logs/ --target-format mongodb --uri mongodb://mongo:27017 \\
         --collection products_count
 
-    spark-submit ... -m accesslens.plans.jobs error-burst-monitor \\
+    spark-submit ... accesslens/plans/jobs.py error-burst-monitor \\
         --bootstrap-servers kafka:9092 --topic log --target-format mongodb \\
         --uri mongodb://mongo:27017 --collection streamErreur --checkpoint hdfs:///chk/errors
 
@@ -25,7 +25,7 @@ from accesslens.operators import reports as R
 from accesslens.operators.parse import parse_access_log
 from accesslens.sources.logs import read_lines
 from accesslens.sources.stores import Store, read_request_store, write_report, write_request_store
-from accesslens.sources.topic import TopicSource, publish_lines
+from accesslens.sources.topic import TopicSource, publish_lines, read_topic_history
 from accesslens.streaming import monitors as M
 
 
@@ -46,6 +46,7 @@ def topic_from(args) -> TopicSource:
         bootstrap_servers=args.bootstrap_servers,
         path=args.topic_path,
         file_glob=args.topic_glob,
+        options={"startingOffsets": args.starting_offsets} if args.starting_offsets else {},
     )
 
 
@@ -56,9 +57,16 @@ def read_requests(spark: SparkSession, args):
     return parse_access_log(read_lines(spark, args.source, args.source_format))
 
 
+def preview_requests(requests, args) -> None:
+    """Prints the first parsed lines, if asked for."""
+    if args.preview_lines > 0:
+        requests.show(args.preview_lines, truncate=False)
+
+
 def product_ranking_job(args) -> None:
     spark = build_session("product-ranking")
     requests = read_requests(spark, args)
+    preview_requests(requests, args)
     ranking = R.product_ranking(requests, args.marker).select("Name", "ID", "count")
     preview(ranking, args.preview)
     write_report(ranking, store_from(args))
@@ -67,6 +75,7 @@ def product_ranking_job(args) -> None:
 def status_matrix_job(args) -> None:
     spark = build_session("status-matrix")
     requests = read_requests(spark, args)
+    preview_requests(requests, args)
     statuses = [int(s) for s in args.statuses.split(",")] if args.statuses else None
     matrix = R.status_matrix(requests, statuses)
     counts = [c for c in matrix.columns if c.startswith("status_")]
@@ -88,7 +97,16 @@ def monitor_job(args, monitor) -> None:
     spark = build_session(args.command)
     M.use_disk_backed_state(spark)
     trigger = M.AVAILABLE_NOW if args.once else args.trigger
-    query = monitor(spark, topic_from(args), store_from(args), args.checkpoint, trigger)
+    query = monitor(
+        spark,
+        topic_from(args),
+        store_from(args),
+        args.checkpoint,
+        trigger,
+        output_mode=args.output_mode,
+        watermark=args.watermark,
+        keyed=args.keyed,
+    )
     if args.once:
         M.run_until_drained(query)
     else:
@@ -97,12 +115,20 @@ def monitor_job(args, monitor) -> None:
 
 def store_requests_job(args) -> None:
     spark = build_session("store-requests")
-    write_request_store(parse_access_log(read_lines(spark, args.source, args.source_format)), args.target)
+    write_request_store(parse_access_log(read_lines(spark, args.source, args.source_format, numbered=True)), args.target)
 
 
 def backfill_job(args) -> None:
     spark = build_session("log-backfill")
-    publish_lines(read_lines(spark, args.source, args.source_format), topic_from(args), args.partitions)
+    lines = read_lines(spark, args.source, args.source_format, numbered=True)
+    publish_lines(lines, topic_from(args), args.partitions)
+
+
+def history_job(args) -> None:
+    """Writes every message the topic holds, with its key and value as text."""
+    spark = build_session("topic-history")
+    text = {c: F.col(c).cast("string") for c in ("key", "value")}
+    write_report(read_topic_history(spark, topic_from(args)).withColumns(text), store_from(args))
 
 
 def parser() -> argparse.ArgumentParser:
@@ -119,6 +145,7 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--source", required=True)
         p.add_argument("--source-format", default="text", choices=["text", "parquet", "requests"])
         p.add_argument("--preview", type=int, default=0, help="print this many report rows")
+        p.add_argument("--preview-lines", type=int, default=0, help="print this many parsed lines")
 
     def with_topic(p):
         p.add_argument("--topic", default="log")
@@ -126,6 +153,7 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--bootstrap-servers")
         p.add_argument("--topic-path")
         p.add_argument("--topic-glob", help="file-name pattern inside --topic-path")
+        p.add_argument("--starting-offsets", help="where a first run on Kafka starts: earliest, latest or offsets as JSON")
 
     p = sub.add_parser("product-ranking")
     with_source(p)
@@ -144,11 +172,18 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--trigger", default=default_trigger)
         p.add_argument("--once", action="store_true")
+        p.add_argument("--watermark", help="how late a request may come, like '10 minutes'; without it all state is kept")
+        p.add_argument("--output-mode", default="complete", choices=["complete", "update", "append"])
+        p.add_argument("--keyed", action="store_true", help="keep one row per alert instead of every snapshot")
 
     p = sub.add_parser("store-requests")
     with_source(p)
     p.add_argument("--target", required=True)
 
+    p = sub.add_parser("topic-history")
+    with_topic(p)
+    with_target(p)
+
     p = sub.add_parser("backfill")
     with_source(p)
     p.set_defaults(preview=0)
@@ -169,6 +204,8 @@ def main(argv: list[str] | None = None) -> None:
         monitor_job(args, M.hot_url_monitor)
     elif args.command == "store-requests":
         store_requests_job(args)
+    elif args.command == "topic-history":
+        history_job(args)
     elif args.command == "backfill":
         backfill_job(args)
 

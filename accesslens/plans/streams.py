@@ -18,7 +18,6 @@ from accesslens.streaming.sinks import (
     STATUS_ALERTS,
     URL_ALERTS,
     last_snapshot,
-    read_snapshots,
     read_upserted,
 )
 
@@ -106,8 +105,3 @@ def stream_parsed_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     M.run_until_drained(query)
     return spark.read.parquet(path)
 
-
-def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot the complete-mode error-burst monitor stored, with its batch id."""
-    target, _ = run_error_burst_monitor(spark, tables.topic_source(spark, data_dir))
-    return read_snapshots(spark, target, STATUS_ALERTS)

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "file_name string, line_no bigint, value string"
 
 
-def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n", numbered: bool = True) -> DataFrame:
     """Scans text log files, one row per line, with the file and 1-based line number.
 
     Lines split on ``line_sep`` only, so a carriage return stays in the value.
-    Files are read in parallel splits; line numbers come from each split's
+    Numbers need a second scan and a join; without them (``numbered=False``)
+    ``line_no`` is NULL and the log is read once. Files are read in parallel splits; line numbers come from each split's
     position (row ids are consecutive inside a task) plus the line counts of
     the earlier splits of the same file, one small aggregate per split.
     """
+    text = spark.read.option("lineSep", line_sep).text(path)
+    if not numbered:
+        return text.select(
+            F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
+        )
     raw = (
-        spark.read.option("lineSep", line_sep)
-        .text(path)
-        .select(
+        text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_row"),
@@ -45,10 +49,10 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "value")
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
-    """Log lines from text files (``fmt='text'``) or from a Parquet line table."""
+def read_lines(spark: SparkSession, path: str, fmt: str = "text", numbered: bool = False) -> DataFrame:
+    """Log lines from text files (``fmt='text'``), with line numbers on request, or from a Parquet line table."""
     if fmt == "text":
-        return read_text_lines(spark, path)
+        return read_text_lines(spark, path, numbered=numbered)
     if fmt == "parquet":
         return read_line_table(spark, path)
     raise ValueError(f"unknown log source format {fmt!r}")

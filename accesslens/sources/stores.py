@@ -8,6 +8,7 @@ MongoDB Spark connector (10.x option names); any file format (``parquet``,
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/accesslens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def replace_store(spark: SparkSession, target: Store, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replaces the rows of a file store by what ``change`` makes of them.
+
+    The new rows are complete in the shared folder before the store is
+    overwritten, and stay there if that fails.
+    """
+    if target.is_document_store:
+        raise ValueError("only file stores can be replaced as a whole")
+    staging = scratch_path(spark, "replace-staging")
+    changed = change(spark.read.format(target.fmt).options(**target.options).load(target.path))
+    changed.write.parquet(staging)
+    write_report(spark.read.schema(changed.schema).parquet(staging), target, mode="overwrite")
+    remove_own_path(spark, staging)
+
+
 BUCKET = "_bucket"
 
 
@@ -117,11 +133,15 @@ def upsert_by_key(
         incoming.write.format("mongodb").options(**opts).mode("append").save()
         return
 
-    if incoming.isEmpty():
-        return
     bucketed = incoming.withColumn(
         BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     )
+    arrived = scratch_path(spark, "upsert-incoming")  # computed once, however often the merge reads it
+    bucketed.write.parquet(arrived)
+    bucketed = spark.read.schema(bucketed.schema).parquet(arrived)
+    if bucketed.isEmpty():
+        remove_own_path(spark, arrived)
+        return
     if path_exists(spark, target.path):
         existing = spark.read.format(target.fmt).load(target.path)
         touched = bucketed.select(BUCKET).distinct()
@@ -142,6 +162,7 @@ def upsert_by_key(
         .save(target.path)
     )
     remove_own_path(spark, staging)
+    remove_own_path(spark, arrived)
 
 
 def read_keyed_table(spark: SparkSession, target: Store) -> DataFrame:
@@ -165,17 +186,37 @@ def with_time_partitions(requests: DataFrame) -> DataFrame:
 def write_request_store(requests: DataFrame, path: str) -> None:
     """Stores parsed requests as Parquet partitioned by UTC date and hour.
 
-    Only the partitions being written are replaced, so rewriting an input
-    never duplicates it, and other hours stay. Rows without a time go to the
-    partition where both values are NULL.
+    A file's rows replace what the store has of that file in the hours being
+    written, so loading a file again never duplicates it. Rows of other files
+    and other hours stay. Rows without a time go to the partition where both
+    values are NULL.
     """
+    spark = requests.sparkSession
+    rows, staged = with_time_partitions(requests), []
+
+    def stage(some: DataFrame) -> DataFrame:
+        staged.append(scratch_path(spark, "request-staging"))
+        some.write.parquet(staged[-1])
+        return spark.read.schema(some.schema).parquet(staged[-1])
+
+    if path_exists(spark, path):
+        rows = stage(rows)
+        hours = rows.select(F.col("date").alias("_date"), F.col("hour").alias("_hour")).distinct()
+        files = rows.select(F.col("file_name").alias("_file")).distinct()
+        stored = read_request_store(spark, path)
+        same_hour = F.col("date").eqNullSafe(F.col("_date")) & F.col("hour").eqNullSafe(F.col("_hour"))
+        kept = stored.join(hours, same_hour, "left_semi").join(
+            files, F.col("file_name").eqNullSafe(F.col("_file")), "left_anti"
+        )
+        rows = rows.unionByName(stage(kept.select(*rows.columns)))
     (
-        with_time_partitions(requests)
-        .write.partitionBy("date", "hour")
+        rows.write.partitionBy("date", "hour")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(path)
     )
+    for folder in staged:
+        remove_own_path(spark, folder)
 
 
 def read_request_store(spark: SparkSession, path: str) -> DataFrame:

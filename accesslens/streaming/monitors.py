@@ -237,20 +237,21 @@ def parsed_request_sink(
     return _trigger(writer, trigger).start()
 
 
-def run_until_drained(query: StreamingQuery, available_now: bool = True, timeout_s: float = 600) -> None:
-    """Waits until everything available has been read, then stops the query.
+def run_until_drained(query: StreamingQuery, available_now: bool = True) -> None:
+    """Waits, however long it takes, until everything available has been read, then stops the query.
+
+    A query that fails or is stopped before that raises an error.
 
     An ``AVAILABLE_NOW`` query stops by itself. A clock-triggered query reads
     everything available at its first trigger (no per-trigger limit), so it
     is stopped once that batch has committed, without waiting for the next tick.
     """
     if available_now:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     else:
-        deadline = time.monotonic() + timeout_s
-        while time.monotonic() < deadline:
-            if query.exception() is not None or not query.isActive:
-                break
+        while True:
+            if not query.isActive:
+                raise query.exception() or RuntimeError("the stream was stopped before it had read everything")
             progress = query.lastProgress
             if progress is not None and not query.status["isTriggerActive"]:
                 break
