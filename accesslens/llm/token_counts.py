@@ -1,9 +1,8 @@
 """Token counts by a finite-state transducer.
 
-No piece of the vocabulary has a space after another character, or a
-character that it only knows as single bytes next to others. So the tokenizer
-works as a deterministic transducer over units: a run of spaces with the word
-after it, or one such byte character. Reading the start of the next unit, it
+No piece of the vocabulary has a space after another character, or a line end.
+So the tokenizer works as a deterministic transducer over units: a run of
+spaces with the word after it, or a line end. Reading the start of the next unit, it
 emits the tokens of the unit before. The transition table is compiled from the
 tokenizer file as new units come up, and tells the number of tokens each
 transition emits.
@@ -53,10 +52,8 @@ class TokenTransducer:
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
-            raise ValueError("a piece goes on after a space; units can't be counted on their own")
-        # a line end that is in no piece always becomes a byte token of its own
-        self.splits_lines = not any("\n" in p for p in pieces)
+        if any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in pieces):
+            raise ValueError("a piece has a space after another character, or a line end; units can't be counted on their own")
         self.emitted: dict[str, int] = {}
 
     def compile(self, units: set[str]) -> None:
@@ -64,11 +61,9 @@ class TokenTransducer:
         if len(self.emitted) + len(units) > TRANSITIONS:
             self.emitted = {}
         new = [u for u in units if u not in self.emitted]
-        # The library puts a space before each text. It stands for the unit's own first space, or is
-        # kept apart from the unit by a line end, and both are taken off again.
-        texts = [u[1:] if u[:1] == " " else "\n" + u for u in new]
-        for unit, ids in zip(new, self.library.encode(texts, num_threads=1)):
-            self.emitted[unit] = len(ids) - (0 if unit[:1] == " " else 2)
+        # The library puts a space before each text. A line end keeps it apart from the unit, and both are taken off again.
+        for unit, ids in zip(new, self.library.encode(["\n" + u for u in new], num_threads=1)):
+            self.emitted[unit] = len(ids) - 2
 
     def run(self, chunk: str) -> StateMap:
         """The chunk's map: units that lie wholly in it are counted, its open ends are kept."""
@@ -79,8 +74,7 @@ class TokenTransducer:
         return StateMap(units[0], self.count(inner), units[-1])
 
     def count(self, units: list[str]) -> int:
-        if not self.splits_lines:
-            return self._sum(units)
+        """Tokens of whole units; each line end in them is a byte token of its own."""
         lines = 0
         parts: list[str] = []
         for unit in units:
