@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from accesslens.sources.stores import shared_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed now and stored under ``spark.checkpoint.dir``, lineage cut."""
+    shared_dir(df.sparkSession)  # names the folder in local mode
     return df.checkpoint(eager=True)

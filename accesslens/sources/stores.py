@@ -7,6 +7,7 @@ MongoDB Spark connector (10.x option names); any file format (``parquet``,
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -79,12 +80,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep staging tables and stream checkpoints there, never on a
-    machine-local disk.
+    machine-local disk. Only a session in local mode may leave it unset.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         found = getter() if getter else None
+    if not found and spark.sparkContext.master.split("[")[0] == "local":
+        found = tempfile.mkdtemp(prefix="accesslens-")  # one process, so all of it sees the folder
+        spark.sparkContext.setCheckpointDir(found)
     if not found:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return found.rstrip("/")
