@@ -121,3 +121,8 @@ def decode_payload(value: Column) -> Column:
 def strip_line_ending(text: Column) -> Column:
     """Removes the line ending a topic message carries (any trailing CR and LF)."""
     return F.rtrim(text, F.lit("\r\n"))
+
+
+def user_agent(line: Column) -> Column:
+    """The user agent that ends a Combined-format line, as written; '' for lines without one."""
+    return F.regexp_extract(line, r'"[^"]*" "([^"]*)"\r*\z', 1)

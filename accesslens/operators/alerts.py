@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.windows import bucket_start, interval_seconds
-from accesslens.operators.reports import windowed_aggregate, windowed_counts
+from accesslens.functions.windows import bucket_start, end_of, interval_seconds
+from accesslens.operators.lineage import materialize
+from accesslens.operators.reports import timed_aggregate, windowed_aggregate, windowed_counts
 
 ERROR_STATUSES = (404, 500)
 ERROR_WINDOW = "2 minutes"
@@ -62,6 +63,54 @@ def error_bursts(
     return counts.where(F.col("count") > threshold)
 
 
+def error_burst_causes(
+    requests: DataFrame,
+    statuses: Sequence[int] = ERROR_STATUSES,
+    window: str = ERROR_WINDOW,
+    threshold: int = ERROR_THRESHOLD,
+) -> DataFrame:
+    """The error bursts with all requests of their window, the clients hit and the URL behind most errors.
+
+    One scan counts errors per window, status, URL and client, and all other
+    requests per window; everything else is summed from these counts. Of URLs
+    with equally many errors the first by code point is named.
+    """
+    seconds = interval_seconds(window)
+    error = F.col("status").isin(*statuses)
+    keyed = requests.select(
+        "timestamp",
+        bucket_start(F.col("timestamp"), seconds).alias("start_time"),
+        *[F.when(error, F.col(c)).alias(c) for c in ("status", "url", "ip")],
+    )
+    hits = materialize(timed_aggregate(keyed, ["start_time", "status", "url", "ip"], [F.count(F.lit(1)).alias("_n")]))
+
+    burst, errors = ["status", "start_time"], hits.where(F.col("status").isNotNull())
+    by_url = errors.groupBy(*burst, "url").agg(F.sum("_n").alias("_n"))
+    counts = by_url.groupBy(*burst).agg(
+        F.sum("_n").alias("count"),
+        F.count(F.lit(1)).alias("urls"),
+        F.min(F.struct((-F.col("_n")).alias("n"), "url")).alias("_top"),
+    )
+    clients = errors.groupBy(*burst).agg(F.countDistinct(F.when(F.col("ip") != "", F.col("ip"))).alias("clients"))
+    everything = hits.groupBy("start_time").agg(F.sum("_n").alias("all_requests"))
+    return (
+        counts.where(F.col("count") > threshold)
+        .join(clients, burst)
+        .join(everything, "start_time")
+        .select(
+            "status",
+            "start_time",
+            end_of(F.col("start_time"), seconds).alias("end_time"),
+            "count",
+            "all_requests",
+            "clients",
+            "urls",
+            F.col("_top.url").alias("top_url"),
+            (-F.col("_top.n")).alias("top_url_count"),
+        )
+    )
+
+
 def url_window_counts(
     requests: DataFrame,
     window: str = URL_WINDOW,

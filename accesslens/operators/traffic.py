@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import products as PR
+from accesslens.functions.parsing import user_agent
+from accesslens.operators.parse import parse_access_log
 from accesslens.operators.reports import (
     aggregate_where,
     rank_order,
@@ -122,3 +124,14 @@ def product_hourly_top3(requests: DataFrame, n: int = 3, marker: str = PR.DEFAUL
         PR.product_id(F.col("url")).alias("ID"),
         "count",
     )
+
+
+def user_agent_traffic(lines: DataFrame) -> DataFrame:
+    """Requests, distinct clients, errors (4xx and 5xx) and bytes per user agent of raw log lines."""
+    requests = parse_access_log(lines.withColumn("user_agent", user_agent(F.col("value"))))
+    return requests.groupBy("user_agent").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.countDistinct(F.when(F.col("ip") != "", F.col("ip"))).alias("clients"),
+        _status_between(400, 599).alias("errors"),
+        F.coalesce(F.sum(F.col("size").cast("long")), F.lit(0)).alias("bytes"),
+    )

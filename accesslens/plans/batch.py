@@ -20,11 +20,13 @@ from accesslens.operators import sketches as K
 from accesslens.operators import snapshots as N
 from accesslens.operators import topic as T
 from accesslens.operators import traffic as TR
+from accesslens.operators import visits as V
 from accesslens.operators.lineage import materialize
 from accesslens.operators.parse import decode_topic_payload, parse_topic_messages, topic_history
 from accesslens.plans import tables
 from accesslens.sources.stores import (
     Store,
+    add_requests,
     read_keyed_table,
     read_report,
     read_request_store,
@@ -141,6 +143,10 @@ def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.error_bursts(tables.requests(spark, data_dir))
 
 
+def error_burst_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.error_burst_causes(tables.requests(spark, data_dir))
+
+
 def error_bursts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.error_bursts(tables.requests(spark, data_dir), slide="1 minute")
 
@@ -188,6 +194,18 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.client_sessions(tables.requests(spark, data_dir))
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.purchase_funnel(tables.requests(spark, data_dir))
+
+
+def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.co_viewed_products(tables.requests(spark, data_dir))
+
+
+def user_agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.user_agent_traffic(tables.lines(spark, data_dir))
+
+
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.top_clients(tables.requests(spark, data_dir))
 
@@ -326,6 +344,19 @@ def request_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_request_store(spark, path)
 
 
+def incremental_request_load(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Adds the shipped lines to one request store load after load, and reads the store back.
+
+    Every file and hour is spread over all loads. The first parsed rows of each load are printed.
+    """
+    path = scratch_path(spark, "lasting-request-store")
+    for load in range(loads):
+        arrived = tables.requests(spark, data_dir).where(F.pmod("line_no", F.lit(loads)) == load)
+        arrived.show(5, truncate=False)
+        add_requests(arrived, path)
+    return read_request_store(spark, path)
+
+
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the error-burst alerts as JSON Lines and returns the stored documents."""
     docs = D.to_extended_json(A.error_bursts(tables.requests(spark, data_dir)))

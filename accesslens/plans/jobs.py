@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from accesslens.operators import reports as R
 from accesslens.operators.parse import parse_access_log
 from accesslens.sources.logs import read_lines
-from accesslens.sources.stores import Store, read_request_store, write_report, write_request_store
+from accesslens.plans.replays import run_both_monitors
+from accesslens.sources.stores import Store, add_requests, read_request_store, write_report, write_request_store
 from accesslens.sources.topic import TopicSource, publish_lines, read_topic_history
 from accesslens.streaming import monitors as M
 
@@ -118,12 +119,33 @@ def store_requests_job(args) -> None:
     write_request_store(parse_access_log(read_lines(spark, args.source, args.source_format, numbered=True)), args.target)
 
 
+def load_requests_job(args) -> None:
+    """Adds the lines that a request store does not have yet."""
+    spark = build_session("load-requests")
+    requests = parse_access_log(read_lines(spark, args.source, args.source_format, numbered=True))
+    preview_requests(requests, args)
+    add_requests(requests, args.target)
+
+
 def backfill_job(args) -> None:
     spark = build_session("log-backfill")
     lines = read_lines(spark, args.source, args.source_format, numbered=True)
     publish_lines(lines, topic_from(args), args.partitions)
 
 
+def replay_alerts_job(args) -> None:
+    """Runs both monitors over all that the topic holds, after publishing ``--source`` if given.
+
+    A rerun on the same checkpoint goes on where the monitors were; give no
+    ``--source`` then, or its lines are published once more.
+    """
+    spark = build_session("replay-alerts")
+    M.use_disk_backed_state(spark)
+    if args.source:
+        publish_lines(read_lines(spark, args.source, args.source_format, numbered=True), topic_from(args))
+    run_both_monitors(spark, topic_from(args), store_from(args), args.checkpoint)
+
+
 def history_job(args) -> None:
     """Writes every message the topic holds, with its key and value as text."""
     spark = build_session("topic-history")
@@ -180,6 +202,19 @@ def parser() -> argparse.ArgumentParser:
     with_source(p)
     p.add_argument("--target", required=True)
 
+    p = sub.add_parser("load-requests")
+    with_source(p)
+    p.set_defaults(preview_lines=5)
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("replay-alerts")
+    with_topic(p)
+    with_target(p)
+    p.set_defaults(starting_offsets="earliest")
+    p.add_argument("--source", help="log files to publish first")
+    p.add_argument("--source-format", default="text", choices=["text", "parquet"])
+    p.add_argument("--checkpoint", required=True)
+
     p = sub.add_parser("topic-history")
     with_topic(p)
     with_target(p)
@@ -204,6 +239,10 @@ def main(argv: list[str] | None = None) -> None:
         monitor_job(args, M.hot_url_monitor)
     elif args.command == "store-requests":
         store_requests_job(args)
+    elif args.command == "load-requests":
+        load_requests_job(args)
+    elif args.command == "replay-alerts":
+        replay_alerts_job(args)
     elif args.command == "topic-history":
         history_job(args)
     elif args.command == "backfill":

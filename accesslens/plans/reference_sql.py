@@ -226,13 +226,16 @@ SELECT ip, to_timestamp(e // 60 * 60) AS start_time, count(*) AS count
 FROM timed WHERE ip <> '' GROUP BY ip, e // 60 HAVING count(*) > 60
 """
 
-CLIENT_SESSIONS_SQL = PARSED_REQUESTS + """,
+CLIENT_VISITS = PARSED_REQUESTS + """,
 clients AS (SELECT ip, timestamp, url, e FROM timed WHERE ip <> ''),
 gaps AS (
     SELECT *, CASE WHEN e - lag(e) OVER (PARTITION BY ip ORDER BY e) <= 1800 THEN 0 ELSE 1 END AS new_session
     FROM clients
 ),
 numbered AS (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY e ROWS UNBOUNDED PRECEDING) AS session FROM gaps)
+"""
+
+CLIENT_SESSIONS_SQL = CLIENT_VISITS + """
 SELECT ip, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS requests,
        count(DISTINCT url) AS urls
 FROM numbered GROUP BY ip, session
@@ -384,3 +387,78 @@ PRODUCT_DOC_DEDUPE_SQL = IMPORT_PRODUCT_DOCS + """
 SELECT "Name", "ID", count, arg_min(_id, (created_at, _id)) AS first_id, count(*) AS copies
 FROM products GROUP BY "Name", "ID", count
 """
+
+ERROR_BURST_CAUSES_SQL = PARSED_REQUESTS + """,
+windowed AS (SELECT *, e // 120 * 120 AS s FROM timed),
+bursts AS (
+    SELECT status, s, count(*) AS count, count(DISTINCT ip) FILTER (WHERE ip <> '') AS clients, count(DISTINCT url) AS urls
+    FROM windowed WHERE status IN (404, 500) GROUP BY status, s HAVING count(*) > 5
+),
+top AS (
+    SELECT status, s, url, count(*) AS n FROM windowed WHERE status IN (404, 500) GROUP BY status, s, url
+    QUALIFY row_number() OVER (PARTITION BY status, s ORDER BY n DESC, url) = 1
+),
+everything AS (SELECT s, count(*) AS n FROM windowed GROUP BY s)
+SELECT status, to_timestamp(s) AS start_time, to_timestamp(s + 120) AS end_time, count, everything.n AS all_requests,
+       clients, urls, top.url AS top_url, top.n AS top_url_count
+FROM bursts JOIN top USING (status, s) JOIN everything USING (s)
+"""
+
+PURCHASE_FUNNEL_SQL = CLIENT_VISITS + """,
+products AS (
+    SELECT ip, session, min(e) AS began, min(e) FILTER (WHERE contains(url, 'products')) AS product
+    FROM numbered GROUP BY ip, session
+),
+carts AS (
+    SELECT p.*, (SELECT min(e) FROM numbered n WHERE n.ip = p.ip AND n.session = p.session
+                 AND split_part(url, '?', 1) = '/cart' AND e >= p.product) AS cart
+    FROM products p
+),
+checkouts AS (
+    SELECT c.*, (SELECT min(e) FROM numbered n WHERE n.ip = c.ip AND n.session = c.session
+                 AND split_part(url, '?', 1) = '/checkout' AND e >= c.cart) AS checkout
+    FROM carts c
+)
+SELECT to_timestamp(began // 3600 * 3600) AS start_time, count(*) AS visits, count(product) AS product_visits,
+       count(cart) AS cart_visits, count(checkout) AS checkout_visits
+FROM checkouts GROUP BY began // 3600
+"""
+
+CO_VIEWED_PRODUCTS_SQL = CLIENT_VISITS + r""",
+views AS (
+    SELECT DISTINCT ip, session, regexp_extract(url, '(?s)products/(.*?)\?id', 1) AS name, regexp_extract(url, 'id=(\d+)', 1) AS id
+    FROM numbered WHERE contains(url, 'products')
+),
+seen AS (SELECT * FROM views WHERE name <> '' AND id <> ''),
+totals AS (SELECT name, id, count(*) AS n FROM seen GROUP BY name, id),
+pairs AS (
+    SELECT a.name AS name_a, a.id AS id_a, b.name AS name_b, b.id AS id_b, count(*) AS visits
+    FROM seen a JOIN seen b USING (ip, session)
+    WHERE a.name < b.name OR a.name = b.name AND a.id < b.id GROUP BY ALL
+)
+SELECT name_a, id_a, name_b, id_b, visits, a.n AS visits_a, b.n AS visits_b, visits / (a.n + b.n - visits) AS similarity
+FROM pairs JOIN totals a ON a.name = name_a AND a.id = id_a JOIN totals b ON b.name = name_b AND b.id = id_b
+"""
+
+USER_AGENT_TRAFFIC_SQL = PARSED_REQUESTS + r"""
+SELECT regexp_extract(value, '"[^"]*" "([^"]*)"\r*$', 1) AS user_agent, count(*) AS requests,
+       count(DISTINCT ip) FILTER (WHERE ip <> '') AS clients, count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS errors,
+       coalesce(sum(size), 0)::BIGINT AS bytes
+FROM requests GROUP BY 1
+"""
+
+INCREMENTAL_REQUEST_LOAD_SQL = PARSED_REQUESTS + """
+SELECT DISTINCT requests.file_name, requests.line_no, ip, requests.timestamp, method, url, protocol, status, size,
+       strftime(requests.timestamp AT TIME ZONE 'UTC', '%Y-%m-%d') AS date,
+       (epoch(requests.timestamp)::BIGINT % 86400 // 3600)::INTEGER AS hour
+FROM requests
+"""
+
+BACKFILL_ALERT_REPLAY_SQL = PARSED_REQUESTS + """
+SELECT 'error_bursts' AS collection, status, NULL AS url, count(*) AS count,
+       to_timestamp(e // 120 * 120) AS start_time, to_timestamp(e // 120 * 120 + 120) AS end_time
+FROM timed WHERE status IN (404, 500) GROUP BY status, e // 120 HAVING count(*) > 5
+UNION ALL
+SELECT 'hot_urls', NULL, url, count(*), to_timestamp(e // 60 * 60), to_timestamp(e // 60 * 60 + 60)
+FROM timed GROUP BY url, e // 60 HAVING count(*) > 20
+"""

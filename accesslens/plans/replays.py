@@ -10,6 +10,7 @@ watermark has moved.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.plans import tables
 from accesslens.sources.stores import Store, scratch_path
-from accesslens.sources.topic import TopicSource
+from accesslens.sources.topic import TopicSource, publish_lines
 from accesslens.streaming import monitors as M
 from accesslens.streaming.sinks import (
     STATUS_ALERTS,
@@ -97,6 +98,37 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, replay(spark, data_dir, "client-sessions", monitor), schema).drop("batch_id")
 
 
+def run_both_monitors(spark: SparkSession, source: TopicSource, target: Store, checkpoint: str) -> dict[str, Store]:
+    """Runs the error-burst and the hot-URL monitor over all that the topic holds, one stored row per alert.
+
+    Each monitor has its own collection (or folder) in ``target`` and its own
+    checkpoint, so a run that was stopped goes on where it was.
+    """
+    monitors = {"error_bursts": M.error_burst_monitor, "hot_urls": M.hot_url_monitor}
+    stores = {}
+    for name, monitor in monitors.items():
+        stores[name] = replace(target, collection=name, path=target.path and f"{target.path}/{name}")
+        query = monitor(spark, source, stores[name], f"{checkpoint}/{name}", M.AVAILABLE_NOW, output_mode="update", keyed=True)
+        M.run_until_drained(query)
+    return stores
+
+
+def backfill_alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the stored log to a topic, replays it through both monitors and returns the alert store."""
+    topic = TopicSource(fmt="parquet", path=scratch_path(spark, "backfill-topic"))
+    publish_lines(tables.lines(spark, data_dir), topic)
+    target, checkpoint = Store(path=scratch_path(spark, "backfill-alerts")), scratch_path(spark, "backfill-checkpoint")
+    stores = run_both_monitors(spark, topic, target, checkpoint)
+    columns = ["collection", "status", "url", "count", "start_time", "end_time"]
+    bursts = read_upserted(spark, stores["error_bursts"], STATUS_ALERTS)
+    urls = read_upserted(spark, stores["hot_urls"], URL_ALERTS)
+    return (
+        bursts.withColumns({"collection": F.lit("error_bursts"), "url": F.lit(None).cast("string")})
+        .select(*columns)
+        .union(urls.withColumns({"collection": F.lit("hot_urls"), "status": F.lit(None).cast("int")}).select(*columns))
+    )
+
+
 def _bursts(**options) -> Monitor:
     def monitor(spark: SparkSession, source: TopicSource, target: Store, checkpoint: str) -> StreamingQuery:
         return M.error_burst_monitor(spark, source, target, checkpoint, M.AVAILABLE_NOW, **options)

@@ -178,6 +178,7 @@ REQUEST_STORE_SCHEMA = (
     "file_name string, line_no bigint, ip string, timestamp timestamp, method string, "
     "url string, protocol string, status int, size int, date string, hour int"
 )
+REQUEST_STORE_COLUMNS = [field.split()[0] for field in REQUEST_STORE_SCHEMA.split(", ")]
 
 
 def with_time_partitions(requests: DataFrame) -> DataFrame:
@@ -223,6 +224,30 @@ def write_request_store(requests: DataFrame, path: str) -> None:
         remove_own_path(spark, folder)
 
 
+def add_requests(requests: DataFrame, path: str) -> None:
+    """Adds the lines that the request store does not have yet; stored rows are never touched.
+
+    A line is known by its file name and number, whichever load brought it,
+    so loads may split files and hours in any way and may be repeated. Copies
+    of a line have the same time, so only the stored days between the load's
+    first and last are searched.
+    """
+    spark = requests.sparkSession
+    position = ["file_name", "line_no"]
+    rows = with_time_partitions(requests).dropDuplicates(position)
+    staging = None
+    if path_exists(spark, path):
+        staging = scratch_path(spark, "request-load")
+        rows.write.parquet(staging)
+        rows = spark.read.schema(rows.schema).parquet(staging)
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        stored = read_request_store(spark, path).where(F.col("date").isNull() | F.col("date").between(first, last))
+        rows = rows.join(stored.select(*position), position, "left_anti")
+    rows.select(*REQUEST_STORE_COLUMNS).write.partitionBy("date", "hour").mode("append").parquet(path)
+    if staging:
+        remove_own_path(spark, staging)
+
+
 def read_request_store(spark: SparkSession, path: str) -> DataFrame:
     """Reads the request store; filters on date and hour prune partitions."""
     return spark.read.schema(REQUEST_STORE_SCHEMA).parquet(path)

@@ -67,6 +67,10 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     return reader.load(source.path)
 
 
+#: Line numbers of a file that one task numbers when lines are stored as a file topic.
+BLOCK_LINES = 100_000
+
+
 def lines_as_messages(lines: DataFrame, topic: str) -> DataFrame:
     """Text lines in the topic's columns: the line as the value, the read time as broker time."""
     return lines.select(
@@ -90,24 +94,24 @@ def read_topic_history(spark: SparkSession, source: TopicSource) -> DataFrame:
 def log_messages(lines: DataFrame, partitions: int = 1) -> DataFrame:
     """Turns log lines into topic messages: value is the line's UTF-8 bytes plus '\\n', no key.
 
-    Every line of one file gets the same topic partition, and lines are
-    ordered by line number inside each Spark task, so a file's lines are
-    sent in order. Lines are sent as they are, junk included.
+    Every line of one file gets the same topic partition. Lines are sent as
+    they are, junk included.
     """
     partition = F.pmod(F.xxhash64("file_name"), F.lit(partitions)).cast("int")
-    return (
-        lines.select(
-            partition.alias("partition"),
-            "file_name",
-            "line_no",
-            F.lit(None).cast("binary").alias("key"),
-            F.concat(F.col("value"), F.lit("\n")).cast("binary").alias("value"),
-        )
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
+    return lines.select(
+        partition.alias("partition"),
+        "file_name",
+        "line_no",
+        F.lit(None).cast("binary").alias("key"),
+        F.concat(F.col("value"), F.lit("\n")).cast("binary").alias("value"),
     )
 
 
+def in_sending_order(messages: DataFrame) -> DataFrame:
+    """One task sends all of a file, by line number: a broker numbers messages as they arrive."""
+    return messages.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+
+
 def publish_lines(lines: DataFrame, target: TopicSource, partitions: int = 1) -> None:
     """Backfills stored log lines into the topic so the live monitors can replay them.
 
@@ -119,7 +123,7 @@ def publish_lines(lines: DataFrame, target: TopicSource, partitions: int = 1) ->
     if target.fmt == "kafka":
         opts = {"kafka.bootstrap.servers": target.bootstrap_servers, "topic": target.topic}
         opts.update(target.options)
-        messages.select("partition", "key", "value").write.format("kafka").options(**opts).save()
+        in_sending_order(messages).select("partition", "key", "value").write.format("kafka").options(**opts).save()
         return
     numbered = numbered_messages(messages, target.topic)
     numbered.write.mode("append").format(target.fmt).options(**target.options).save(target.path)
@@ -128,17 +132,19 @@ def publish_lines(lines: DataFrame, target: TopicSource, partitions: int = 1) ->
 def numbered_messages(messages: DataFrame, topic: str) -> DataFrame:
     """Assigns gap-free offsets per partition, files in name order, lines in line order.
 
-    The order is computed with a two-level prefix count (lines per file, then
-    a running sum over files), so no task holds a whole partition.
+    The order is computed with a two-level prefix count (lines per block of
+    line numbers, then a running sum over blocks), so a large file is numbered
+    and written by many tasks.
     """
-    per_file = messages.groupBy("partition", "file_name").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("partition").orderBy("file_name").rowsBetween(
+    block = ["partition", "file_name", "_block"]
+    messages = messages.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
+    per_block = messages.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("partition").orderBy("file_name", "_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    file_base = per_file.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    in_file = Window.partitionBy("partition", "file_name").orderBy("line_no")
-    ranked = messages.withColumn("_pos", F.row_number().over(in_file) - 1)
-    return ranked.join(file_base, ["partition", "file_name"]).select(
+    bases = per_block.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    ranked = messages.withColumn("_pos", F.row_number().over(Window.partitionBy(*block).orderBy("line_no")) - 1)
+    return ranked.join(bases, block).select(
         "partition",
         (F.col("_base") + F.col("_pos")).cast("long").alias("offset"),
         F.current_timestamp().alias("timestamp"),

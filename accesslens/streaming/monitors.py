@@ -72,12 +72,13 @@ def start(
 def parsed_topic(spark: SparkSession, source: TopicSource, dedupe_retries: bool = False) -> DataFrame:
     """Streamed requests; optionally drops producer retries first (same partition, key and value).
 
-    Deduplication without a watermark keeps every message seen in state, so
-    that a retry is dropped however late it comes.
+    Deduplication without a watermark keeps a digest of every message seen in
+    state, so that a retry is dropped however late it comes.
     """
     messages = read_topic_stream(spark, source)
     if dedupe_retries:
-        messages = messages.dropDuplicates(["partition", "key", "value"])
+        digests = {f"_{c}": F.sha2(F.col(c), 256) for c in ("key", "value")}
+        messages = messages.withColumns(digests).dropDuplicates(["partition", *digests]).drop(*digests)
     return parse_topic_messages(messages)
 
 

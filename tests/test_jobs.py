@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from accesslens.operators import alerts as A
 from accesslens.operators import reports as R
 from accesslens.operators.parse import parse_access_log
 from accesslens.plans import jobs, tables
@@ -74,3 +75,22 @@ def test_connector_options():
         "database": "logs",
         "collection": "products_count",
     }
+
+
+def test_replay_alerts_job_publishes_and_finds_every_alert(spark, sf001):
+    folder = scratch_path(spark, "job-replay")
+    options = ["--topic-format", "parquet", "--topic-path", f"{folder}/topic", "--target", f"{folder}/alerts"]
+    source = ["--source", tables.table_path(sf001, tables.LINES), "--source-format", "parquet"]
+    jobs.main(["replay-alerts", *options, *source, "--checkpoint", f"{folder}/checkpoint"])
+    requests = tables.requests(spark, sf001)
+    for name, alerts in (("error_bursts", A.error_bursts(requests)), ("hot_urls", A.hot_urls(requests))):
+        stored = spark.read.parquet(f"{folder}/alerts/{name}").select(*alerts.columns)
+        assert stored.exceptAll(alerts).count() == 0 and alerts.exceptAll(stored).count() == 0
+
+
+def test_load_requests_job_may_be_repeated(spark, sf001):
+    store = scratch_path(spark, "job-loads")
+    argv = ["load-requests", "--source", tables.table_path(sf001, tables.LINES), "--source-format", "parquet", "--target", store]
+    jobs.main(argv)
+    jobs.main(argv)
+    assert spark.read.parquet(store).count() == tables.lines(spark, sf001).select("file_name", "line_no").distinct().count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from accesslens.plans import batch
+from accesslens.plans import batch, replays
 from accesslens.plans import reference_sql as sql
 
 import os
@@ -36,6 +36,12 @@ CASES = {
     "hot_urls": (batch.hot_urls, sql.HOT_URLS_SQL),
     "hot_urls_sliding": (batch.hot_urls_sliding, sql.HOT_URLS_SLIDING_SQL),
     "threshold_sweep": (batch.threshold_sweep, sql.THRESHOLD_SWEEP_SQL),
+    "error_burst_causes": (batch.error_burst_causes, sql.ERROR_BURST_CAUSES_SQL),
+    "purchase_funnel": (batch.purchase_funnel, sql.PURCHASE_FUNNEL_SQL),
+    "co_viewed_products": (batch.co_viewed_products, sql.CO_VIEWED_PRODUCTS_SQL),
+    "user_agent_traffic": (batch.user_agent_traffic, sql.USER_AGENT_TRAFFIC_SQL),
+    "incremental_request_load": (batch.incremental_request_load, sql.INCREMENTAL_REQUEST_LOAD_SQL),
+    "backfill_alert_replay": (replays.backfill_alert_replay, sql.BACKFILL_ALERT_REPLAY_SQL),
     "error_burst_episodes": (batch.error_burst_episodes, sql.ERROR_BURST_EPISODES_SQL),
     "auth_failure_bursts": (batch.auth_failure_bursts, sql.AUTH_FAILURE_BURSTS_SQL),
     "crawler_minutes": (batch.crawler_minutes, sql.CRAWLER_MINUTES_SQL),

@@ -14,6 +14,7 @@ from accesslens.operators.parse import parse_access_log
 from accesslens.sources.logs import read_text_lines, write_text_logs
 from accesslens.sources.stores import (
     Store,
+    add_requests,
     read_keyed_table,
     read_report,
     read_request_store,
@@ -22,6 +23,7 @@ from accesslens.sources.stores import (
     write_report,
     write_request_store,
 )
+from accesslens.sources import topic
 from accesslens.sources.topic import TopicSource, publish_lines, read_topic_history
 
 LINES = "file_name string, line_no bigint, value string"
@@ -80,6 +82,30 @@ def test_backfill_publishes_each_line_once_in_file_order(spark):
         assert sorted(offs) == list(range(len(offs)))
 
 
+def test_one_large_file_is_numbered_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topic, "BLOCK_LINES", 10)
+    lines = spark.range(1, 96).select(F.lit("a").alias("file_name"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("value"))
+    target = TopicSource(fmt="parquet", path=scratch_path(spark, "topic"))
+    publish_lines(lines.repartition(7), target)
+    sent = read_topic_history(spark, target).orderBy("offset").select("offset", F.col("value").cast("string").alias("line")).collect()
+    assert [(r.offset, r.line) for r in sent] == [(i, f"{i + 1}\n") for i in range(95)]
+
+
+def test_loads_add_only_lines_that_the_request_store_lacks(spark):
+    stamp = "1.2.3.4 - - [02/Feb/2025:15:%02d:00 +0000] \"GET /a HTTP/1.1\" 200 5"
+    rows = [("a", 1, stamp % 1), ("a", 2, "no time here"), ("b", 1, stamp % 1), ("a", 3, stamp % 2), ("b", 2, "no time here")]
+    path = scratch_path(spark, "lasting-requests")
+    for load in ([0, 1, 0], [1, 2, 3], [4], [0, 1, 0], []):
+        add_requests(parse_access_log(spark.createDataFrame([rows[i] for i in load], LINES)), path)
+        if load == [0, 1, 0]:
+            files = set(spark.read.parquet(path).inputFiles())
+    stored = read_request_store(spark, path)
+    assert sorted((r.file_name, r.line_no, r.hour) for r in stored.collect()) == [
+        ("a", 1, 15), ("a", 2, None), ("a", 3, 15), ("b", 1, 15), ("b", 2, None)
+    ]
+    assert files <= set(stored.inputFiles())  # what is stored is never written again
+
+
 def test_append_twice_stores_every_row_twice(spark):
     target = Store(path=scratch_path(spark, "report"))
     report = spark.createDataFrame([("lamp", "1", 3), ("", "", 1)], "Name string, ID string, count bigint")
