@@ -217,6 +217,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows and columns of ``docs`` without exact copies; one row of each group stays."""
+    """The rows and columns of ``docs`` without exact copies; one document of each group stays.
+
+    A doc_id names one document: rows that share a doc_id stay or go together.
+    """
     kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_keep")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_keep")), "left_semi")

@@ -254,7 +254,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows and columns of ``docs`` with one document of each group of near-duplicates."""
+    """The rows and columns of ``docs`` with one document of each group of near-duplicates.
+
+    A doc_id names one document: rows that share a doc_id stay or go together.
+    """
     groups = near_duplicates(docs, shingle, distance)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_keep")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_keep")), "left_semi")
