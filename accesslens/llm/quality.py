@@ -3,7 +3,9 @@
 A text's measures are compared with what is usual for its language and
 source. Each group's distributions are kept as KLL quantile sketches, which
 merge: a group with few documents is judged by the merged sketches of its
-language. All of this is built-in functions.
+language. Poor texts have high measures, so what is usual is read off the low
+end of a distribution and the other sources of the language: a source may be
+mostly poor texts without making them usual. All of this is built-in functions.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ GAP = r"[\x20\x09-\x0D]+"
 REACH = 8.0
 #: ... but never for a distance under this: what counts as a difference at all.
 GRAIN = {"symbol_rate": 0.02, "capital_rate": 0.02, "dup_line_rate": 0.06, "repeat_rate": 0.06, "word_length": 0.5}
+#: A median so many distances above the lowest tenth is one of poor texts, and this height is taken instead.
+MEDIAN_REACH = 3.0
 #: A group of a language and a source is judged on its own from so many documents on.
 OWN_GROUP = 200
 
@@ -78,19 +82,32 @@ def _rates(measures: str = "measures") -> dict[str, Column]:
 
 
 def usual_limits(measured: DataFrame) -> DataFrame:
-    """The highest usual value of each measure for every language and source, from sketches over all documents."""
+    """The highest usual value of each measure for every language and source, from sketches over all documents.
+
+    The distance from the median to the upper quartile counts only as far as
+    the group's low end spreads as much, or the typical source of the language
+    does, each source counting once. So up to about nine tenths of a group can
+    be poor; a source that is unlike others throughout is usual for itself.
+    """
     sketches = stage(
         measured.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
             F.count("*").alias("n"), *[F.kll_sketch_agg_double(v).alias(k) for k, v in _rates().items()]
         ),
         "quality-sketches",
     )
-    of_language = sketches.groupBy(F.col("_lang").alias("_all")).agg(*[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in GRAIN])
+    quantile = lambda sketch, rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+    of_language = sketches.groupBy(F.col("_lang").alias("_all")).agg(
+        F.count("*").alias("n_sources"),
+        *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in GRAIN],
+        *[F.percentile_approx(quantile(F.col(k), 0.75) - quantile(F.col(k), 0.5), 0.5, 10_000).alias(f"typical_{k}") for k in GRAIN],
+    )
 
     def limit(name: str) -> Column:
         sketch = F.when(F.col("n") >= OWN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return (middle + REACH * F.greatest(upper - middle, F.lit(GRAIN[name]))).alias(name)
+        lowest, low, middle, upper = (quantile(sketch, q) for q in (0.02, 0.1, 0.5, 0.75))
+        typical = F.when(F.col("n_sources") > 1, F.col(f"typical_{name}"))
+        distance = F.greatest(F.least(upper - middle, F.greatest(low - lowest, typical)), F.lit(GRAIN[name]))
+        return (F.least(middle, low + MEDIAN_REACH * distance) + REACH * distance).alias(name)
 
     return stage(
         sketches.join(of_language, F.col("_lang").eqNullSafe(F.col("_all"))).select("_lang", "_source", *[limit(k) for k in GRAIN]),

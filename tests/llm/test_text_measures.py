@@ -54,6 +54,20 @@ def test_unusual_texts_go_and_usual_ones_stay(spark):
     assert {r.doc_id for r in quality.drop_poor_documents(docs).collect()} == set(range(500))
 
 
+def test_sources_of_mostly_poor_texts(spark):
+    """Made-up junk is 30%, 60% and 85% of three sources, and 60% of the only source of another language."""
+    rng, rows, good = random.Random(12), [], set()
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
+    shares = [("en", "a", 0), ("en", "b", 0), ("en", "c", 0), ("en", "d", 30), ("en", "e", 60), ("en", "f", 85), ("fr", "a", 60)]
+    for lang, source, share in shares:
+        for i in range(300):
+            poor = i % 100 < share
+            good |= set() if poor else {len(rows)}
+            rows.append((len(rows), " ".join(word() + "%%" * poor for _ in range(rng.randint(60, 90))), lang, source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.drop_poor_documents(docs).collect()} == good
+
+
 def test_token_counts_equal_the_library(odd_documents, no_documents):
     library, texts = sentencepiece.SentencePieceProcessor(model_file=MODEL), texts_of(odd_documents)
     rows = token_counts.token_counts(odd_documents, MODEL, 100).collect()
