@@ -19,12 +19,19 @@ ENDED_BY_NEXT = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 #: Elements that end an open paragraph.
 ENDS_P = BLOCK - {"button", "label", "option", "select"}
 
+#: Elements whose content is no text of the page. Without an end tag, only the first two reach to the end of the page.
+HIDDEN = ("script", "style", "noscript", "template", "svg")
+#: Tags that can stand in a head; any other, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
+
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<!?/?(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])(?:{_ATTRIBUTES}|[^>]*)>"
+    rf"|<!?/?(?P<name>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in (*HIDDEN, "title")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
 
@@ -41,6 +48,7 @@ def text_blocks(html: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     link, linked, at = False, 0, 0
+    in_head, endless = False, set()  # names of elements that no end tag follows any more
 
     def end_block() -> None:
         nonlocal linked
@@ -50,14 +58,36 @@ def text_blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for tag in _TAG.finditer(html):
+    def after(name: str, start: int) -> int:
+        """The place after the end tag of an element whose content starts at ``start``."""
+        end = None if name in endless else _END[name].search(html, start)
+        if end:
+            return end.end()
+        endless.add(name)
+        return len(html) if name in ("script", "style") else start
+
+    while tag := _TAG.search(html, at):
         if tag.start() > at:
             parts.append(html[at : tag.start()])
             linked += link * (tag.start() - at)
+            in_head = in_head and html[at : tag.start()].isspace()
         at = tag.end()
+        if tag["hidden"]:
+            name = tag["hidden"].lower()
+            in_head = in_head and name in IN_HEAD
+            if name != "svg" or html[at - 2] != "/":
+                at = after(name, at)
+            continue
         if not tag["name"]:
             continue
         name, closes = tag["name"].lower(), html[tag.start() + 1] == "/"
+        if name == "head":
+            in_head = not closes
+            continue
+        in_head = in_head and name in IN_HEAD
+        if in_head and name == "title" and not closes:
+            at = after(name, at)
+            continue
         if name == "a":
             link = not closes
         if name not in BLOCK:

@@ -55,6 +55,19 @@ def test_blocks_of_a_page():
     assert text_blocks("") == []
 
 
+def test_elements_without_an_end_tag():
+    texts = lambda html: [b.text for b in text_blocks(html)]
+    head = "<html><head><meta charset=utf-8><title>T</title><script>'<p>'</script>\n"
+    for rest in ("<body><p>one<p>two", "<p>one<p>two", "</head><body><p>one<p>two", "one<p>two"):
+        assert texts(head + rest) == ["one", "two"]
+    assert texts("<p>one <svg class='a>b' /> more<p>two") == ["one more", "two"]
+    assert texts("<p>one<svg/><p>two<svg><text>no</text></svg><p>three") == ["one", "two", "three"]
+    for name in ("svg", "noscript", "template"):
+        assert texts(f"<p>one<{name}><p>two") == ["one", "two"]
+    assert texts("<p>one<script>two<p>three") == texts("<p>one<style>two<p>three") == ["one"]
+    assert texts("<svg-icon></svg-icon><p>one") == ["one"]
+
+
 def test_gradient_of_the_labeller():
     model, pages = BlockLabeller(), [labelled_page(s) for s in (5, 6)]
     inputs, truth = [features(b) for b, _ in pages], [t for _, t in pages]
