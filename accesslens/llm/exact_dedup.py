@@ -1,7 +1,7 @@
 """Exact deduplication by Grace hashing.
 
 1. Each task keeps the first of the equal texts it reads, with their number
-   and their largest doc_id, so a text that a third of all documents share
+   and the row that stays of them, so a text that a third of all documents share
    leaves a task once.
 2. These texts are dealt out by their hash. A task that gets more than fits
    its memory writes them to spill files by the next digits of the hash and
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.tables import stage
+from accesslens.llm.tables import lookup_join, numbered_rows, stage
 
 #: Bytes of text that a task holds in memory at once.
 MEMORY = 48 << 20
@@ -68,7 +68,7 @@ class TextTable:
 
 
 def merge_equal(records: Iterable[tuple], memory: int = MEMORY, level: int = 0) -> Iterator[tuple]:
-    """(representative, keep_id, group_size) for records (digest, text, representative, largest id, count).
+    """(representative, largest, group size) for records (digest, text, representative, largest, count).
 
     Records beyond ``memory`` bytes of different texts are split into spill
     files by digit ``level`` of the digest. The files have no name and vanish
@@ -85,7 +85,7 @@ def merge_equal(records: Iterable[tuple], memory: int = MEMORY, level: int = 0)
             groups.append([largest, count, [representative], digest])
         else:
             group = groups[at]
-            group[0] = _larger(group[0], largest)
+            group[0] = max(group[0], largest)
             group[1] += count
             group[2].append(representative)
         if table.held > memory and len(groups) > 1 and level < 60:
@@ -115,10 +115,6 @@ def _flat(members: list) -> Iterator[int]:
             yield member
 
 
-def _larger(a: int | None, b: int | None) -> int | None:
-    return b if a is None else a if b is None else max(a, b)
-
-
 def _unpickled(file) -> Iterator[tuple]:
     while True:
         try:
@@ -127,11 +123,22 @@ def _unpickled(file) -> Iterator[tuple]:
             return
 
 
+#: Of a document: doc_id, row, representative, digest. Of a different text: all, doc_id and row being those that stay.
 LOCAL = pa.schema(
-    [("doc_id", pa.int64()), ("representative", pa.int64()), ("digest", pa.binary()), ("text", pa.binary()), ("largest", pa.int64()), ("count", pa.int64())]
+    [("doc_id", pa.int64()), ("row", pa.int64()), ("representative", pa.int64()), ("digest", pa.binary()), ("text", pa.binary()), ("count", pa.int64())]
 )
 
 
+def _rank(doc_id: int | None, row: int) -> tuple:
+    """Of equal texts the one with the largest rank stays: by doc_id, NULL first, then by row."""
+    return doc_id is not None, doc_id or 0, row
+
+
+def _ranked(rank: tuple) -> tuple[int | None, int]:
+    known, doc_id, row = rank
+    return doc_id if known else None, row
+
+
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, then one with the text for each different text of the task."""
     base = TaskContext.get().partitionId() << 32
@@ -140,25 +147,26 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def texts() -> Iterator[pa.RecordBatch]:
         for i in range(0, len(groups), 512):
             part, own = groups[i : i + 512], table.texts[i : i + 512]
-            columns = [[None] * len(part), [g[0] for g in part], [g[3] for g in part], own, [g[1] for g in part], [g[2] for g in part]]
+            ids, rows = zip(*(_ranked(g[1]) for g in part))
+            columns = [ids, rows, [g[0] for g in part], [g[3] for g in part], own, [g[2] for g in part]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, LOCAL.types)], schema=LOCAL)
 
     for batch in batches:
-        ids, members, digests = batch.column(0).to_pylist(), [], []
-        for doc_id, value in zip(ids, batch.column(1)):
+        ids, rows, members, digests = batch.column(0).to_pylist(), batch.column(1).to_pylist(), [], []
+        for doc_id, row, value in zip(ids, rows, batch.column(2)):
             text = (value.as_py() or b"").lower()
             digest = hashlib.sha256(text).digest()
             at, new = table.place(digest, text)
             if new:
-                groups.append([base + n, doc_id, 1, digest])
+                groups.append([base + n, _rank(doc_id, row), 1, digest])
                 n += 1
             else:
-                groups[at][1] = _larger(groups[at][1], doc_id)
+                groups[at][1] = max(groups[at][1], _rank(doc_id, row))
                 groups[at][2] += 1
             members.append(groups[at][0])
             digests.append(digest)
         empty = [None] * len(ids)
-        columns = [ids, members, digests, empty, empty, empty]
+        columns = [ids, rows, members, digests, empty, empty]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, LOCAL.types)], schema=LOCAL)
         if table.held > MEMORY:
             yield from texts()
@@ -169,12 +177,13 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[tuple]:
         for batch in batches:
-            for row in zip(*batch.columns):
-                yield tuple(v.as_py() for v in row)
+            for columns in zip(*batch.columns):
+                digest, text, representative, doc_id, row, count = (v.as_py() for v in columns)
+                yield digest, text, representative, _rank(doc_id, row), count
 
     rows: list[tuple] = []
-    for row in merge_equal(records()):
-        rows.append(row)
+    for representative, largest, count in merge_equal(records()):
+        rows.append((representative, *_ranked(largest), count))
         if len(rows) == 10_000:
             yield _result(rows)
             rows = []
@@ -182,44 +191,50 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _result(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], names=["representative", "keep_id", "group_size"])
+    columns = zip(*rows) if rows else ([], [], [], [])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(c), pa.int64()) for c in columns], names=["representative", "keep_id", "keep_row", "group_size"]
+    )
 
 
-def exact_groups(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, keep_id, group_size, kept, text_sha256 (of the text with A-Z lower-cased).
-
-    Texts are equal when they are the same after lower-casing A-Z; NULL counts
-    as empty. Of equal texts the row with the largest doc_id stays. Rows that
-    repeat a doc_id and its text are each reported, with the same ids. Other
-    columns are ignored; an empty table gives no rows.
-    """
+def _groups(rows: DataFrame) -> DataFrame:
+    """(doc_id, row, digest, keep_id, keep_row, group_size) for rows (doc_id, row, text) with different numbers ``row``."""
     local = stage(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-            _combine, "doc_id long, representative long, digest binary, text binary, largest long, count long"
+        rows.select(F.col("doc_id").cast("long"), "row", F.col("text").cast("binary")).mapInArrow(
+            _combine, "doc_id long, row long, representative long, digest binary, text binary, count long"
         ),
         "local-texts",
     )
     merged = (
         local.where(F.col("count").isNotNull())
-        .select("digest", "text", "representative", "largest", "count")
+        .select("digest", "text", "representative", "doc_id", "row", "count")
         .repartition("digest")
-        .mapInArrow(_merge, "representative long, keep_id long, group_size long")
+        .mapInArrow(_merge, "representative long, keep_id long, keep_row long, group_size long")
     )
-    members = local.where(F.col("count").isNull()).select("doc_id", "representative", "digest")
-    return members.join(merged, "representative").select(
+    members = local.where(F.col("count").isNull()).select("doc_id", "row", "representative", "digest")
+    return members.join(merged, "representative")
+
+
+def exact_groups(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, keep_id, group_size, kept, text_sha256 (of the text with A-Z lower-cased).
+
+    Texts are equal when they are the same after lower-casing A-Z; NULL counts
+    as empty. Of equal texts one row stays: one with the largest doc_id, and
+    only one of rows that repeat it. A NULL doc_id stays only where all are
+    NULL. Other columns are ignored; an empty table gives no rows.
+    """
+    return _groups(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")).select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows and columns of ``docs`` without exact copies; one document of each group stays.
-
-    A doc_id names one document: rows that share a doc_id stay or go together.
-    """
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_keep")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_keep")), "left_semi")
+    """The rows and columns of ``docs`` without exact copies; one row of each group stays, also of repeated rows."""
+    rows = numbered_rows(docs)
+    groups = _groups(rows.select("_doc.doc_id", F.col("_row").alias("row"), "_doc.text"))
+    copies = stage(groups.where("row <> keep_row").select(F.col("row").alias("_copy")), "exact-copies")
+    return lookup_join(rows, copies, F.col("_row") == F.col("_copy"), "left_anti").select("_doc.*")

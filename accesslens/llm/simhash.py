@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import smallest_reachable
-from accesslens.llm.tables import stage
+from accesslens.llm.tables import lookup_join, numbered_rows, stage
 
 BITS = 64
 #: Fingerprints under one value of a part that are compared pair by pair.
@@ -254,10 +254,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows and columns of ``docs`` with one document of each group of near-duplicates.
+    """The rows and columns of ``docs`` with one row of each group of near-duplicates, also of repeated rows.
 
-    A doc_id names one document: rows that share a doc_id stay or go together.
+    The one with the smallest doc_id stays; a NULL doc_id only where all are NULL.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_keep")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_keep")), "left_semi")
+    rows = numbered_rows(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "_doc.text"), shingle, distance)
+    groups = stage(groups.select(F.col("doc_id").alias("_member"), "component_id"), "near-groups")
+    ids = rows.select("_row", F.col("_doc.doc_id").alias("_id"))
+    rank = F.struct(F.col("_id").isNull(), "_id", "_row")
+    stay = groups.join(ids, F.col("_member") == F.col("_row")).groupBy("component_id").agg(F.min(rank)["_row"].alias("_stays"))
+    copies = stage(groups.join(stay, F.col("_member") == F.col("_stays"), "left_anti").select("_member"), "near-copies")
+    return lookup_join(rows, copies, F.col("_row") == F.col("_member"), "left_anti").select("_doc.*")

@@ -31,6 +31,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """Stored rows of ``docs`` as a struct ``_doc``, each with a number of its own, ``_row``."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return stage(docs.select(F.struct(*columns).alias("_doc"), F.monotonically_increasing_id().alias("_row")), "numbered-rows")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, condition, how: str = "left") -> DataFrame:
     """Join with a staged lookup table, copied to every executor only if it is small.
 

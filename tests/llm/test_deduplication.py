@@ -36,6 +36,19 @@ def test_exact_groups(odd_documents, no_documents):
     assert exact_dedup.exact_groups(no_documents).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows(spark):
+    """Rows loaded twice, one doc_id with two texts, and rows without a doc_id."""
+    one, two, three, four = ("alpha beta gamma delta", "one two three four five", "red green blue black white", "north south east west")
+    rows = [(1, one), (1, one), (1, one), (2, two), (2, two), (3, two), (3, one), (None, one), (None, two), (None, three), (None, three), (4, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = exact_dedup.exact_groups(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 4
+    kept = sorted(exact_dedup.drop_exact_copies(docs).collect(), key=lambda r: r.text)
+    assert [tuple(r) for r in kept] == [(3, one), (4, four), (3, two), (None, three)]
+    kept = sorted(simhash.drop_near_copies(docs).collect(), key=lambda r: r.text)
+    assert [tuple(r) for r in kept] == [(1, one), (4, four), (2, two), (None, three)]
+
+
 def test_merging_with_spill_files_equals_merging_in_memory():
     rng = random.Random(1)
     texts = [bytes([rng.randrange(4)]) * rng.randrange(1, 40) for _ in range(600)]
