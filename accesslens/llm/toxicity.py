@@ -1,16 +1,17 @@
 """Toxicity by nearest labelled examples.
 
-Documents are TF-IDF vectors over the words that tell toxic from clean
-examples; all other words of a text count as one more word, so that a single
-telling word says less in a long text than in a short one. A document's score is the vote of its nearest examples, weighted by
-cosine similarity. The search is exact: an inverted index keeps the largest
-weight of each word in each block of examples, blocks are taken in the order
-of the best score they could hold, and the search ends when no block left can
-beat the neighbours found.
+Documents are TF-IDF vectors over all words of the labelled examples. A word
+weighs more the surer its share differs between toxic and clean examples, but
+every word counts, however rare. A document's score is the vote of its nearest
+examples, weighted by cosine similarity. The search is exact: an inverted index
+keeps the largest weight of each word in each block of examples; the blocks of
+the best scores they could hold are taken first, then those that can still beat
+the neighbours found.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,19 +25,12 @@ from accesslens.llm.tables import stage
 
 #: Labelled documents of each class that serve as examples, at most.
 EXAMPLES = 2048
-#: Words of the vectors, at most: those that differ most between the classes.
-WORDS = 2000
-#: A word counts if its share in the two classes differs by so many standard errors ...
-LEAST_Z = 6.0
-#: ... and by this factor.
-LEAST_RATIO = 3.0
 BLOCK = 64
+#: Blocks that are searched before others are ruled out.
+FIRST_BLOCKS = 4
 NEIGHBOURS = 15
 #: Similarity that the overall share of toxic documents counts for in a vote.
 PRIOR_VOTE = 0.05
-#: Weight of all other words together, beside the inverse document frequencies of the telling ones.
-OTHER_WORDS = 0.6
-
 #: Lower-cases A-Z and makes every ASCII character but letters and digits a space.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -51,42 +45,63 @@ class Example(NamedTuple):
     terms: dict[int, float]  # word number: weight, of length 1 as a vector
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at ``starts``, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
 class BlockMaxIndex:
     """Exact nearest examples by cosine similarity."""
 
     def __init__(self, examples: list[Example], words: int):
         # examples with the same main word stand together, so that blocks differ in their largest weights
         self.examples = sorted(examples, key=lambda e: (max(e.terms, key=lambda t: (e.terms[t], t), default=-1), e.doc_id))
-        blocks = -(-len(examples) // BLOCK)
-        self.most = np.zeros((words, blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for place, example in enumerate(self.examples):
-            block, row = divmod(place, BLOCK)
-            for term, weight in example.terms.items():
-                self.most[term, block] = max(self.most[term, block], weight)
-                rows, weights = self.postings.setdefault((term, block), ([], []))
-                rows.append(row)
-                weights.append(weight)
-        self.arrays = {k: (np.array(r), np.array(w)) for k, (r, w) in self.postings.items()}
+        self.blocks = -(-len(examples) // BLOCK)
+        sizes = [len(e.terms) for e in self.examples]
+        terms = np.fromiter((t for e in self.examples for t in e.terms), np.int64, sum(sizes))
+        weights = np.fromiter((w for e in self.examples for w in e.terms.values()), np.float64, sum(sizes))
+        places = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((places, terms))
+        terms, self.places, self.weights = terms[order], places[order].astype(np.int32), weights[order]
+        # a part is the postings of one word in one block
+        key = terms * max(1, self.blocks) + self.places // BLOCK
+        self.starts = np.flatnonzero(np.diff(key, prepend=-1))
+        self.sizes = np.diff(self.starts, append=len(key))
+        self.block = self.places[self.starts] // BLOCK
+        self.most = np.maximum.reduceat(self.weights, self.starts) if len(key) else self.weights
+        self.parts = np.searchsorted(terms[self.starts], np.arange(words + 1))
+
+    def __getstate__(self) -> dict:
+        """Tasks need the postings, not the examples' own vectors."""
+        return self.__dict__ | {"examples": [e._replace(terms={}) for e in self.examples]}
 
     def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The ``k`` best (similarity, place) with a similarity over 0, ties by place."""
-        terms = list(query)
-        if not terms or not self.examples:
+        if not query or not self.examples:
             return []
-        bounds = np.array([query[t] for t in terms]) @ self.most[terms]
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < -found[-1][0] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term in terms:
-                if (term, block) in self.arrays:
-                    rows, weights = self.arrays[term, block]
-                    scores[rows] += query[term] * weights
-            near = np.flatnonzero(scores)
-            found = sorted([*found, *((-scores[i], int(block) * BLOCK + int(i)) for i in near)])[:k]
-        return [(-s, place) for s, place in found]
+        terms = np.fromiter(query, np.int64, len(query))
+        sizes = self.parts[terms + 1] - self.parts[terms]
+        parts = _ranges(self.parts[terms], sizes)
+        factors = np.repeat(np.fromiter(query.values(), np.float64, len(query)), sizes)
+        bounds = np.bincount(self.block[parts], factors * self.most[parts], self.blocks)
+        scores = np.zeros(len(self.examples))
+
+        def search(blocks: np.ndarray) -> None:
+            chosen = blocks[self.block[parts]]
+            own = parts[chosen]
+            postings = _ranges(self.starts[own], self.sizes[own])
+            gains = np.repeat(factors[chosen], self.sizes[own]) * self.weights[postings]
+            scores[:] += np.bincount(self.places[postings], gains, len(scores))
+
+        first = np.zeros(self.blocks, dtype=bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        search(first)
+        least = lambda: np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        search(~first & (bounds > 0) & (bounds >= least() - 1e-12))
+        near = np.flatnonzero((scores > 0) & (scores >= least()))
+        near = near[np.argsort(-scores[near], kind="stable")][:k]
+        return list(zip(scores[near].tolist(), near.tolist()))
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,51 +132,52 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([toxic.as_py()] * len(words), pa.int32()), pa.array(words, pa.binary())], names=["toxic", "word"])
 
 
-def telling_words(examples: DataFrame, sizes: dict[int, int]) -> list[bytes]:
-    """The words whose share of documents differs most between toxic and clean examples, best first."""
-    toxic, clean = max(1, sizes.get(1, 0)), max(1, sizes.get(0, 0))
+def example_words(examples: DataFrame) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All words of the examples, and in how many toxic and clean ones each is."""
     pairs = examples.select("toxic", "text").mapInArrow(_word_sets, "toxic int, word binary")
-    counts = pairs.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    a, b = (F.col("t") + 0.5) / (toxic + 1), (F.col("c") + 0.5) / (clean + 1)
-    overall = (F.col("t") + F.col("c") + 1) / (toxic + clean + 2)
-    z = F.abs(a - b) / F.sqrt(overall * (1 - overall) * (1 / toxic + 1 / clean))
-    telling = counts.where((z >= LEAST_Z) & (F.greatest(a / b, b / a) >= LEAST_RATIO))
-    return [bytes(r.word) for r in telling.orderBy(z.desc(), "word").limit(WORDS).collect()]
+    counts = pairs.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).toArrow().sort_by("word")
+    return counts["word"].to_pylist(), *(counts[c].to_numpy().astype(float) for c in ("t", "c"))
 
 
-def term_counts(docs: DataFrame, words: list[bytes], more: str = "") -> DataFrame:
-    """``docs`` with text replaced by the numbers and counts of the given words in it.
+def class_difference(toxic: np.ndarray, clean: np.ndarray, sizes: dict[int, int]) -> np.ndarray:
+    """1 and the log-likelihood ratio of a word's shares in the two classes: about 2 for words that tell nothing."""
+    both, every = toxic + clean, max(1, sum(sizes.values()))
+    ratio = np.zeros(len(both))
+    for label, found in ((1, toxic), (0, clean)):
+        expected = both * sizes.get(label, 0) / every
+        ratio += 2 * found * np.log(np.where(found > 0, found, 1) / np.where(found > 0, expected, 1))
+    return 1 + np.maximum(ratio, 0)
 
-    A text that has any of them also counts its other words, under the number after the last.
-    """
-    number = {w: i for i, w in enumerate(words)}
+
+def term_counts(text: bytes | None, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the words of a text that have one, and how often each occurs."""
+    found = {number[w]: n for w, n in Counter(plain_words(text or b"")).items() if w in number}
+    return np.fromiter(found, np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
+
+
+def document_frequencies(docs: DataFrame, number: dict[bytes, int]) -> np.ndarray:
+    """In how many documents (doc_id, text) each numbered word is; last, the number of documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(number) + 1, dtype=np.int64)
         for batch in batches:
-            terms, counts = [], []
-            for text in batch.column(batch.num_columns - 1):
-                found: dict[int, int] = {}
-                every = plain_words(text.as_py() or b"")
-                telling = [number[w] for w in every if w in number]
-                for term in telling:
-                    found[term] = found.get(term, 0) + 1
-                if found and len(every) > len(telling):
-                    found[len(words)] = len(every) - len(telling)
-                terms.append(list(found))
-                counts.append(list(found.values()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))],
-                names=[*batch.schema.names[:-1], "terms", "counts"],
-            )
+            total[-1] += batch.num_rows
+            for text in batch.column(1):
+                total[term_counts(text.as_py(), number)[0]] += 1
+        terms = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], names=["term", "n"])
 
-    return docs.mapInArrow(count, f"doc_id long{more}, terms array<int>, counts array<int>")
+    found = docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(len(number) + 1)
+    frequencies[found["term"].to_numpy()] = found["n"].to_numpy()
+    return frequencies
 
 
-def _vector(terms, counts, idf: np.ndarray) -> dict[int, float]:
+def _vector(terms, counts, word_weights: np.ndarray) -> dict[int, float]:
     if not len(terms):
         return {}
-    weights = (1 + np.log(counts)) * idf[terms]
-    return dict(zip(terms, (weights / np.linalg.norm(weights)).tolist()))
+    weights = (1 + np.log(counts)) * word_weights[terms]
+    return dict(zip(terms.tolist(), (weights / np.linalg.norm(weights)).tolist()))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -170,8 +186,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has doc_id and toxic (0 or 1; others are left out). Of each
     class a seeded choice of ``EXAMPLES`` documents is learned from; the
     classes' true shares weigh their votes. Document frequencies are counted
-    over all ``docs``. A text without any telling word is judged by the
-    examples that have none either. NULL texts count as empty.
+    over all ``docs``. A text without any word of the examples gets the overall
+    share of toxic documents. NULL texts count as empty.
     """
     ids_text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -183,33 +199,29 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     found = ids_text.join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
     chosen = stage(without_copies(found), "toxicity-examples")
     sizes = dict(chosen.groupBy("toxic").count().collect())
-    words = telling_words(chosen, sizes)
-
-    binary = F.col("text").cast("binary").alias("text")
-    counted = stage(term_counts(ids_text.select("doc_id", binary), words), "toxicity-terms")
-    frequency = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())  # at most WORDS rows
-    total = counted.count()
-    idf = np.array([np.log((total + 1) / (frequency.get(i, 0) + 1)) + 1 for i in range(len(words))] + [OTHER_WORDS])
+    words, in_toxic, in_clean = example_words(chosen)
 
-    rows = term_counts(chosen, words, ", toxic int").collect()
-    others = {len(words): 1.0}
-    examples = [Example(r.doc_id, r.toxic, _vector(r.terms, r.counts, idf) or others) for r in rows]
+    number = {w: i for i, w in enumerate(words)}
+    texts = ids_text.select("doc_id", F.col("text").cast("binary").alias("text"))
+    *frequency, total = document_frequencies(texts, number)
+    word_weights = (np.log((total + 1) / (np.array(frequency) + 1)) + 1) * class_difference(in_toxic, in_clean, sizes)
+    examples = [Example(r.doc_id, r.toxic, _vector(*term_counts(r.text, number), word_weights)) for r in chosen.collect()]
     weight = {y: population.get(y, 0) / max(1, n) for y, n in sizes.items()}
-    share = lambda some: (sum(weight[e.toxic] * e.toxic for e in some) + 0.5) / (sum(weight[e.toxic] for e in some) + 1)
-    overall, silent = share(examples), share([e for e in examples if e.terms == others])
-    index = BlockMaxIndex(examples, len(words) + 1)
+    overall = (sum(weight[e.toxic] * e.toxic for e in examples) + 0.5) / (sum(weight[e.toxic] for e in examples) + 1)
+    index = BlockMaxIndex(examples, len(words))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = [], []
-            for terms, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                near = [(s, index.examples[i]) for s, i in index.nearest(_vector(terms, counts, idf))]
+            for text in batch.column(1):
+                query = _vector(*term_counts(text.as_py(), number), word_weights)
+                near = [(s, index.examples[i]) for s, i in index.nearest(query)]
                 votes = [(s * weight[e.toxic], e.toxic) for s, e in near]
                 for_toxic, all_votes = sum(v * t for v, t in votes), sum(v for v, _ in votes)
-                scores.append((for_toxic + PRIOR_VOTE * overall) / (all_votes + PRIOR_VOTE) if near else silent)
+                scores.append((for_toxic + PRIOR_VOTE * overall) / (all_votes + PRIOR_VOTE) if near else overall)
                 evidence.append([e.doc_id for _, e in near])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"]
             )
 
-    return counted.mapInArrow(vote, "doc_id long, score double, evidence array<long>")
+    return texts.mapInArrow(vote, "doc_id long, score double, evidence array<long>")

@@ -158,3 +158,16 @@ def test_toxicity_of_held_out_documents(spark, odd_documents):
     assert {r.doc_id for r in scored if r.score >= 0.5} == {i for i, _, t in rows if t}
     unlabelled = toxicity.toxicity_scores(every, docs.limit(0))
     assert unlabelled.count() == every.count()
+
+
+def test_insults_of_few_examples(spark):
+    """Each of 40 made-up insults is in about six of the toxic examples."""
+    rng, rows = random.Random(5), []
+    for i in range(900):
+        words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(rng.randint(20, 80))]
+        if i % 6 == 0:
+            words[5:5] = [f"insult{k}" for k in rng.sample(range(40), 2)]
+        rows.append((i, " ".join(words), int(i % 6 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.toxicity_scores(docs, docs.where("doc_id % 5 > 0")).collect()
+    assert {r.doc_id for r in scored if r.score >= 0.5} == {i for i, _, t in rows if t}
