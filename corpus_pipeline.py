@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_TEXT, SEQUENCE_TOKENS)
+    return packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_TEXT, SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [
