@@ -144,7 +144,7 @@ def test_busy_minutes_match_brute_force(spark, sf001):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approx_distinct_clients_within_tolerance(spark, scale):
-    from conftest import scale_dir
+    from shared import scale_dir
 
     folder = scale_dir(scale)
     requests = tables.requests(spark, folder)
@@ -158,7 +158,7 @@ def test_approx_distinct_clients_within_tolerance(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approx_size_quantiles_within_rank_error(spark, scale):
-    from conftest import scale_dir
+    from shared import scale_dir
 
     requests = tables.requests(spark, scale_dir(scale))
     got = {r.status: r for r in K.approx_size_quantiles(requests).collect()}
@@ -176,7 +176,7 @@ def test_approx_size_quantiles_within_rank_error(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approx_heavy_urls_meet_share_bounds(spark, scale):
-    from conftest import scale_dir
+    from shared import scale_dir
 
     requests = tables.requests(spark, scale_dir(scale))
     counts = requests.groupBy("url").count().toPandas().set_index("url")["count"]

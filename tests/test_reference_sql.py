@@ -9,7 +9,7 @@ from accesslens.plans import reference_sql as sql
 
 import os
 
-from conftest import assert_same_rows, duck_over, scale_dir
+from shared import assert_same_rows, duck_over, scale_dir
 
 CASES = {
     "parse_access_log": (batch.parse_access_log, sql.PARSE_ACCESS_LOG_SQL),
