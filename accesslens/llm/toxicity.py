@@ -3,16 +3,16 @@
 Documents are TF-IDF vectors over all words of the labelled examples. A word
 weighs more the surer its share differs between toxic and clean examples, but
 every word counts, however rare. A document's score is the vote of its nearest
-examples, weighted by cosine similarity. The search is exact: an inverted index
-keeps the largest weight of each word in each block of examples; the blocks of
-the best scores they could hold are taken first, then those that can still beat
-the neighbours found.
+examples, weighted by cosine similarity. The search is exact: common words are
+compared for many texts at once, as a product of matrices. For all other words an
+inverted index keeps the largest weight in each block of examples, so that only
+blocks are read whose examples can still be among the nearest.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +26,10 @@ from accesslens.llm.tables import stage
 #: Labelled documents of each class that serve as examples, at most.
 EXAMPLES = 2048
 BLOCK = 64
-#: Blocks that are searched before others are ruled out.
-FIRST_BLOCKS = 4
+#: Most frequent words of the examples, whose weights are kept for all examples.
+COMMON_WORDS = 256
+#: Texts that are compared with the examples together.
+TOGETHER = 128
 NEIGHBOURS = 15
 #: Similarity that the overall share of toxic documents counts for in a vote.
 PRIOR_VOTE = 0.05
@@ -39,6 +41,10 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
+#: Numbers of different words and their weights, of length 1 as a vector.
+Vector = tuple[np.ndarray, np.ndarray]
+
+
 class Example(NamedTuple):
     doc_id: int
     toxic: int
@@ -57,15 +63,24 @@ class BlockMaxIndex:
     def __init__(self, examples: list[Example], words: int):
         # examples with the same main word stand together, so that blocks differ in their largest weights
         self.examples = sorted(examples, key=lambda e: (max(e.terms, key=lambda t: (e.terms[t], t), default=-1), e.doc_id))
-        self.blocks = -(-len(examples) // BLOCK)
+        self.blocks = max(1, -(-len(examples) // BLOCK))
         sizes = [len(e.terms) for e in self.examples]
         terms = np.fromiter((t for e in self.examples for t in e.terms), np.int64, sum(sizes))
         weights = np.fromiter((w for e in self.examples for w in e.terms.values()), np.float64, sum(sizes))
         places = np.repeat(np.arange(len(sizes)), sizes)
+        # the words of most examples have a whole row of weights
+        frequency = np.bincount(terms, minlength=words)
+        self.row = np.full(words, -1)
+        common = np.argsort(-frequency, kind="stable")[:COMMON_WORDS]
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.blocks * BLOCK))
+        in_row = self.row[terms] >= 0
+        self.rows[self.row[terms[in_row]], places[in_row]] = weights[in_row]
+        # all others have postings; a part is those of one word in one block
+        terms, places, weights = terms[~in_row], places[~in_row], weights[~in_row]
         order = np.lexsort((places, terms))
         terms, self.places, self.weights = terms[order], places[order].astype(np.int32), weights[order]
-        # a part is the postings of one word in one block
-        key = terms * max(1, self.blocks) + self.places // BLOCK
+        key = terms * self.blocks + self.places // BLOCK
         self.starts = np.flatnonzero(np.diff(key, prepend=-1))
         self.sizes = np.diff(self.starts, append=len(key))
         self.block = self.places[self.starts] // BLOCK
@@ -73,33 +88,29 @@ class BlockMaxIndex:
         self.parts = np.searchsorted(terms[self.starts], np.arange(words + 1))
 
     def __getstate__(self) -> dict:
-        """Tasks need the postings, not the examples' own vectors."""
+        """Tasks need the weights, not the examples' own dictionaries."""
         return self.__dict__ | {"examples": [e._replace(terms={}) for e in self.examples]}
 
-    def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The ``k`` best (similarity, place) with a similarity over 0, ties by place."""
-        if not query or not self.examples:
-            return []
-        terms = np.fromiter(query, np.int64, len(query))
+    def nearest(self, queries: list[Vector], k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
+        """For each query the ``k`` best (similarity, place) with a similarity over 0, ties by place."""
+        wanted = np.zeros((len(queries), len(self.rows)))
+        for row, (terms, factors) in zip(wanted, queries):
+            common = self.row[terms]
+            row[common[common >= 0]] = factors[common >= 0]
+        return [self._best(scores, *query, k) for scores, query in zip(wanted @ self.rows, queries)]
+
+    def _best(self, scores: np.ndarray, terms: np.ndarray, factors: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """Adds the rarer words to ``scores``, but only in blocks that can reach the ``k`` best."""
         sizes = self.parts[terms + 1] - self.parts[terms]
-        parts = _ranges(self.parts[terms], sizes)
-        factors = np.repeat(np.fromiter(query.values(), np.float64, len(query)), sizes)
-        bounds = np.bincount(self.block[parts], factors * self.most[parts], self.blocks)
-        scores = np.zeros(len(self.examples))
-
-        def search(blocks: np.ndarray) -> None:
-            chosen = blocks[self.block[parts]]
-            own = parts[chosen]
-            postings = _ranges(self.starts[own], self.sizes[own])
-            gains = np.repeat(factors[chosen], self.sizes[own]) * self.weights[postings]
-            scores[:] += np.bincount(self.places[postings], gains, len(scores))
-
-        first = np.zeros(self.blocks, dtype=bool)
-        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        search(first)
-        least = lambda: np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        search(~first & (bounds > 0) & (bounds >= least() - 1e-12))
-        near = np.flatnonzero((scores > 0) & (scores >= least()))
+        parts, factors = _ranges(self.parts[terms], sizes), np.repeat(factors, sizes)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        bounds = scores.reshape(-1, BLOCK).max(axis=1) + np.bincount(self.block[parts], factors * self.most[parts], self.blocks)
+        chosen = (bounds >= least - 1e-12)[self.block[parts]]
+        own = parts[chosen]
+        postings = _ranges(self.starts[own], self.sizes[own])
+        np.add.at(scores, self.places[postings], np.repeat(factors[chosen], self.sizes[own]) * self.weights[postings])
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        near = np.flatnonzero((scores > 0) & (scores >= least))
         near = near[np.argsort(-scores[near], kind="stable")][:k]
         return list(zip(scores[near].tolist(), near.tolist()))
 
@@ -151,8 +162,11 @@ def class_difference(toxic: np.ndarray, clean: np.ndarray, sizes: dict[int, int]
 
 def term_counts(text: bytes | None, number: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the words of a text that have one, and how often each occurs."""
-    found = {number[w]: n for w, n in Counter(plain_words(text or b"")).items() if w in number}
-    return np.fromiter(found, np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
+    words = plain_words(text or b"")
+    found = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
+    found.sort()
+    starts = np.flatnonzero(np.diff(found, prepend=-1))
+    return found[starts], np.diff(starts, append=len(found))
 
 
 def document_frequencies(docs: DataFrame, number: dict[bytes, int]) -> np.ndarray:
@@ -173,11 +187,22 @@ def document_frequencies(docs: DataFrame, number: dict[bytes, int]) -> np.ndarra
     return frequencies
 
 
-def _vector(terms, counts, word_weights: np.ndarray) -> dict[int, float]:
-    if not len(terms):
-        return {}
+def _vector(terms: np.ndarray, counts: np.ndarray, word_weights: np.ndarray) -> Vector:
     weights = (1 + np.log(counts)) * word_weights[terms]
-    return dict(zip(terms.tolist(), (weights / np.linalg.norm(weights)).tolist()))
+    return terms, weights / (np.linalg.norm(weights) or 1.0)
+
+
+def _example_terms(examples: DataFrame, number: dict[bytes, int]) -> list[dict]:
+    """doc_id, toxic, terms and counts of each example; their texts stay where they are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [term_counts(text.as_py(), number) for text in batch.column(2)]
+            columns = [pa.array([t[i] for t in found], pa.list_(pa.int64())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "toxic", "terms", "counts"])
+
+    counted = examples.select("doc_id", "toxic", "text").mapInArrow(count, "doc_id long, toxic int, terms array<long>, counts array<long>")
+    return counted.toArrow().to_pylist()
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -205,23 +230,26 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = ids_text.select("doc_id", F.col("text").cast("binary").alias("text"))
     *frequency, total = document_frequencies(texts, number)
     word_weights = (np.log((total + 1) / (np.array(frequency) + 1)) + 1) * class_difference(in_toxic, in_clean, sizes)
-    examples = [Example(r.doc_id, r.toxic, _vector(*term_counts(r.text, number), word_weights)) for r in chosen.collect()]
+    examples = []
+    for row in _example_terms(chosen, number):
+        terms, weights = _vector(np.array(row["terms"], np.int64), np.array(row["counts"], np.int64), word_weights)
+        examples.append(Example(row["doc_id"], row["toxic"], dict(zip(terms.tolist(), weights.tolist()))))
     weight = {y: population.get(y, 0) / max(1, n) for y, n in sizes.items()}
     overall = (sum(weight[e.toxic] * e.toxic for e in examples) + 0.5) / (sum(weight[e.toxic] for e in examples) + 1)
     index = BlockMaxIndex(examples, len(words))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, evidence = [], []
-            for text in batch.column(1):
-                query = _vector(*term_counts(text.as_py(), number), word_weights)
-                near = [(s, index.examples[i]) for s, i in index.nearest(query)]
-                votes = [(s * weight[e.toxic], e.toxic) for s, e in near]
-                for_toxic, all_votes = sum(v * t for v, t in votes), sum(v for v, _ in votes)
-                scores.append((for_toxic + PRIOR_VOTE * overall) / (all_votes + PRIOR_VOTE) if near else overall)
-                evidence.append([e.doc_id for _, e in near])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"]
-            )
+        for whole in batches:
+            for at in range(0, whole.num_rows, TOGETHER):
+                batch = whole.slice(at, TOGETHER)
+                found = index.nearest([_vector(*term_counts(text.as_py(), number), word_weights) for text in batch.column(1)])
+                scores, evidence = [], []
+                for near in found:
+                    votes = [(s * weight[index.examples[i].toxic], index.examples[i].toxic) for s, i in near]
+                    for_toxic, all_votes = sum(v * t for v, t in votes), sum(v for v, _ in votes)
+                    scores.append((for_toxic + PRIOR_VOTE * overall) / (all_votes + PRIOR_VOTE) if near else overall)
+                    evidence.append([index.examples[i].doc_id for _, i in near])
+                columns = [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "evidence"])
 
     return texts.mapInArrow(vote, "doc_id long, score double, evidence array<long>")

@@ -135,11 +135,42 @@ def test_block_max_search_is_exact():
         return {t: x / length for t, x in terms.items()}
 
     index = toxicity.BlockMaxIndex([toxicity.Example(i, i % 2, vector()) for i in range(700)], 30)
-    for _ in range(100):
-        query = vector()
+    queries = [vector() for _ in range(100)] + [{}]
+    found = index.nearest([(np.array([*q], np.int64), np.array([*q.values()])) for q in queries])
+    for query, near in zip(queries, found):
         similarity = [sum(w * e.terms.get(t, 0) for t, w in query.items()) for e in index.examples]
         expected = sorted((s for s in similarity if s > 0), reverse=True)[:15]
-        assert np.allclose([s for s, _ in index.nearest(query)], expected)
+        assert np.allclose([s for s, _ in near], expected)
+
+
+def test_toxicity_equals_plain_votes(spark):
+    """Every step of the score once more, over dictionaries; words are made up."""
+    rng = random.Random(11)
+    rows = [(i, " ".join(rng.choice("abcdefghijklmnop") * rng.randint(1, 9) for _ in range(rng.randint(5, 60))), int(i % 4 == 0)) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    labels = docs.where("doc_id % 5 > 0")
+    learned = [r for r in rows if r[0] % 5]
+    texts = {i: Counter(t.split()) for i, t, _ in rows}
+    sizes = Counter(y for _, _, y in learned)
+
+    def weight(word: str) -> float:
+        ratio, both = 0.0, sum(word in texts[i] for i, _, _ in learned)
+        for label in (0, 1):
+            n = sum(word in texts[i] for i, _, y in learned if y == label)
+            ratio += 2 * n * math.log(n * len(learned) / (both * sizes[label])) if n else 0
+        return (math.log((len(rows) + 1) / (sum(word in t for t in texts.values()) + 1)) + 1) * (1 + max(ratio, 0))
+
+    weights = {w: weight(w) for w in {w for i, _, _ in learned for w in texts[i]}}
+    vectors = {}
+    for i, words in texts.items():
+        values = {w: (1 + math.log(n)) * weights[w] for w, n in words.items() if w in weights}
+        length = math.sqrt(sum(v * v for v in values.values()))
+        vectors[i] = {w: v / length for w, v in values.items()}
+    overall = (sizes[1] + 0.5) / (len(learned) + 1)
+    for r in toxicity.toxicity_scores(docs, labels).collect():
+        near = sorted(((sum(v * vectors[i].get(w, 0) for w, v in vectors[r.doc_id].items()), y) for i, _, y in learned), reverse=True)[:15]
+        expected = (sum(s * y for s, y in near) + 0.05 * overall) / (sum(s for s, _ in near) + 0.05)
+        assert math.isclose(r.score, expected, rel_tol=1e-9)
 
 
 def test_toxicity_of_held_out_documents(spark, odd_documents):
