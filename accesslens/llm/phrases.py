@@ -32,6 +32,8 @@ from accesslens.llm.tables import lookup_join, stage
 SHARD = 2_000_000
 #: Most rows that a task hands over at once.
 ROWS = 100_000
+#: Parts of a language whose best phrases are found on their own.
+PARTS = 64
 UNKNOWN = "und"
 
 #: Lower-cases A-Z and makes every character that ends a piece of text a full stop, which no word contains.
@@ -144,11 +146,17 @@ class WordIndex:
         return Phrases(np.column_stack((word, phrases.words[owner])), starts, reversed_starts, counts)
 
 
-def _index(row: dict) -> tuple[WordIndex, np.ndarray]:
+def _structs(column: pa.ListArray, i: int) -> np.ndarray:
+    """The structs in list ``i`` of a column, a row of numbers for each."""
+    values = column.slice(i, 1).flatten()
+    return np.column_stack([field.to_numpy(zero_copy_only=False) for field in values.flatten()])
+
+
+def _index(batch: pa.RecordBatch, i: int) -> tuple[WordIndex, np.ndarray]:
     """The index of a shard over its frequent words, and their numbers in the whole language (from place 1)."""
-    known = np.array([(k["at"], k["id"]) for k in row["known"]], np.int64).reshape(-1, 2)
+    known = _structs(batch.column("known"), i)
     known = known[np.argsort(known[:, 1])]
-    tokens = unpacked(row["tokens"], np.uint32)
+    tokens = unpacked(batch.column("tokens")[i].as_py(), np.uint32)
     local = np.zeros(int(tokens.max()) + 1, np.int64)
     local[known[:, 0] + 1] = np.arange(1, len(known) + 1)
     return WordIndex(local[tokens], len(known) + 1), np.append(-1, known[:, 1])
@@ -165,24 +173,21 @@ def _handed_over(shard: int, words: np.ndarray, counts: np.ndarray) -> Iterator[
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            index, ids = _index(row)
+            index, ids = _index(batch, i)
             pairs = index.extend_right(index.words())
-            yield from _handed_over(row["shard"], ids[pairs.words], pairs.counts)
+            yield from _handed_over(batch.column("shard")[i].as_py(), ids[pairs.words], pairs.counts)
 
 
 def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            index, ids = _index(row)
-            frequent = np.array([(p["a"], p["b"]) for p in row["pairs"]], np.int64).reshape(-1, 2)
-            frequent = np.sort(np.searchsorted(ids, frequent) @ np.array([index.size, 1]))
+            index, ids = _index(batch, i)
+            frequent = np.searchsorted(ids, _structs(batch.column("pairs"), i)) @ np.array([index.size, 1])
             among = lambda words: np.isin(words @ np.array([index.size, 1]), frequent)
             pairs = index.extend_right(index.words())
             triples = index.extend_left(pairs.where(among(pairs.words)))
             triples = triples.where(among(triples.words[:, :2]))
-            yield from _handed_over(row["shard"], ids[triples.words], triples.counts)
+            yield from _handed_over(batch.column("shard")[i].as_py(), ids[triples.words], triples.counts)
 
 
 def _score(whole: str, left: str, right: str) -> str:
@@ -250,6 +255,9 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000, covered_per
     found = of_two.select(F.col("lang_x").alias("lang"), F.concat_ws(" ", "word_x", "word_y").alias("phrase"), "a", _best_cut(("f_x", "f_y")).alias("cut")).union(
         of_three.select(F.col("lang_x").alias("lang"), F.concat_ws(" ", "word_x", "word_y", "word_z").alias("phrase"), "a", _best_cut(("f_x", "f_yz"), ("f_xy", "f_z")).alias("cut"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    top = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    # the best of each part of a language first, so that no task sorts all phrases of one
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    found = found.withColumn("_nth", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("_nth") <= best)
+    top = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
     return top.join(sizes, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
