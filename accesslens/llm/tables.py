@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_in_buckets(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Like :func:`stage`, with equal values of ``column`` in one bucket, so that joins on it leave these rows where they are.
+
+    Buckets are known through a table's name alone. The name is dropped at once; the files stay.
+    """
+    spark = df.sparkSession
+    table_name = f"staged_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", scratch_path(spark, name)).option("compression", "zstd").saveAsTable(table_name)
+    stored = spark.table(table_name)
+    spark.sql(f"DROP TABLE {table_name}")
+    return stored
+
+
 def numbered_rows(docs: DataFrame) -> DataFrame:
     """Stored rows of ``docs`` as a struct ``_doc``, each with a number of its own, ``_row``."""
     columns = [F.col(f"`{c}`") for c in docs.columns]

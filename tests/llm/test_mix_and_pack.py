@@ -72,6 +72,22 @@ def test_packed_ids_round_trip(odd_documents, no_documents):
     assert packing.pack_documents(no_documents, TOKENIZER).count() == 0
 
 
+def test_long_runs_of_white_space(spark):
+    library = tokenizers.Tokenizer.from_file(TOKENIZER)
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"]
+    rows = packing.pack_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), TOKENIZER).collect()
+    for i, text in enumerate(texts):
+        assert sum(r.length for r in rows if r.doc_id == i) == len(library.encode(text, add_special_tokens=False).ids) + 1
+
+
+def test_ids_stay_in_their_buckets(odd_documents):
+    """Only narrow columns are shuffled; the stored token ids are read where they are."""
+    plan = packing.pack_documents(odd_documents, TOKENIZER, with_ids=True)._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "ids_crc32" in line and "FileScan" in line)
+    assert "Bucketed: true" in scan
+    assert not any("Exchange" in line and "ids" in line for line in plan.splitlines())
+
+
 def test_plan_equals_best_fit_decreasing_piece_by_piece():
     rng = random.Random(6)
     for _ in range(40):
