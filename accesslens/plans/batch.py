@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from accesslens.operators import alerts as A
 from accesslens.operators import baseline as B
 from accesslens.operators import documents as D
+from accesslens.operators import incidents as I
+from accesslens.operators import loads as L
 from accesslens.operators import quality as Q
 from accesslens.operators import reports as R
 from accesslens.operators import sessions as S
@@ -30,13 +32,13 @@ from accesslens.sources.stores import (
     read_keyed_table,
     read_report,
     read_request_store,
-    replace_store,
     scratch_path,
     upsert_by_key,
     write_report,
     write_request_store,
 )
 from accesslens.sources.topic import TopicSource, publish_lines, read_topic_history
+from accesslens.sources.versions import Change, VersionedStore
 
 STATUS_LIST = (200, 301, 302, 304, 400, 401, 403, 404, 429, 500, 503)
 
@@ -371,8 +373,29 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_ranking_refresh(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """The product ranking kept current over several loads of log lines, of which one arrives twice."""
+    store = VersionedStore(spark, scratch_path(spark, "lasting-ranking"))
+    lines = tables.lines(spark, data_dir)
+    for load in [*range(loads), 0]:
+        L.refresh_ranking(store, lines.where(F.pmod(F.xxhash64("value"), F.lit(loads)) == load), f"load {load}")
+    return L.stored_ranking(store)
+
+
 # Stored documents
 
+def alert_store_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert store as it was after each hour's load."""
+    store = VersionedStore(spark, scratch_path(spark, "alert-versions"))
+    L.load_alert_hours(store, tables.table(spark, data_dir, tables.ALERT_DOCS))
+    return L.alert_versions(store)
+
+
+def alert_storage_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = tables.table(spark, data_dir, tables.ALERT_DOCS)
+    return I.alert_storage_delay(parse_topic_messages(tables.topic(spark, data_dir)), docs)
+
+
 def import_product_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.import_product_docs(tables.table(spark, data_dir, tables.REPORT_DOCS))
 
@@ -408,7 +431,7 @@ def monitor_restart_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports the retry copies in an alert store of the documents, and deletes them from that store."""
     docs = tables.table(spark, data_dir, tables.ALERT_DOCS)
-    alerts = Store(path=scratch_path(spark, "alert-store"))
-    write_report(docs, alerts)
-    replace_store(spark, alerts, N.remove_retry_duplicates)
+    alerts = VersionedStore(spark, scratch_path(spark, "alert-store"))
+    alerts.update([Change("alerts", docs, ["_id"])])
+    alerts.update([Change("alerts", N.remove_retry_duplicates(alerts.read("alerts")), ["_id"], whole=True)])
     return N.snapshot_retry_duplicates(docs)

@@ -22,12 +22,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import reports as R
+from accesslens.operators.loads import refresh_ranking, stored_ranking
 from accesslens.operators.parse import parse_access_log
 from accesslens.sources.logs import read_lines
 from accesslens.plans.replays import run_both_monitors
 from accesslens.sources.stores import Store, add_requests, read_request_store, write_report, write_request_store
 from accesslens.sources.topic import TopicSource, publish_lines, read_topic_history
+from accesslens.sources.versions import VersionedStore
 from accesslens.streaming import monitors as M
+from accesslens.streaming.incident_board import incident_monitor
 
 
 def build_session(name: str) -> SparkSession:
@@ -127,6 +130,25 @@ def load_requests_job(args) -> None:
     add_requests(requests, args.target)
 
 
+def refresh_ranking_job(args) -> None:
+    """Counts newly shipped log lines into a lasting product ranking; ``--load`` names them, so a rerun is safe."""
+    spark = build_session("refresh-ranking")
+    store = VersionedStore(spark, args.target)
+    refresh_ranking(store, read_lines(spark, args.source, args.source_format, numbered=True), args.load)
+    preview(stored_ranking(store).orderBy(F.desc("count"), "url"), args.preview)
+
+
+def incident_monitor_job(args) -> None:
+    """Keeps alerts, incidents and overloads current in a versioned store."""
+    spark = build_session("incident-monitor")
+    M.use_disk_backed_state(spark)
+    query = incident_monitor(spark, topic_from(args), args.target, args.checkpoint, M.AVAILABLE_NOW if args.once else args.trigger)
+    if args.once:
+        M.run_until_drained(query)
+    else:
+        query.awaitTermination()
+
+
 def backfill_job(args) -> None:
     spark = build_session("log-backfill")
     lines = read_lines(spark, args.source, args.source_format, numbered=True)
@@ -207,6 +229,18 @@ def parser() -> argparse.ArgumentParser:
     p.set_defaults(preview_lines=5)
     p.add_argument("--target", required=True)
 
+    p = sub.add_parser("refresh-ranking")
+    with_source(p)
+    p.add_argument("--target", required=True)
+    p.add_argument("--load", required=True, help="a name for these lines; a load that is stored already changes nothing")
+
+    p = sub.add_parser("incident-monitor")
+    with_topic(p)
+    p.add_argument("--target", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--trigger", default="1 minute")
+    p.add_argument("--once", action="store_true")
+
     p = sub.add_parser("replay-alerts")
     with_topic(p)
     with_target(p)
@@ -241,6 +275,10 @@ def main(argv: list[str] | None = None) -> None:
         store_requests_job(args)
     elif args.command == "load-requests":
         load_requests_job(args)
+    elif args.command == "refresh-ranking":
+        refresh_ranking_job(args)
+    elif args.command == "incident-monitor":
+        incident_monitor_job(args)
     elif args.command == "replay-alerts":
         replay_alerts_job(args)
     elif args.command == "topic-history":

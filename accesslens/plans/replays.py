@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from accesslens.plans import tables
 from accesslens.sources.stores import Store, scratch_path
 from accesslens.sources.topic import TopicSource, publish_lines
+from accesslens.sources.versions import VersionedStore
 from accesslens.streaming import monitors as M
+from accesslens.streaming.incident_board import INCIDENTS, MATCHES, incident_monitor
 from accesslens.streaming.sinks import (
     STATUS_ALERTS,
     URL_ALERTS,
@@ -98,6 +100,22 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshots(spark, replay(spark, data_dir, "client-sessions", monitor), schema).drop("batch_id")
 
 
+def _board(spark: SparkSession, source: TopicSource, target: Store, checkpoint: str) -> StreamingQuery:
+    return incident_monitor(spark, source, target.path, checkpoint, M.AVAILABLE_NOW)
+
+
+def live_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of a monitor that was restarted three times while messages came in."""
+    board = VersionedStore(spark, replay(spark, data_dir, "incidents", _board).path)
+    return board.read("incidents", schema=INCIDENTS)
+
+
+def burst_hot_url_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error bursts with the URLs that were rushed during them or shortly before, matched live."""
+    board = VersionedStore(spark, replay(spark, data_dir, "matches", _board).path)
+    return board.read("matches", schema=MATCHES)
+
+
 def run_both_monitors(spark: SparkSession, source: TopicSource, target: Store, checkpoint: str) -> dict[str, Store]:
     """Runs the error-burst and the hot-URL monitor over all that the topic holds, one stored row per alert.
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.windows import utc_date_text, utc_hour
+from accesslens.sources.versions import Change, VersionedStore
 
 
 @dataclass(frozen=True)
@@ -99,79 +99,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/accesslens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_store(spark: SparkSession, target: Store, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Replaces the rows of a file store by what ``change`` makes of them.
+ROWS = "rows"  # the one table of a keyed store
 
-    The new rows are complete in the shared folder before the store is
-    overwritten, and stay there if that fails.
-    """
-    if target.is_document_store:
-        raise ValueError("only file stores can be replaced as a whole")
-    staging = scratch_path(spark, "replace-staging")
-    changed = change(spark.read.format(target.fmt).options(**target.options).load(target.path))
-    changed.write.parquet(staging)
-    write_report(spark.read.schema(changed.schema).parquet(staging), target, mode="overwrite")
-    remove_own_path(spark, staging)
-
-
-BUCKET = "_bucket"
 
-
-def upsert_by_key(
-    spark: SparkSession,
-    incoming: DataFrame,
-    target: Store,
-    keys: list[str],
-    buckets: int = 64,
-) -> None:
+def upsert_by_key(spark: SparkSession, incoming: DataFrame, target: Store, keys: list[str]) -> None:
     """Inserts or replaces rows on ``keys`` (NULL equal to NULL); a rerun changes nothing.
 
     A document store upserts natively (replace on the key fields). A file
-    table is hash-bucketed on the keys: only the buckets the incoming rows
-    touch are rewritten, merged through a staging copy in the shared folder,
-    with dynamic partition overwrite.
+    store gets a new version in one step, see :mod:`accesslens.sources.versions`.
     """
     if target.is_document_store:
         opts = target.writer_options()
         opts.update({"operationType": "replace", "idFieldList": ",".join(keys), "upsertDocument": "true"})
         incoming.write.format("mongodb").options(**opts).mode("append").save()
         return
-
-    bucketed = incoming.withColumn(
-        BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    )
-    arrived = scratch_path(spark, "upsert-incoming")  # computed once, however often the merge reads it
-    bucketed.write.parquet(arrived)
-    bucketed = spark.read.schema(bucketed.schema).parquet(arrived)
-    if bucketed.isEmpty():
-        remove_own_path(spark, arrived)
-        return
-    if path_exists(spark, target.path):
-        existing = spark.read.format(target.fmt).load(target.path)
-        touched = bucketed.select(BUCKET).distinct()
-        incoming_keys = bucketed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        same_key = [existing[k].eqNullSafe(incoming_keys[f"_new_{k}"]) for k in keys]
-        kept = existing.join(touched, BUCKET, "left_semi").join(incoming_keys, same_key, "left_anti")
-        merged = kept.unionByName(bucketed.select(*existing.columns))
-    else:
-        merged = bucketed
-    staging = scratch_path(spark, "upsert-staging")
-    merged.write.format("parquet").partitionBy(BUCKET).save(staging)
-    (
-        spark.read.schema(merged.schema).parquet(staging)
-        .write.format(target.fmt)
-        .partitionBy(BUCKET)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .save(target.path)
-    )
-    remove_own_path(spark, staging)
-    remove_own_path(spark, arrived)
+    VersionedStore(spark, target.path).update([Change(ROWS, incoming, keys)])
 
 
-def read_keyed_table(spark: SparkSession, target: Store) -> DataFrame:
-    """Reads an upserted file table without its bucket column."""
-    return spark.read.format(target.fmt).load(target.path).drop(BUCKET)
+def read_keyed_table(spark: SparkSession, target: Store, schema: str | None = None) -> DataFrame:
+    """The latest version of a keyed file store; ``schema`` is that of one that was never written."""
+    return VersionedStore(spark, target.path).read(ROWS, schema=schema)
 
 
 REQUEST_STORE_SCHEMA = (

@@ -4,7 +4,7 @@ Spark may run a micro-batch again after a failure, with the same batch id.
 ``SnapshotSink`` stores each batch's snapshot under its batch id, replacing
 an earlier attempt, so the history never holds a batch twice.
 ``UpsertSink`` keeps one row per key and skips batch ids it already
-committed.
+stored.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.windows import flatten_window
-from accesslens.sources.stores import Store, path_exists, read_keyed_table, upsert_by_key
+from accesslens.sources.stores import ROWS, Store, path_exists, read_keyed_table, upsert_by_key
+from accesslens.sources.versions import Change, VersionedStore
 
 BATCH_COLUMN = "batch_id"
+#: Versions of a keyed store that a running monitor leaves readable.
+KEPT_VERSIONS = 10
 
 
 def reshape(batch: DataFrame) -> DataFrame:
@@ -58,30 +61,23 @@ class SnapshotSink:
 
 
 class UpsertSink:
-    """Inserts or replaces each batch's rows on ``keys``; a batch id already committed is skipped."""
+    """Inserts or replaces each batch's rows on ``keys``; a batch id already stored is skipped.
+
+    Rows and batch id become visible together, so a batch that fails while it
+    is written leaves the store as it was and is stored whole when retried.
+    """
 
     def __init__(self, spark: SparkSession, target: Store, keys: list[str]):
         self.spark = spark
         self.target = target
         self.keys = keys
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.target.path}_commits"
-
-    def committed(self, batch_id: int) -> bool:
-        if not path_exists(self.spark, self.commits_path):
-            return False
-        done = self.spark.read.parquet(self.commits_path).where(F.col(BATCH_COLUMN) == batch_id)
-        return not done.isEmpty()
+        self.store = None if target.is_document_store else VersionedStore(spark, target.path, keep=KEPT_VERSIONS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.target.is_document_store and self.committed(batch_id):
-            return
-        upsert_by_key(self.spark, reshape(batch), self.target, self.keys)
-        if not self.target.is_document_store:
-            marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
-            marker.write.mode("append").parquet(self.commits_path)
+        if self.store is None:
+            upsert_by_key(self.spark, reshape(batch), self.target, self.keys)
+        else:
+            self.store.update([Change(ROWS, reshape(batch), self.keys)], batch=batch_id)
 
 
 STATUS_ALERTS = "status int, count bigint, start_time timestamp, end_time timestamp"
@@ -115,7 +111,5 @@ def last_snapshot(spark: SparkSession, target: Store, schema: str | None = None)
 
 
 def read_upserted(spark: SparkSession, target: Store, schema: str | None = None) -> DataFrame:
-    """The keyed table an :class:`UpsertSink` maintains, without its bucket column."""
-    if schema is None:
-        return read_keyed_table(spark, target)
-    return _read(spark, target, f"{schema}, _bucket int").drop("_bucket")
+    """The rows that an :class:`UpsertSink` keeps."""
+    return read_keyed_table(spark, target, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -32,6 +33,17 @@ def sf001() -> str:
     return scale_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def folder_of():
+    """The folder of a scale; tests of one that isn't there are skipped."""
+
+    def find(scale: str) -> str:
+        folder = scale_dir(scale)
+        return folder if os.path.isdir(folder) else pytest.skip(f"no {scale} tables")
+
+    return find
+
+
 @pytest.fixture(scope="session")
 def duck(sf001):
     con = duck_over(sf001)

@@ -18,11 +18,11 @@ from accesslens.sources.stores import (
     Store,
     read_report,
     read_request_store,
-    replace_store,
     scratch_path,
     write_report,
     write_request_store,
 )
+from accesslens.sources.versions import VersionedStore
 from accesslens.streaming import monitors as M
 
 REQUESTS = "timestamp timestamp, status int"
@@ -98,16 +98,6 @@ def test_exported_times_do_not_follow_summer_time(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_a_store_is_replaced_by_a_change_of_itself(spark):
-    target = Store(path=scratch_path(spark, "numbers"))
-    write_report(spark.range(10), target)
-    replace_store(spark, target, lambda rows: rows.where("id < 3"))
-    assert sorted(r.id for r in read_report(spark, target).collect()) == [0, 1, 2]
-    with pytest.raises(Exception):
-        replace_store(spark, target, lambda rows: rows.select(F.raise_error(F.lit("broken")).alias("id")))
-    assert read_report(spark, target).count() == 3
-
-
 def test_restarted_monitor_agrees_with_the_batch_report(spark, sf001):
     expected = A.error_bursts(parse_topic_messages(tables.topic(spark, sf001)))
     got = replays.monitor_restart_resume(spark, sf001).select(*expected.columns)
@@ -129,5 +119,18 @@ def test_monitor_options_of_the_command_line(spark, sf001):
     history = scratch_path(spark, "history")
     jobs.main(["topic-history", *topic, "--target", history])
     assert spark.read.parquet(history).count() == tables.topic(spark, sf001).count()
+    board = scratch_path(spark, "cli-board")
+    jobs.main(["incident-monitor", *topic, "--target", board, "--checkpoint", scratch_path(spark, "cli-board-checkpoint"), "--once"])
+    assert VersionedStore(spark, board).read("incidents").count() > 0
     args = jobs.parser().parse_args(["hot-url-monitor", "--target", "x", "--checkpoint", "y", "--starting-offsets", "earliest"])
     assert jobs.topic_from(args).options == {"startingOffsets": "earliest"}
+
+
+def test_ranking_job_takes_in_log_files_load_after_load(spark, tmp_path, capsys):
+    """Made-up log files; the second load repeats the first file."""
+    line = '1.2.3.4 - - [02/Feb/2025:15:00:00 +0000] "GET /products/lamp?id={} HTTP/1.1" 200 5\n'
+    target = scratch_path(spark, "cli-ranking")
+    for load, ids in (("monday", (1, 1, 2)), ("tuesday", (1,))):
+        (tmp_path / load).write_text("".join(line.format(i) for i in ids))
+        jobs.main(["refresh-ranking", "--source", str(tmp_path), "--target", target, "--load", load, "--preview", "1"])
+    assert "/products/lamp?id=1|lamp|1 |3" in capsys.readouterr().out.replace(" |lamp", "|lamp")

@@ -120,11 +120,11 @@ def test_upsert_replaces_on_key_and_reruns_add_nothing(spark):
     target = Store(path=scratch_path(spark, "keyed"))
     schema = "url string, Name string, ID string, count bigint"
     first = spark.createDataFrame([("/p/a?id=1", "a", "1", 3), ("/p/b?id=2", "b", "2", 5)], schema)
-    upsert_by_key(spark, first, target, ["url"], buckets=4)
-    upsert_by_key(spark, first, target, ["url"], buckets=4)
+    upsert_by_key(spark, first, target, ["url"])
+    upsert_by_key(spark, first, target, ["url"])
     assert read_keyed_table(spark, target).count() == 2
     newer = spark.createDataFrame([("/p/a?id=1", "a", "1", 9), ("/p/c?id=3", "c", "3", 1)], schema)
-    upsert_by_key(spark, newer, target, ["url"], buckets=4)
+    upsert_by_key(spark, newer, target, ["url"])
     got = {r.url: r["count"] for r in read_keyed_table(spark, target).collect()}
     assert got == {"/p/a?id=1": 9, "/p/b?id=2": 5, "/p/c?id=3": 1}
 
@@ -133,8 +133,8 @@ def test_upsert_treats_null_keys_as_equal(spark):
     target = Store(path=scratch_path(spark, "keyed-null"))
     schema = "start_time timestamp, status int, count bigint"
     hour = dt.datetime(2025, 2, 2, 15)
-    upsert_by_key(spark, spark.createDataFrame([(hour, None, 1), (hour, 200, 5)], schema), target, ["start_time", "status"], buckets=4)
-    upsert_by_key(spark, spark.createDataFrame([(hour, None, 3)], schema), target, ["start_time", "status"], buckets=4)
+    upsert_by_key(spark, spark.createDataFrame([(hour, None, 1), (hour, 200, 5)], schema), target, ["start_time", "status"])
+    upsert_by_key(spark, spark.createDataFrame([(hour, None, 3)], schema), target, ["start_time", "status"])
     got = sorted((r.status is None, r["count"]) for r in read_keyed_table(spark, target).collect())
     assert got == [(False, 5), (True, 3)]
 
