@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import alerts as A
 from accesslens.operators import baseline as B
+from accesslens.operators import click_paths as C
 from accesslens.operators import documents as D
 from accesslens.operators import incidents as I
 from accesslens.operators import loads as L
+from accesslens.operators import line_patterns as P
 from accesslens.operators import quality as Q
 from accesslens.operators import reports as R
 from accesslens.operators import sessions as S
+from accesslens.operators import shifts as H
 from accesslens.operators import sketches as K
 from accesslens.operators import snapshots as N
 from accesslens.operators import topic as T
@@ -190,6 +193,10 @@ def url_traffic_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.busy_minutes(minutes, B.robust_url_baseline(minutes))
 
 
+def url_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.url_traffic_shifts(A.url_window_counts(tables.requests(spark, data_dir)))
+
+
 # Clients
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +211,10 @@ def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.co_viewed_products(tables.requests(spark, data_dir))
 
 
+def frequent_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.frequent_click_paths(tables.requests(spark, data_dir).dropDuplicates(Q.LINE_KEY))
+
+
 def user_agent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.user_agent_traffic(tables.lines(spark, data_dir))
 
@@ -262,6 +273,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, bad_target)
 
 
+def unreadable_line_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable lines with the pattern they share; a summary of the patterns is written beside them."""
+    _, bad = Q.split_quarantine(tables.lines(spark, data_dir))
+    patterns, summary = (Store(path=scratch_path(spark, f"line-patterns-{name}")) for name in ("lines", "summary"))
+    write_report(P.line_patterns(bad), patterns)
+    found = read_report(spark, patterns)
+    write_report(P.pattern_summary(found), summary)
+    return found.select("file_name", "line_no", "pattern")
+
+
 # Topic hygiene
 
 def dedupe_topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:

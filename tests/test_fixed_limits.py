@@ -133,4 +133,4 @@ def test_ranking_job_takes_in_log_files_load_after_load(spark, tmp_path, capsys)
     for load, ids in (("monday", (1, 1, 2)), ("tuesday", (1,))):
         (tmp_path / load).write_text("".join(line.format(i) for i in ids))
         jobs.main(["refresh-ranking", "--source", str(tmp_path), "--target", target, "--load", load, "--preview", "1"])
-    assert "/products/lamp?id=1|lamp|1 |3" in capsys.readouterr().out.replace(" |lamp", "|lamp")
+    assert "/products/lamp?id=1|lamp|1  |3 " in capsys.readouterr().out
