@@ -37,6 +37,7 @@ PROTOCOL_REGEX = r'(?s)(HTTP/\d.\d)"'
 # Token positions, counted from 0, after splitting at every single space.
 STATUS_TOKEN = 8
 SIZE_TOKEN = 9
+ACCOUNT_TOKEN = 2
 
 REQUEST_COLUMNS = ("ip", "timestamp", "method", "url", "protocol", "status", "size")
 
@@ -100,6 +101,11 @@ def size(line: Column) -> Column:
     return int_token(line, SIZE_TOKEN)
 
 
+def account(line: Column) -> Column:
+    """The account name that the client gave, as written; '-' if none."""
+    return token(line, ACCOUNT_TOKEN)
+
+
 def request_fields(line: Column) -> list[Column]:
     """The seven typed request columns of a line, aliased by name."""
     return [

@@ -242,6 +242,28 @@ def auth_failure_bursts(
     return client_bursts(requests, statuses, window, threshold, distinct_urls=True)
 
 
+def guessed_accounts(logins: DataFrame, window: str = "5 minutes", threshold: int = 10) -> DataFrame:
+    """For clients refused again and again: the accounts they tried, and when they were let in afterwards.
+
+    ``logins`` are parsed requests with an account. bursts counts the client's
+    bursts (see :func:`auth_failure_bursts`) in which the account was refused,
+    refusals the refused requests in them. let_in is the first time after
+    first_refused that the client got a status from 200 to 399 for the account.
+    """
+    seconds, who = interval_seconds(window), ["ip", "account"]
+    tries = logins.where(F.col("timestamp").isNotNull() & (F.col("ip") != "")).select(
+        *who, "timestamp", "status", bucket_start(F.col("timestamp"), seconds).alias("start_time")
+    )
+    refused = tries.where(F.col("status").isin(401, 403)).groupBy(*who, "start_time").agg(F.count("*").alias("_n"), F.min("timestamp").alias("_first"))
+    refused = materialize(refused)
+    bursts = refused.groupBy("ip", "start_time").agg(F.sum("_n").alias("_all")).where(F.col("_all") > threshold)
+    guessed = refused.where(F.col("account").isNotNull() & ~F.col("account").isin("", "-")).join(bursts, ["ip", "start_time"])
+    guessed = materialize(guessed.groupBy(*who).agg(F.count("*").alias("bursts"), F.sum("_n").alias("refusals"), F.min("_first").alias("first_refused")))
+    let_in = tries.where(F.col("status").between(200, 399)).join(guessed.select(*who, "first_refused"), who)
+    let_in = let_in.where(F.col("timestamp") > F.col("first_refused")).groupBy(*who).agg(F.min("timestamp").alias("let_in"))
+    return guessed.join(let_in, who, "left")
+
+
 def crawler_minutes(requests: DataFrame, threshold: int = 60) -> DataFrame:
     """Minutes in which one client sent more than ``threshold`` requests."""
     return client_bursts(requests, None, "1 minute", threshold)

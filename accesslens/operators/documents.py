@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.operators.lineage import materialize
 from accesslens.functions import documents as D
 
 # Fields an importable document must have, per collection. A dotted name is
@@ -107,3 +108,27 @@ def product_doc_dedupe(products: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
     )
     return groups.select("Name", "ID", "count", F.col("_first._id").alias("first_id"), "copies")
+
+
+def product_rank_changes(products: DataFrame) -> DataFrame:
+    """Each product's count and place in every stored ranking report, beside those in the report before.
+
+    ``products`` are rows of :func:`import_product_docs`; those with the same
+    created_at are one report. Places come from how many products have each
+    count, so no report is sorted in one task. previous_count and
+    previous_place are NULL if the report before hasn't the product.
+    """
+    product = ["Name", "ID"]
+    counts = products.where(F.col("count").isNotNull()).groupBy("created_at", *product).agg(F.sum("count").alias("count"))
+    counts = materialize(counts)
+    larger = Window.partitionBy("created_at").orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.groupBy("created_at", "count").agg(F.count("*").alias("_n"))
+    places = places.select("created_at", "count", (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1).alias("place"))
+    placed = materialize(counts.join(places, ["created_at", "count"]))
+    reports = placed.select("created_at").distinct()
+    reports = reports.select("created_at", F.lead("created_at").over(Window.orderBy("created_at")).alias("_next"))
+    before = placed.join(reports, "created_at").select(
+        F.col("_next"), *[F.col(c).alias(f"_{c}") for c in product], F.col("count").alias("previous_count"), F.col("place").alias("previous_place")
+    )
+    same = [F.col("created_at") == F.col("_next"), *[F.col(c).eqNullSafe(F.col(f"_{c}")) for c in product]]
+    return placed.join(before, same, "left").select("created_at", *product, "count", "place", "previous_count", "previous_place")

@@ -102,3 +102,25 @@ def co_viewed_products(requests: DataFrame, gap_seconds: int = DEFAULT_GAP_SECON
         "visits_b",
         (F.col("visits") / either).alias("similarity"),
     )
+
+
+def visits_lost_to_errors(requests: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Per failing URL: its failures (5xx), the visits that met them, and those that ended there.
+
+    A visit is lost if nothing answered it with a status from 100 to 499 after
+    its last failure of the URL. Requests first collapse to one row per client
+    and second, so a busy client costs at most one row per second.
+    """
+    rows = requests.where(F.col("ip") != "")
+    answered = F.max(F.coalesce(F.col("status").between(100, 499), F.lit(False))).alias("_answered")
+    visits = materialize(assign_sessions(materialize(timed_aggregate(rows, ["ip", "timestamp"], [answered])), gap_seconds))
+    last_answers = visits.where("_answered").groupBy(*VISIT).agg(F.max("timestamp").alias("_last_answer"))
+    failures = timed_aggregate(rows.where(F.col("status").between(500, 599)), ["ip", "timestamp", "url"], [F.count("*").alias("_n")])
+    met = failures.join(visits, ["ip", "timestamp"]).groupBy(*VISIT, "url").agg(F.sum("_n").alias("_n"), F.max("timestamp").alias("_last"))
+    went_on = F.coalesce(F.col("_last_answer") > F.col("_last"), F.lit(False))
+    return (
+        met.join(last_answers, VISIT, "left")
+        .groupBy("url")
+        .agg(F.sum("_n").alias("failures"), F.count("*").alias("visits"), F.count_if(~went_on).alias("lost"))
+        .withColumn("lost_share", F.col("lost") / F.col("visits"))
+    )

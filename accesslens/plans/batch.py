@@ -211,6 +211,14 @@ def co_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.co_viewed_products(tables.requests(spark, data_dir))
 
 
+def visits_lost_to_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.visits_lost_to_errors(tables.requests(spark, data_dir))
+
+
+def guessed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.guessed_accounts(tables.logins(spark, data_dir))
+
+
 def frequent_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.frequent_click_paths(tables.requests(spark, data_dir).dropDuplicates(Q.LINE_KEY))
 
@@ -433,6 +441,10 @@ def bad_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, target)
 
 
+def product_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.product_rank_changes(D.import_product_docs(tables.table(spark, data_dir, tables.REPORT_DOCS)))
+
+
 def product_doc_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.product_doc_dedupe(D.import_product_docs(tables.table(spark, data_dir, tables.REPORT_DOCS)))
 

@@ -462,3 +462,42 @@ UNION ALL
 SELECT 'hot_urls', NULL, url, count(*), to_timestamp(e // 60 * 60), to_timestamp(e // 60 * 60 + 60)
 FROM timed GROUP BY url, e // 60 HAVING count(*) > 20
 """
+
+VISITS_LOST_TO_ERRORS_SQL = PARSED_REQUESTS + """,
+gaps AS (
+    SELECT ip, url, status, e, CASE WHEN e - lag(e) OVER (PARTITION BY ip ORDER BY e) <= 1800 THEN 0 ELSE 1 END AS new_session
+    FROM timed WHERE ip <> ''
+),
+visits AS (SELECT *, sum(new_session) OVER (PARTITION BY ip ORDER BY e ROWS UNBOUNDED PRECEDING) AS visit FROM gaps),
+answers AS (SELECT ip, visit, max(e) FILTER (WHERE status BETWEEN 100 AND 499) AS last_answer FROM visits GROUP BY ip, visit),
+failing AS (
+    SELECT ip, visit, url, count(*) AS n, max(e) AS last_failure
+    FROM visits WHERE status BETWEEN 500 AND 599 GROUP BY ip, visit, url
+)
+SELECT url, CAST(sum(n) AS BIGINT) AS failures, count(*) AS visits,
+       count(*) FILTER (WHERE last_answer IS NULL OR last_answer <= last_failure) AS lost,
+       count(*) FILTER (WHERE last_answer IS NULL OR last_answer <= last_failure) / count(*) AS lost_share
+FROM failing JOIN answers USING (ip, visit) GROUP BY url
+"""
+
+GUESSED_ACCOUNTS_SQL = PARSED_REQUESTS.replace("FROM access_lines", "FROM login_lines") + """,
+tries AS (SELECT ip, string_split(value, ' ')[3] AS account, timestamp, status, e // 300 AS w FROM timed WHERE ip <> ''),
+bursts AS (SELECT ip, w FROM tries WHERE status IN (401, 403) GROUP BY ip, w HAVING count(*) > 10),
+guessed AS (
+    SELECT ip, account, count(DISTINCT w) AS bursts, count(*) AS refusals, min(timestamp) AS first_refused
+    FROM tries JOIN bursts USING (ip, w) WHERE status IN (401, 403) AND account NOT IN ('', '-') GROUP BY ip, account
+)
+SELECT g.ip, g.account, g.bursts, g.refusals, g.first_refused,
+       (SELECT min(t.timestamp) FROM tries t WHERE t.ip = g.ip AND t.account = g.account
+        AND t.status BETWEEN 200 AND 399 AND t.timestamp > g.first_refused) AS let_in
+FROM guessed g
+"""
+
+PRODUCT_RANK_CHANGES_SQL = IMPORT_PRODUCT_DOCS + """,
+counts AS (SELECT created_at, "Name", "ID", CAST(sum(count) AS BIGINT) AS count FROM products WHERE count IS NOT NULL GROUP BY ALL),
+placed AS (SELECT *, rank() OVER (PARTITION BY created_at ORDER BY count DESC) AS place FROM counts),
+reports AS (SELECT created_at, lag(created_at) OVER (ORDER BY created_at) AS before FROM (SELECT DISTINCT created_at FROM placed))
+SELECT p.created_at, p."Name", p."ID", p.count, p.place, b.count AS previous_count, b.place AS previous_place
+FROM placed p JOIN reports r ON r.created_at = p.created_at
+LEFT JOIN placed b ON b.created_at = r.before AND b."Name" IS NOT DISTINCT FROM p."Name" AND b."ID" IS NOT DISTINCT FROM p."ID"
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.functions.parsing import account
 from accesslens.operators.parse import parse_access_log
 from accesslens.sources.topic import TopicSource
 
@@ -11,6 +12,7 @@ LINES = "access_lines"
 TOPIC = "topic_messages"
 ALERT_DOCS = "alert_docs"
 REPORT_DOCS = "report_docs"
+LOGIN_LINES = "login_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,6 +33,12 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_access_log(lines(spark, data_dir))
 
 
+def logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed requests of the account servers, each with the account that was given."""
+    lines = table(spark, data_dir, LOGIN_LINES)
+    return parse_access_log(lines.withColumn("account", account(lines["value"])))
+
+
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, TOPIC)
 

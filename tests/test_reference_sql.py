@@ -12,6 +12,9 @@ import os
 from shared import assert_same_rows, duck_over, scale_dir
 
 CASES = {
+    "visits_lost_to_errors": (batch.visits_lost_to_errors, sql.VISITS_LOST_TO_ERRORS_SQL),
+    "guessed_accounts": (batch.guessed_accounts, sql.GUESSED_ACCOUNTS_SQL),
+    "product_rank_changes": (batch.product_rank_changes, sql.PRODUCT_RANK_CHANGES_SQL),
     "parse_access_log": (batch.parse_access_log, sql.PARSE_ACCESS_LOG_SQL),
     "read_log_lines": (batch.read_log_lines, sql.READ_LOG_LINES_SQL),
     "url_counts": (batch.url_counts, sql.URL_COUNTS_SQL),
