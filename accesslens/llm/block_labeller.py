@@ -16,16 +16,14 @@ import numpy as np
 
 from accesslens.llm.html_blocks import Block
 
-PATHS, WORDS = 512, 1024
+PATHS, WORDS = 1 << 13, 1024
 PATH_SIZE, WORD_SIZE, HIDDEN = 12, 8, 16
 MEASURES = 7
 INPUT = PATH_SIZE + WORD_SIZE + MEASURES
-#: Tables of learned vectors. Tags are nearly added up, so that a telling one isn't lost among others; words are averaged.
-TABLES = (("paths", PATH_SIZE, 0.5), ("words", WORD_SIZE, 1.0))
-#: Pulls the vectors of words that don't tell anything back to zero.
-WORD_DECAY = 1e-4
-#: Tags and names that count, from the block outwards.
-PATH_LENGTH = 16
+#: Tables of learned vectors. Tags and names are added up, so that a telling one isn't lost among others; words are averaged.
+TABLES = (("paths", PATH_SIZE, 0.0), ("words", WORD_SIZE, 1.0))
+#: Pulls the vectors of names and words that don't tell anything back to zero.
+DECAY = {"paths": 1e-4, "words": 1e-4}
 EVERYWHERE = {"<html>", "<body>"}
 
 
@@ -57,7 +55,7 @@ def features(blocks: list[Block]) -> Features:
     for i, block in enumerate(blocks):
         every = block.text.split(" ")
         around = [name for name in block.path if name not in EVERYWHERE]
-        paths.append([*map(_path_numbers.__getitem__, around[-PATH_LENGTH:])])
+        paths.append([*map(_path_numbers.__getitem__, around)])
         words.append([*map(_word_numbers.__getitem__, every)])
         size = len(block.text)
         measures.append(
@@ -126,8 +124,8 @@ class BlockLabeller:
         rng = np.random.default_rng(seed)
         scaled = lambda *shape: rng.normal(0, 1 / math.sqrt(shape[0]), shape)
         self.parameters = {
-            "paths": rng.normal(0, 0.3, (PATHS, PATH_SIZE)),
-            "words": rng.normal(0, 0.1, (WORDS, WORD_SIZE)),
+            "paths": np.zeros((PATHS, PATH_SIZE)),  # names that were never seen tell nothing
+            "words": np.zeros((WORDS, WORD_SIZE)),
             "out": scaled(2 * HIDDEN),
             "out_b": np.zeros(1),
         }
@@ -192,7 +190,8 @@ class BlockLabeller:
                 loss, found = self.gradient([prepared[i] for i in batches[b]], [truth[i] for i in batches[b]])
                 losses.append(loss)
                 step += 1
-                found["words"] += WORD_DECAY * self.parameters["words"]
+                for name, decay in DECAY.items():
+                    found[name] += decay * self.parameters[name]
                 for k, g in found.items():
                     g = np.clip(g, -1, 1)
                     mean[k] += 0.1 * (g - mean[k])

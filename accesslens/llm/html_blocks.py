@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -24,13 +25,7 @@ HIDDEN = ("script", "style", "noscript", "template", "svg")
 #: Tags that can stand in a head; any other, or text, ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])(?:{_ATTRIBUTES}|[^>]*)>"
-    rf"|<!?/?(?P<name>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+_NAME = re.compile(r"/?([a-z][a-z0-9:-]*)", re.IGNORECASE)
 _END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in (*HIDDEN, "title")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
@@ -38,14 +33,87 @@ _PART = re.compile(r"[a-z]+")
 
 class Block(NamedTuple):
     text: str
-    path: tuple[str, ...]  # tags around it, outermost first, each followed by the words of its class, id and role
+    path: tuple[str, ...]  # the different tags around it and words of their class, id and role
     linked: int  # characters that are links
 
 
+class _Finder:
+    """Finds the next place of a text, each stretch of the page being searched once."""
+
+    def __init__(self, html: str):
+        self.html, self.known = html, {}
+
+    def __call__(self, text: str, start: int) -> int:
+        """The next place from ``start`` on, or the page's end. ``start`` never falls far behind for one ``text``."""
+        place = self.known.get(text, -1)
+        if place < start:
+            place = self.html.find(text, start)
+            self.known[text] = place = len(self.html) if place < 0 else place
+        return place
+
+    def tag_end(self, start: int) -> int:
+        """The place of the ``>`` that ends a tag whose attributes start at ``start``.
+
+        A quoted value may contain ``>``. A quote that isn't closed before the next
+        attribute or the tag's end is taken for a slip, and the tag ends at the first ``>``.
+        """
+        end = self(">", start)
+        while True:
+            quote = min(('"', "'"), key=lambda q: self(q, start))
+            opened = self(quote, start)
+            if opened >= end:
+                return end
+            closed = self.html.find(quote, opened + 1, end)
+            if closed < 0:
+                closed = self(quote, opened + 1)
+                after = self.html[closed + 1 : closed + 2]
+                if not after or not (after.isspace() or after in "/>"):
+                    return end
+                end = self(">", closed + 1)
+            start = closed + 1
+
+
+class _Open:
+    """The open elements, and the different names they have."""
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, tuple[str, ...]]] = []
+        self.tags: Counter[str] = Counter()
+        self.names: dict[str, int] = {}
+        self.path: tuple[str, ...] | None = ()
+
+    def push(self, tag: str, names: tuple[str, ...]) -> None:
+        self.elements.append((tag, names))
+        self.tags[tag] += 1
+        for name in names:
+            if name not in self.names:
+                self.path = None
+            self.names[name] = self.names.get(name, 0) + 1
+
+    def pop(self) -> str:
+        tag, names = self.elements.pop()
+        self.tags[tag] -= 1
+        for name in names:
+            self.names[name] -= 1
+            if not self.names[name]:
+                del self.names[name]
+                self.path = None
+        return tag
+
+    def close(self, tag: str) -> None:
+        while self.tags[tag] and self.pop() != tag:
+            pass
+
+    def around(self) -> tuple[str, ...]:
+        if self.path is None:
+            self.path = tuple(self.names)
+        return self.path
+
+
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order: references decoded, white space in a block made one space, markup left out."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    opened, find = _Open(), _Finder(html)
     parts: list[str] = []
     link, linked, at = False, 0, 0
     in_head, endless = False, set()  # names of elements that no end tag follows any more
@@ -54,10 +122,16 @@ def text_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(w for _, words in stack for w in words), min(linked, len(text))))
+            blocks.append(Block(text, opened.around(), min(linked, len(text))))
         parts.clear()
         linked = 0
 
+    def add(text: str) -> None:
+        nonlocal linked, in_head
+        parts.append(text)
+        linked += link * len(text)
+        in_head = in_head and text.isspace()
+
     def after(name: str, start: int) -> int:
         """The place after the end tag of an element whose content starts at ``start``."""
         end = None if name in endless else _END[name].search(html, start)
@@ -66,21 +140,32 @@ def text_blocks(html: str) -> list[Block]:
         endless.add(name)
         return len(html) if name in ("script", "style") else start
 
-    while tag := _TAG.search(html, at):
-        if tag.start() > at:
-            parts.append(html[at : tag.start()])
-            linked += link * (tag.start() - at)
-            in_head = in_head and html[at : tag.start()].isspace()
-        at = tag.end()
-        if tag["hidden"]:
-            name = tag["hidden"].lower()
+    while at < len(html):
+        start = find("<", at)
+        if start > at:
+            add(html[at:start])
+        if html.startswith("<!--", start):
+            at = find("-->", start + 4) + 3
+            continue
+        named = _NAME.match(html, start + 1)
+        if not named and html[start + 1 : start + 2] not in ("!", "?"):
+            if start < len(html):
+                add("<")
+            at = start + 1
+            continue
+        end = find.tag_end(named.end()) if named else find(">", start)
+        if end == len(html):  # not a tag: nothing ends it
+            add(html[start:])
+            break
+        at = end + 1
+        if not named:
+            continue
+        name, closes = named[1].lower(), html[start + 1] == "/"
+        if name in HIDDEN and not closes:
             in_head = in_head and name in IN_HEAD
-            if name != "svg" or html[at - 2] != "/":
+            if name != "svg" or html[end - 1] != "/":
                 at = after(name, at)
             continue
-        if not tag["name"]:
-            continue
-        name, closes = tag["name"].lower(), html[tag.start() + 1] == "/"
         if name == "head":
             in_head = not closes
             continue
@@ -95,16 +180,13 @@ def text_blocks(html: str) -> list[Block]:
             continue
         end_block()
         if closes:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            opened.close(name)
         elif name not in VOID:
             link = False
-            if stack and (stack[-1][0] == "p" and name in ENDS_P or name in ENDED_BY_NEXT and stack[-1][0] in ENDED_BY_NEXT[name]):
-                stack.pop()
-            named = " ".join(filter(None, (x for m in _NAMES.findall(tag["attributes"] or "") for x in m))).lower()
-            stack.append((name, (f"<{name}>", *_PART.findall(named))))
-    parts.append(html[at:])
+            innermost = opened.elements[-1][0] if opened.elements else ""
+            if innermost == "p" and name in ENDS_P or innermost in ENDED_BY_NEXT.get(name, ()):
+                opened.pop()
+            given = " ".join(filter(None, (x for m in _NAMES.findall(html, named.end(), end) for x in m))).lower()
+            opened.push(name, (f"<{name}>", *_PART.findall(given)))
     end_block()
     return blocks

@@ -53,6 +53,7 @@ class _Writer:
         self.rng = random.Random(seed)
         self.syllables = self.rng.choice(SYLLABLES)
         self.named = self.rng.random() < 0.85
+        self.styled = self.rng.choice([0, 0, 0, 4, 12, 25])  # names for looks alone that each element has, at most
         self.main: set[str] = set()
 
     def words(self, low: int, high: int) -> str:
@@ -62,13 +63,26 @@ class _Writer:
     def sentences(self, low: int = 1, high: int = 5) -> str:
         return " ".join(self.words(3, 18) + self.rng.choice("...!?") for _ in range(self.rng.randint(low, high)))
 
+    def looks(self) -> str:
+        """Names that tell nothing, like those of style libraries."""
+        names = ("".join(self.rng.choices("abcdefghiklmnoprstuvwxy", k=self.rng.randint(1, 7))) for _ in range(self.rng.randint(0, self.styled)))
+        return " ".join(names)
+
+    def boxed(self, inner: str) -> str:
+        """``inner`` in up to three more elements without a meaning."""
+        for _ in range(self.rng.randint(0, 3) if self.styled else 0):
+            inner = f'<div class="{self.looks()}">{inner}</div>'
+        return inner
+
     def wrap(self, kind: str, inner: str) -> str:
         tag = self.rng.choice(TAGS[kind])
         name = self.rng.choice(NAMES[kind]) if self.named or tag == "div" and self.rng.random() < 0.7 else f"x{self.rng.randint(0, 99)}"
         given = self.rng.choice([f' class="{name}"', f' class="box {name}-{self.rng.choice(["box", "area", "wrap", "main"])}"', f' id="{name}"'])
         if tag not in ("div", "section", "ul", "ol") and self.rng.random() < 0.5:
-            given = ""
-        return f"<{tag}{given}>{inner}</{tag}>"
+            given = f' class="{self.looks()}"' if self.styled else ""
+        elif self.styled:
+            given = given.replace('class="', f'class="{self.looks()} ')
+        return f"<{tag}{given}>{self.boxed(inner)}</{tag}>"
 
     def around(self, kind: str) -> str:
         """Something that isn't main text: set phrases, links and made-up text."""

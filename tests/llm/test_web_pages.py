@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -68,6 +69,37 @@ def test_elements_without_an_end_tag():
     assert texts("<svg-icon></svg-icon><p>one") == ["one"]
 
 
+def test_quotes_that_are_not_closed():
+    texts = lambda html: [b.text for b in text_blocks(html)]
+    assert texts('<p><a title="x>two</a> and <b class="y">three</b><p>four') == ["two and three", "four"]
+    assert texts("<p title='a > b' data-x=\"<b>no</b>\">one<p>it's 1 < 2") == ["one", "it's 1 < 2"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a<a", "<div>x", "<div>x</p>", "<svg>", "<!-- ", '<a title="x>y</a>', "< "])
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.monotonic()
+    text_blocks(part * 100_000)
+    assert time.monotonic() - start < 15
+
+
+def styled_page() -> str:
+    """A made-up page whose elements have a dozen names for their looks each."""
+    looks = lambda n: " ".join(f"px{i} flex items-center md:mt-{i} {'qwertyuiopas'[i % 12]}box" for i in range(n))
+    box = lambda inner: f'<div class="{looks(6)}"><div class="{looks(8)}"><div class="{looks(7)}">{inner}</div></div></div>'
+    return (
+        f'<header class="{looks(3)}">{box("<p>Site name</p>")}</header><nav>{box("<ul><li><a href=/>Home</a><li><a href=/x>News</a></ul>")}</nav>'
+        f'<main class="{looks(4)}"><article>{box("<h1>The title of the story</h1><p>This is its first paragraph, with many words in it.</p><p>And here is another one.</p>")}'
+        f'</article></main><aside class="{looks(3)}">{box("<p>Related stories you may like to read today.</p>")}</aside>'
+        f'<footer class="{looks(3)}">{box("<p>All rights reserved by the publisher of this page.</p>")}</footer>'
+    )
+
+
+def test_names_for_looks_hide_nothing(labeller):
+    blocks = text_blocks(styled_page())
+    kept = [b.text for b, main in zip(blocks, labeller.label([blocks])[0]) if main]
+    assert kept == ["The title of the story", "This is its first paragraph, with many words in it.", "And here is another one."]
+
+
 def test_gradient_of_the_labeller():
     model, pages = BlockLabeller(), [labelled_page(s) for s in (5, 6)]
     inputs, truth = [features(b) for b, _ in pages], [t for _, t in pages]
