@@ -2,8 +2,8 @@
 
 A text's measures are compared with what is usual for its language and
 source. Each group's distributions are kept as KLL quantile sketches, which
-merge: a group with few documents is judged by the merged sketches of its
-language. Poor texts have high measures, so what is usual is read off the low
+merge: the fewer documents a group has, the more the merged sketches of its
+language count. Poor texts have high measures, so what is usual is read off the low
 end of a distribution and the other sources of the language: a source may be
 mostly poor texts without making them usual. All of this is built-in functions.
 """
@@ -24,7 +24,7 @@ REACH = 8.0
 GRAIN = {"symbol_rate": 0.02, "capital_rate": 0.02, "dup_line_rate": 0.06, "repeat_rate": 0.06, "word_length": 0.5}
 #: A median so many distances above the lowest tenth is one of poor texts, and this height is taken instead.
 MEDIAN_REACH = 3.0
-#: A group of a language and a source is judged on its own from so many documents on.
+#: A group of a language and a source is judged wholly on its own from so many documents on, and in part before.
 OWN_GROUP = 200
 
 MIN_WORDS = 50
@@ -103,11 +103,14 @@ def usual_limits(measured: DataFrame) -> DataFrame:
     )
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= OWN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        lowest, low, middle, upper = (quantile(sketch, q) for q in (0.02, 0.1, 0.5, 0.75))
+        own = F.least(F.col("n") / OWN_GROUP, F.lit(1.0))
+        return (own * limit_of(name, name) + (1 - own) * limit_of(name, f"all_{name}")).alias(name)
+
+    def limit_of(name: str, sketch: str) -> Column:
+        lowest, low, middle, upper = (quantile(F.col(sketch), q) for q in (0.02, 0.1, 0.5, 0.75))
         typical = F.when(F.col("n_sources") > 1, F.col(f"typical_{name}"))
         distance = F.greatest(F.least(upper - middle, F.greatest(low - lowest, typical)), F.lit(GRAIN[name]))
-        return (F.least(middle, low + MEDIAN_REACH * distance) + REACH * distance).alias(name)
+        return F.least(middle, low + MEDIAN_REACH * distance) + REACH * distance
 
     return stage(
         sketches.join(of_language, F.col("_lang").eqNullSafe(F.col("_all"))).select("_lang", "_source", *[limit(k) for k in GRAIN]),
