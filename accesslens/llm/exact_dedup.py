@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.tables import lookup_join, numbered_rows, stage
 
-#: Bytes of text that a task holds in memory at once.
-MEMORY = 48 << 20
+#: Bytes that a task holds in memory at once, for texts and what is kept with them.
+MEMORY = 56 << 20
+#: Bytes that Python takes for an entry of the table beside its text, and for one more member of a group.
+ENTRY, MEMBER = 450, 48
 #: Spill files that a bucket is split into.
 FANOUT = 16
 
@@ -47,12 +49,13 @@ class TextTable:
         at = code & mask
         while (found := self.slots[at]) >= 0:
             if self.hashes[found] == code and self.texts[found] == text:
+                self.held += MEMBER
                 return found, False
             at = (at + 1) & mask
         self.slots[at] = len(self.texts)
         self.hashes.append(code)
         self.texts.append(text)
-        self.held += len(text)
+        self.held += len(text) + ENTRY
         if 2 * len(self.texts) > len(self.slots):
             self._grow()
         return len(self.texts) - 1, True

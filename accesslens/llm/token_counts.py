@@ -1,17 +1,13 @@
-"""Token counts by a finite-state transducer.
+"""Token counts, equal to those of the tokenizer library.
 
 No piece of the vocabulary has a space after another character, or a line end.
-So the tokenizer works as a deterministic transducer over units: a run of
-spaces with the word after it, or a line end. Reading the start of the next unit, it
-emits the tokens of the unit before. The transition table is compiled from the
-tokenizer file as new units come up, and tells the number of tokens each
-transition emits.
-
-A chunk of text that starts inside a unit is a map on the transducer's states:
-what it does depends only on the unit that is open when it starts. It is kept
-as (opening text, tokens emitted, text left open). Such maps compose, in any
-grouping, so long texts are counted chunk by chunk and the chunks are combined
-by a parallel prefix scan.
+So a text can be counted in units: a run of spaces with the word after it, or a
+line end. The library is asked once for each unit that comes up, and its answers
+are kept in a table; common words are looked up from then on.
+
+Long texts are counted chunk by chunk. What a chunk does depends only on the unit
+that is open where it starts, so it is kept as (text that ends that unit, tokens,
+text left open), and such maps can be put together in any grouping.
 """
 
 from __future__ import annotations
@@ -29,8 +25,8 @@ from pyspark.sql import functions as F
 
 #: Characters of a chunk.
 CHUNK = 1 << 18
-#: Transitions that a task keeps compiled.
-TRANSITIONS = 1 << 19
+#: Memory for the library's answers: characters of all units, each with so many more for its entry.
+TABLE, ENTRY = 1 << 26, 150
 
 SPACE = "▁"
 
@@ -55,11 +51,14 @@ class TokenTransducer:
         if any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in pieces):
             raise ValueError("a piece has a space after another character, or a line end; units can't be counted on their own")
         self.emitted: dict[str, int] = {}
+        self.held = 0
 
     def compile(self, units: set[str]) -> None:
-        """Adds the transitions that the units' ends take."""
-        if len(self.emitted) + len(units) > TRANSITIONS:
-            self.emitted = {}
+        """Asks the library for units that the table lacks; a full table starts anew."""
+        size = sum(map(len, units)) + ENTRY * len(units)
+        if self.held + size > TABLE:
+            self.emitted, self.held = {}, 0
+        self.held += size
         new = [u for u in units if u not in self.emitted]
         # The library puts a space before each text. A line end keeps it apart from the unit, and both are taken off again.
         for unit, ids in zip(new, self.library.encode(["\n" + u for u in new], num_threads=1)):

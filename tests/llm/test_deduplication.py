@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -110,3 +111,17 @@ def test_components_of_a_long_chain(spark):
     random.Random(0).shuffle(links)
     found = {r.node: r.component for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(501)} | {1000: 1000, 1001: 1000}
+
+
+def test_short_texts_count_with_all_they_take():
+    table = exact_dedup.TextTable()
+    tracemalloc.start()
+    groups = []
+    for i in range(100_000):
+        text = str(i).encode()
+        digest = hashlib.sha256(text).digest()
+        table.place(digest, text)
+        groups.append([(True, i, i), 1, [i], digest])
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken <= 1.3 * table.held

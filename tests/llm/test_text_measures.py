@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from accesslens.llm import ngram_model, quality, token_counts, toxicity
+from accesslens.llm.tables import stage
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -68,6 +69,29 @@ def test_sources_of_mostly_poor_texts(spark):
     assert {r.doc_id for r in quality.drop_poor_documents(docs).collect()} == good
 
 
+def test_one_more_document_barely_moves_the_limits(spark):
+    """Made-up words; the source's own words are longer than those of its language."""
+    rng = random.Random(3)
+    text = lambda size: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(size, size + 3))) for _ in range(60))
+    others = [(text(2), "en", f"s{i % 3}") for i in range(900)]
+    limits = []
+    for n in (199, 200):
+        docs = spark.createDataFrame(others + [(text(9), "en", "long") for _ in range(n)], "text string, lang string, source string")
+        rows = quality.usual_limits(stage(quality.with_measures(docs), "measured"))
+        limits.append(rows.where("_source = 'long'").first().word_length)
+    assert abs(limits[1] - limits[0]) < 0.1 * limits[0]
+
+
+def test_the_table_of_answers_stays_small(monkeypatch):
+    with open(MODEL, "rb") as f:
+        transducer = token_counts.TokenTransducer(f.read())
+    monkeypatch.setattr(token_counts, "TABLE", 100_000)
+    for i in range(200):
+        text = chr(0x4E00 + i) * 2000  # one unit
+        assert transducer.tokens(text) == len(transducer.library.encode(text))
+        assert sum(map(len, transducer.emitted)) <= 100_000
+
+
 def test_token_counts_equal_the_library(odd_documents, no_documents):
     library, texts = sentencepiece.SentencePieceProcessor(model_file=MODEL), texts_of(odd_documents)
     rows = token_counts.token_counts(odd_documents, MODEL, 100).collect()
