@@ -57,10 +57,12 @@ class _Finder:
         A quoted value may contain ``>``. A quote that isn't closed before the next
         attribute or the tag's end is taken for a slip, and the tag ends at the first ``>``.
         """
+        if self.html.startswith(">", start):
+            return start
         end = self(">", start)
         while True:
-            quote = min(('"', "'"), key=lambda q: self(q, start))
-            opened = self(quote, start)
+            double, single = self('"', start), self("'", start)
+            opened, quote = (double, '"') if double < single else (single, "'")
             if opened >= end:
                 return end
             closed = self.html.find(quote, opened + 1, end)
@@ -120,7 +122,7 @@ def text_blocks(html: str) -> list[Block]:
 
     def end_block() -> None:
         nonlocal linked
-        text = " ".join(unescape("".join(parts)).split())
+        text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
             blocks.append(Block(text, opened.around(), min(linked, len(text))))
         parts.clear()
@@ -186,7 +188,7 @@ def text_blocks(html: str) -> list[Block]:
             innermost = opened.elements[-1][0] if opened.elements else ""
             if innermost == "p" and name in ENDS_P or innermost in ENDED_BY_NEXT.get(name, ()):
                 opened.pop()
-            given = " ".join(filter(None, (x for m in _NAMES.findall(html, named.end(), end) for x in m))).lower()
-            opened.push(name, (f"<{name}>", *_PART.findall(given)))
+            given = " ".join(map("".join, _NAMES.findall(html, named.end(), end))) if end > named.end() else ""
+            opened.push(name, (f"<{name}>", *_PART.findall(given.lower())))
     end_block()
     return blocks
