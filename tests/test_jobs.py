@@ -9,7 +9,7 @@ from accesslens.operators import reports as R
 from accesslens.operators.parse import parse_access_log
 from accesslens.plans import jobs, tables
 from accesslens.sources.logs import write_text_logs
-from accesslens.sources.stores import Store, scratch_path
+from accesslens.sources.stores import Store, read_keyed_table, scratch_path
 from accesslens.sources.topic import TopicSource
 
 
@@ -84,7 +84,7 @@ def test_replay_alerts_job_publishes_and_finds_every_alert(spark, sf001):
     jobs.main(["replay-alerts", *options, *source, "--checkpoint", f"{folder}/checkpoint"])
     requests = tables.requests(spark, sf001)
     for name, alerts in (("error_bursts", A.error_bursts(requests)), ("hot_urls", A.hot_urls(requests))):
-        stored = spark.read.parquet(f"{folder}/alerts/{name}").select(*alerts.columns)
+        stored = read_keyed_table(spark, Store(path=f"{folder}/alerts/{name}")).select(*alerts.columns)
         assert stored.exceptAll(alerts).count() == 0 and alerts.exceptAll(stored).count() == 0
 
 
