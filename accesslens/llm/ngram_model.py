@@ -1,20 +1,22 @@
-"""A Katz backoff bigram model, trained on a corpus and scored on every document.
+"""A Katz backoff model of word sequences, trained on a corpus and scored on every document.
 
     P(w | h) = d(r) r / c(h)          if h w was seen r > 0 times in training
-             = a(h) P(w)              otherwise
+             = a(h) P(w | h')         otherwise, h' being h without its first word
     P(w)     = d(r) r / N             if w was seen r > 0 times in training
              = the mass that is left  for any unknown word
 
-The discounts d are Good-Turing's for counts up to five. a(h) makes the
-probabilities after each h add up to exactly 1.
-
-A corpus has nearly as many different word pairs as words, so they travel as
-packed arrays rather than rows. Documents are kept in chunks. A chunk sends
-its different words, and then its different pairs, to the partitions of the
-count tables, which add up all chunks and answer in the same order. Contexts
-that hold much of the corpus are split over all partitions; what an answer
-says about a context adds up over partitions. The chunks are stored in
-buckets, so that answers come to them and the texts never move.
+The discounts d are Good-Turing's for counts up to five, of their own for each
+length of h w. a(h) makes the probabilities after each h add up to exactly 1.
+Sequences of three and more words count as seen from ``REPEATED`` occurrences on.
+
+A corpus has nearly as many different word pairs as words, so sequences travel
+as packed arrays rather than rows. Documents are kept in chunks. A chunk sends
+its different words, then its different pairs, and so on, to the partitions of
+the count tables, which add up all chunks and answer in the same order. Only
+what has frequent parts is sent on in longer sequences, since nothing longer can
+be more frequent than its parts. Contexts that hold much of the corpus are split
+over several partitions; what the answers say about a context adds up. The chunks
+are stored in buckets, so that answers come to them and the texts never move.
 """
 
 from __future__ import annotations
@@ -42,9 +44,10 @@ CHUNK = 1_500_000
 PARTITION = 2_500_000
 #: Counts above this are not discounted.
 TRUSTED = 5
+#: Occurrences from which on a sequence of three or more words counts as seen.
+REPEATED = 2
 
-END, START = b"", b" "  # no word is empty or a space
-SUCCESSOR_BITS = np.uint64((1 << 48) - 1)
+END = b""  # no word is empty
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -68,10 +71,10 @@ CHUNKS_SQL = (
 )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Documents as token numbers, the most frequent words first, with the hash and training count of each word."""
     base, number = TaskContext.get().partitionId() << 24, count()
-    for docs in _lots(batches):
+    for docs in _lots(batches, size):
         vocabulary: dict[bytes, int] = defaultdict(count().__next__)
         parts = [np.array([*map(vocabulary.__getitem__, words), vocabulary[END]], np.int64) for _, _, words in docs]
         tokens, lengths = np.concatenate(parts), np.array([len(p) for p in parts], np.int32)
@@ -87,37 +90,43 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, CHUNKS.types)], schema=CHUNKS)
 
 
-def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
     docs, tokens = [], 0
     for batch in batches:
         for doc_id, held_out, text in zip(*batch.columns):
             words = (text.as_py() or b"").lower().split()
             docs.append((doc_id.as_py(), bool(held_out.as_py()), words))
             tokens += len(words) + 1
-            if tokens >= CHUNK:
+            if tokens >= size:
                 yield docs
                 docs, tokens = [], 0
     if docs:
         yield docs
 
 
+def least_times(length: int) -> int:
+    """How often a sequence of ``length`` words must occur to count as seen."""
+    return 1 if length < 3 else REPEATED
+
+
 class Discounts(NamedTuple):
     """d(1) to d(TRUSTED), and 1 for larger counts."""
 
     values: np.ndarray
 
     @classmethod
-    def of(cls, types: np.ndarray) -> "Discounts":
-        """Good-Turing discounts from ``types[r]``, the number of events seen r times, for r up to TRUSTED + 1.
+    def of(cls, types: np.ndarray, least: int = 1) -> "Discounts":
+        """Good-Turing discounts from ``types[r]``, the number of events seen r times, for r from ``least`` up to TRUSTED + 1.
 
         If these numbers do not fall as the formula needs them to, as in small
         corpora, every count is lowered by the same amount instead.
         """
         n, r = types.astype(float), np.arange(1, TRUSTED + 1)
         with np.errstate(divide="ignore", invalid="ignore"):
-            cut = (TRUSTED + 1) * n[TRUSTED + 1] / n[1]
+            cut = (TRUSTED + 1) * n[TRUSTED + 1] / n[1] if least == 1 else 0.0
             values = ((r + 1) * n[r + 1] / (r * n[r]) - cut) / (1 - cut)
-        if not (np.isfinite(values).all() and (values > 0).all() and (values < 1).all()):
+        used = values[least - 1 :]
+        if not (np.isfinite(used).all() and (used > 0).all() and (used < 1).all()):
             values = (r - (n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5)) / r
         return cls(values)
 
@@ -170,11 +179,16 @@ def _slices(partition: np.ndarray) -> Iterator[tuple[int, int, int]]:
     yield from zip(partition[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(partition)])
 
 
-WORD_ANSWER = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("totals", pa.binary()), ("stats", pa.list_(pa.int64()))])
+WORD_ANSWER = pa.schema(
+    [("chunk", pa.int64()), ("part", pa.int32()), ("totals", pa.binary()), ("ids", pa.binary()), ("stats", pa.list_(pa.int64()))]
+)
 
 
 def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
-    """For each chunk and part, the training counts of the chunk's words in the whole corpus."""
+    """For each chunk and part, the training counts of the chunk's words in the whole corpus, and their numbers there.
+
+    Frequent words have low numbers, which take little room in longer sequences.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,14 +203,16 @@ def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
         words = [unpacked(w, np.uint64) for w in words]
         known, place = np.unique(np.concatenate(words), return_inverse=True)
         totals = np.bincount(place, np.concatenate([unpacked(c, np.uint32) for c in counts]), len(known)).astype(np.int64)
-        ends = np.cumsum([len(w) for w in words])
-        answers = [(c, part[0], packed(totals[place[e - len(w) : e]]), None) for c, w, e in zip(chunks_, words, ends)]
+        ids = np.empty_like(totals)
+        ids[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * parts + part[0] + 1
+        own = np.split(place, np.cumsum([len(w) for w in words])[:-1])
+        answers = [(c, part[0], packed(totals[at]), packed(ids[at]), None) for c, at in zip(chunks_, own)]
         stats = [int(totals.sum()), int((totals > 0).sum()), *_frequencies(totals)]
-        return _table(WORD_ANSWER, [*answers, (None, part[0], None, stats)])
+        return _table(WORD_ANSWER, [*answers, (None, part[0], None, None, stats)])
 
     sent = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
     requests = chunks.select("chunk", "words", "counts").mapInArrow(send, "part int, chunk long, words binary, counts binary")
-    return stage(requests.groupBy("part").applyInArrow(add, "chunk long, part int, totals binary, stats array<long>"), "word-totals")
+    return stage(requests.groupBy("part").applyInArrow(add, "chunk long, part int, totals binary, ids binary, stats array<long>"), "word-totals")
 
 
 def _word_order(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,104 +221,199 @@ def _word_order(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return part[order], order
 
 
-class Pairs(NamedTuple):
-    """The different word pairs of a chunk in the order in which they are sent."""
+def mixed(*columns: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of numbers."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key = (key ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        key = (key ^ (key >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+        key ^= key >> np.uint64(29)
+    return key
+
+
+class Sequences(NamedTuple):
+    """The different word sequences of one length in a chunk."""
+
+    place: np.ndarray  # for each token, the sequence that ends there, or -1
+    words: np.ndarray  # the numbers of each sequence's words in the corpus
+    times: np.ndarray  # in all of training
+    shorter: np.ndarray  # what counts are divided by after the sequence without its first word
+
+
+class Request(NamedTuple):
+    """What a chunk asks about sequences that are one word longer, in the order in which it is sent."""
+
+    part: np.ndarray  # of each context; one that is split has several parts
+    contexts: np.ndarray
+    runs: np.ndarray  # how many sequences of each context follow
+    context: np.ndarray  # of each sequence
+    last: np.ndarray  # the sequence without its first word
+    times: np.ndarray  # in the chunk's training documents
+    before: np.ndarray  # each token's context, or -1
+    place: np.ndarray  # each token's sequence, or -1
+
+    def slices(self) -> Iterator[tuple[int, slice, slice]]:
+        """(part, its contexts, its sequences)."""
+        ends = np.append(0, np.cumsum(self.runs))
+        for part, a, b in _slices(self.part):
+            yield part, slice(a, b), slice(ends[a], ends[b])
+
+
+def _request(known: Sequences, trained: np.ndarray, starts: np.ndarray, length: int, hot: int, parts: int) -> Request:
+    frequent = np.append(known.times >= least_times(length), False)
+    before = np.roll(known.place, 1)
+    before[starts] = -1
+    before[~frequent[before]] = -1
+    sent, size = (before >= 0) & frequent[known.place], len(known.times)
+    keys, found = np.unique(before[sent] * size + known.place[sent], return_inverse=True)
+    context, last = np.divmod(keys, size)
+
+    contexts = np.unique(before[before >= 0])
+    pieces = np.minimum(known.times[contexts] // hot + 1, parts)
+    firsts = np.cumsum(pieces) - pieces
+    owner = np.repeat(np.arange(len(contexts)), pieces)
+    home = (mixed(*known.words[contexts].T) % np.uint64(parts)).astype(np.int64)
+    part = (home[owner] + np.arange(len(owner)) - firsts[owner]) % parts
+    order = np.argsort(part, kind="stable")
+    own = np.searchsorted(contexts, context)
+    piece = (mixed(known.words[last, -1]) % pieces[own].astype(np.uint64)).astype(np.int64)
+    entry = _inverse(order)[firsts[own] + piece]
+    sequences = np.argsort(entry, kind="stable")
 
-    part: np.ndarray
-    context: np.ndarray  # number of the first word; the one after the last stands for a text's start
-    word: np.ndarray
-    times: np.ndarray  # in training
-    place: np.ndarray  # of each token's pair
+    place = np.full(len(before), -1)
+    place[sent] = _inverse(sequences)[found]
+    times = np.bincount(found[trained[sent]], minlength=len(keys))[sequences]
+    runs = np.bincount(entry, minlength=len(order))
+    return Request(part[order], contexts[owner[order]], runs, context[sequences], last[sequences], times, before, place)
 
 
-def _pairs(row: dict, totals: np.ndarray, hot: float, parts: int) -> Pairs:
-    words, tokens = unpacked(row["words"], np.uint64), unpacked(row["tokens"], np.uint32).astype(np.int64)
-    lengths, n = unpacked(row["lengths"], np.int32), len(totals) - 1
-    before = np.roll(tokens, 1)
-    before[np.cumsum(lengths) - lengths] = n
-    pairs, place = np.unique(before * n + tokens, return_inverse=True)
-    trained = np.repeat(~np.array(row["held_out"]), lengths)
-    times = np.bincount(place[trained], minlength=len(pairs))
-    context, word = pairs // n, pairs % n
-    hashes = np.append(words, np.uint64(xxhash.xxh64_intdigest(START)))
-    part = (np.where(totals[context] > hot, hashes[word], hashes[context]) % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
+def _inverse(order: np.ndarray) -> np.ndarray:
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
-    return Pairs(part[order], context[order], word[order], times[order], back[place])
-
-
-def _chunk_totals(row: dict, trained_docs: int, parts: int) -> np.ndarray:
-    """Corpus counts of the chunk's words, then of the start of a text."""
-    words = unpacked(row["words"], np.uint64)
-    totals = np.empty(len(words) + 1, np.int64)
-    totals[_word_order(words, parts)[1]] = np.concatenate([unpacked(t["totals"], np.int64) for t in row["word_totals"]])
-    totals[-1] = trained_docs
-    return totals
-
-
-PAIR_ANSWER = pa.schema(
-    [("chunk", pa.int64()), ("part", pa.int32()), ("times", pa.binary()), ("rare", pa.binary()), ("covered", pa.binary()), ("stats", pa.list_(pa.int64()))]
+    return back
+
+
+class Model(NamedTuple):
+    """What every task knows of the training documents."""
+
+    unigrams: Unigrams
+    discounts: tuple[Discounts, ...]  # for sequences of one word, two words, ...
+    train_tokens: int
+    trained_docs: int
+    parts: int
+
+
+class Reading:
+    """A chunk and what the answers so far tell of its tokens. Each text begins with a token of its own, which has no probability."""
+
+    def __init__(self, row: dict, model: Model):
+        self.model, self.lengths = model, unpacked(row["lengths"], np.int32) + 1
+        tokens, order = unpacked(row["tokens"], np.uint32), _word_order(unpacked(row["words"], np.uint64), model.parts)[1]
+        self.totals, ids = np.empty(len(order) + 1, np.int64), np.empty(len(order) + 1, np.int64)
+        for column, name, of_start in ((self.totals, "totals", model.trained_docs), (ids, "ids", 0)):
+            column[order] = np.concatenate([unpacked(a[name], np.int64) for a in row["answers_1"]])
+            column[-1] = of_start
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.real = np.ones(len(tokens) + len(self.lengths), bool)
+        self.real[self.starts] = False
+        self.tokens = np.full(len(self.real), len(order))
+        self.tokens[self.real] = tokens
+        self.trained = np.repeat(~np.array(row["held_out"]), self.lengths)
+        self.chance = model.unigrams.probability(self.totals)[self.tokens]
+        self.known = Sequences(self.tokens, ids[:, None], self.totals, np.full(len(ids), max(1, model.unigrams.tokens)))
+        for length in range(2, len(model.discounts) + 1):
+            self._learn(self.request(length), row[f"answers_{length}"] or [], length)
+
+    def request(self, length: int) -> Request:
+        hot = max(1, self.model.train_tokens // self.model.parts // 4)
+        return _request(self.known, self.trained, self.starts, length, hot, self.model.parts)
+
+    def _learn(self, asked: Request, answers: list[dict], length: int) -> None:
+        """Take each token's probability from sequences of ``length`` words where they are seen; back off elsewhere."""
+        known, discounts = self.known, self.model.discounts[length - 1]
+        times = np.concatenate([np.zeros(0, np.int64), *(unpacked(a["times"], np.uint32) for a in answers)]).astype(np.int64)
+        rare, kept, covered = np.zeros((len(known.times), TRUSTED)), np.zeros(len(known.times), np.int64), np.zeros(len(known.times))
+        for answer, (_, entries, _) in zip(answers, asked.slices()):
+            own = asked.contexts[entries]
+            rare[own] += unpacked(answer["rare"], np.uint32).reshape(-1, TRUSTED)
+            kept[own] += unpacked(answer["kept"], np.int64)
+            covered[own] += unpacked(answer["covered"], np.float64)
+        left = known.times - kept + rare @ (np.arange(1, TRUSTED + 1) * (1 - discounts.values))
+        all_trusted = left == 0  # then one unseen word is taken as seen, to leave it some probability
+        after = np.maximum(1, known.times + all_trusted)
+        backoff = np.where(all_trusted, 1.0, left) / after / (1 - covered / known.shorter)
+
+        follows, seen = asked.before >= 0, asked.place >= 0
+        seen[seen] = times[asked.place[seen]] >= least_times(length)
+        self.chance[follows] *= backoff[asked.before[follows]]
+        self.chance[seen] = discounts(times)[asked.place[seen]] / after[asked.before[seen]]
+        words = np.column_stack((known.words[asked.context], known.words[asked.last, -1]))
+        self.known = Sequences(asked.place, words, times, after[asked.last])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of its tokens' values for each document."""
+        return np.add.reduceat(np.where(self.real, values, 0), self.starts)
+
+
+ANSWER = pa.schema(
+    [("chunk", pa.int64()), ("part", pa.int32())]
+    + [(name, pa.binary()) for name in ("times", "rare", "kept", "covered")]
+    + [("stats", pa.list_(pa.int64()))]
 )
+ANSWER_SQL = "chunk long, part int, times binary, rare binary, kept binary, covered binary, stats array<long>"
 
 
-def _runs(context: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(context, prepend=-1))
+def sequence_totals(chunks: DataFrame, model: Model, length: int) -> DataFrame:
+    """For each chunk and part, how often the chunk's sequences of ``length`` words were seen in training.
 
-
-def pair_totals(counted: DataFrame, unigrams: Unigrams, trained_docs: int, parts: int) -> DataFrame:
-    """For each chunk and part, how often the chunk's pairs were seen in training, and of each context:
-    how many different words followed it 1, 2, ... TRUSTED times, and P(w) of all that did, added up."""
-    hot = unigrams.tokens / parts / 4
+    And of each context: how many different words followed it 1, 2, ... TRUSTED
+    times, how often seen ones did in all, and their discounted counts after the
+    context without its first word, added up.
+    """
+    least, shorter = least_times(length), model.discounts[length - 2]
+    names = "contexts", "runs", "words", "counts", "times"
+    sent = pa.schema([("part", pa.int32()), ("chunk", pa.int64())] + [(n, pa.binary()) for n in names])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                totals = _chunk_totals(row, trained_docs, parts)
-                pairs, words = _pairs(row, totals, hot, parts), unpacked(row["words"], np.uint64)
-                hashes = np.append(words, np.uint64(xxhash.xxh64_intdigest(START)))
-                for part, a, b in _slices(pairs.part):
-                    starts = _runs(pairs.context[a:b])
+                reading = Reading(row, model)
+                asked, known, rows = reading.request(length), reading.known, []
+                for part, entries, own in asked.slices():
                     arrays = (
-                        hashes[pairs.context[a:b][starts]],
-                        np.diff(starts, append=b - a).astype(np.uint32),
-                        words[pairs.word[a:b]] & SUCCESSOR_BITS,
-                        totals[pairs.word[a:b]],
-                        pairs.times[a:b].astype(np.uint32),
+                        known.words[asked.contexts[entries]].T,
+                        asked.runs[entries].astype(np.uint32),
+                        known.words[asked.last[own], -1],
+                        known.times[asked.last[own]],
+                        asked.times[own].astype(np.uint32),
                     )
-                    columns = [[part], [row["chunk"]], *([packed(x)] for x in arrays)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, sent.types)], schema=sent)
+                    rows.append((part, row["chunk"], *map(packed, arrays)))
+                yield from _table(sent, rows).to_batches()
 
     def add(rows: pa.Table) -> pa.Table:
         part, chunks = rows.column(0)[0].as_py(), rows.column(1).to_pylist()
-        kinds = np.uint64, np.uint32, np.uint64, np.int64, np.uint32
+        kinds = np.int64, np.uint32, np.int64, np.int64, np.uint32
         contexts, runs, words, counts, times = ([unpacked(x, k) for x in rows.column(i).to_pylist()] for i, k in enumerate(kinds, 2))
-        sizes = [len(w) for w in words]
+        contexts, sizes = [mixed(*c.reshape(length - 1, -1)) for c in contexts], [len(w) for w in words]
         context = np.repeat(np.concatenate(contexts), np.concatenate(runs))
-        word = np.concatenate(words)
-        mixed = (context ^ (word * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xC2B2AE3D27D4EB4F)
-        _, first, place = np.unique(mixed, return_index=True, return_inverse=True)
+        _, first, place = np.unique(mixed(context, np.concatenate(words)), return_index=True, return_inverse=True)
         totals = np.bincount(place, np.concatenate(times), len(first)).astype(np.int64)
-        seen = totals > 0
+        seen = totals >= least
         known, at = np.unique(context[first[seen]], return_inverse=True)
-        covered = np.bincount(at, unigrams.probability(np.concatenate(counts)[first[seen]]), len(known) + 1)
-        rare = np.stack([np.bincount(at[totals[seen] == r], minlength=len(known) + 1) for r in range(1, TRUSTED + 1)], 1)
-        answers, end = [], 0
-        for chunk, own, size in zip(chunks, contexts, sizes):
+        nothing = len(known)  # the place of contexts that no seen word follows
+        covered = np.bincount(at, shorter(np.concatenate(counts)[first[seen]]), nothing + 1)
+        kept = np.bincount(at, totals[seen], nothing + 1).astype(np.int64)
+        rare = np.stack([np.bincount(at[totals[seen] == r], minlength=nothing + 1) for r in range(1, TRUSTED + 1)], 1).astype(np.uint32)
+        answers = []
+        for chunk, own, of_chunk in zip(chunks, contexts, np.split(place, np.cumsum(sizes)[:-1])):
             where = np.searchsorted(known, own)
-            where[np.append(known, 0)[where] != own] = len(known)  # never seen in training
-            answers.append(
-                (chunk, part, packed(totals[place[end : end + size]].astype(np.uint32)), packed(rare[where].astype(np.uint32).ravel()), packed(covered[where]), None)
-            )
-            end += size
-        return _table(PAIR_ANSWER, [*answers, (None, part, None, None, None, _frequencies(totals))])
-
-    sent = pa.schema([("part", pa.int32()), ("chunk", pa.int64())] + [(n, pa.binary()) for n in ("contexts", "runs", "words", "counts", "times")])
-    requests = counted.select("chunk", "held_out", "lengths", "words", "tokens", "word_totals").mapInArrow(
-        send, "part int, chunk long, contexts binary, runs binary, words binary, counts binary, times binary"
-    )
-    schema = "chunk long, part int, times binary, rare binary, covered binary, stats array<long>"
-    return stage(requests.groupBy("part").applyInArrow(add, schema), "pair-totals")
+            where[np.append(known, 0)[where] != own] = nothing
+            arrays = totals[of_chunk].astype(np.uint32), rare[where], kept[where], covered[where]
+            answers.append((chunk, part, *map(packed, arrays), None))
+        return _table(ANSWER, [*answers, (None, part, None, None, None, None, _frequencies(totals[seen]))])
+
+    requests = chunks.drop("doc_ids").mapInArrow(send, "part int, chunk long, " + ", ".join(f"{n} binary" for n in names))
+    return stage(requests.groupBy("part").applyInArrow(add, ANSWER_SQL), "sequence-totals")
 
 
 SCORES = pa.schema(
@@ -311,39 +422,18 @@ SCORES = pa.schema(
 )
 
 
-def _score(row: dict, unigrams: Unigrams, bigrams: Discounts, train_tokens: int, trained_docs: int, parts: int) -> pa.RecordBatch:
+def _score(row: dict, model: Model) -> pa.RecordBatch:
     """Log10 probabilities of a chunk's documents."""
-    totals = _chunk_totals(row, trained_docs, parts)
-    pairs = _pairs(row, totals, unigrams.tokens / parts / 4, parts)
-    times = np.concatenate([unpacked(a["times"], np.uint32) for a in row["pair_totals"]])
-    rare, covered = np.zeros((len(totals), TRUSTED)), np.zeros(len(totals))
-    for answer, (_, a, b) in zip(row["pair_totals"], _slices(pairs.part)):
-        own = pairs.context[a:b][_runs(pairs.context[a:b])]
-        rare[own] += unpacked(answer["rare"], np.uint32).reshape(-1, TRUSTED)
-        covered[own] += unpacked(answer["covered"], np.float64)
-
-    left = rare @ (np.arange(1, TRUSTED + 1) * (1 - bigrams.values))
-    all_trusted = (left == 0) & (totals > 0)  # then one unseen word is taken as seen, to leave it some probability
-    after = np.maximum(1, totals + all_trusted)
-    backoff = np.where(totals > 0, np.where(all_trusted, 1.0, left) / after / (1 - covered), 1.0)
-    alone = unigrams.probability(totals[:-1])
-    with np.errstate(divide="ignore"):
-        of_pair = np.where(
-            times > 0,
-            np.log10(np.maximum(bigrams(times), 1e-300)) - np.log10(after[pairs.context]),
-            np.log10(backoff[pairs.context]) + np.log10(alone[pairs.word]),
-        )
-    tokens, lengths = unpacked(row["tokens"], np.uint32), unpacked(row["lengths"], np.int32)
-    starts = np.cumsum(lengths) - lengths
-    base = np.log10((totals[:-1] + 1) / (train_tokens + unigrams.types + 1))
+    reading = Reading(row, model)
+    base = np.log10((reading.totals + 1) / (model.train_tokens + model.unigrams.types + 1))
     columns = (
         row["doc_ids"],
         row["held_out"],
-        lengths,
-        np.add.reduceat((totals[:-1] > 0)[tokens].astype(np.int64), starts),
-        np.full(len(lengths), train_tokens),
-        np.add.reduceat(base[tokens], starts),
-        np.add.reduceat(of_pair[pairs.place], starts),
+        reading.lengths - 1,
+        reading.sums((reading.totals > 0)[reading.tokens]).astype(np.int64),
+        np.full(len(reading.lengths), model.train_tokens),
+        reading.sums(base[reading.tokens]),
+        reading.sums(np.log10(reading.chance)),
     )
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, SCORES.types)], schema=SCORES)
 
@@ -352,19 +442,22 @@ def _answers(table: DataFrame, name: str, *columns: str) -> DataFrame:
     return table.where("chunk is not null").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", *columns))).alias(name))
 
 
-def katz_scores(docs: DataFrame) -> DataFrame:
+def katz_scores(docs: DataFrame, order: int = 3, chunk_tokens: int = CHUNK) -> DataFrame:
     """Per document of ``docs`` (doc_id, held_out, text): its log10 probability under the model.
 
-    The model learns from the documents that are not held out. Words are runs
-    of anything but ASCII white space, A-Z in lower case; each text has an end
-    token. Columns: doc_id, held_out, n_tokens, n_known (tokens seen in
-    training), train_tokens, base_score (unigrams with one added to each
-    count) and score. NULL and empty texts are the end token alone. Words and
-    pairs are told apart by 64-bit hashes.
+    The model learns from the documents that are not held out and looks at
+    ``order`` - 1 words before each word; ``chunk_tokens`` is how much text a task
+    works on at once. Words are runs of anything but ASCII
+    white space, A-Z in lower case; each text has an end token. Columns: doc_id,
+    held_out, n_tokens, n_known (tokens seen in training), train_tokens,
+    base_score (unigrams with one added to each count) and score. NULL and empty
+    texts are the end token alone. Repeated rows count and are scored each time;
+    long texts are scored whole; an empty table gives no rows. Words and
+    sequences are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
     name, path = f"chunks_{uuid.uuid4().hex}", scratch_path(spark, "chunks")
-    rows = docs.select(F.col("doc_id").cast("long"), "held_out", F.col("text").cast("binary")).mapInArrow(_chunks, CHUNKS_SQL)
+    rows = docs.select(F.col("doc_id").cast("long"), "held_out", F.col("text").cast("binary")).mapInArrow(lambda batches: _chunks(batches, chunk_tokens), CHUNKS_SQL)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.write.bucketBy(buckets, "chunk").option("path", path).option("compression", "none").saveAsTable(name)
     try:
@@ -375,18 +468,23 @@ def katz_scores(docs: DataFrame) -> DataFrame:
         stats = _sums(words)
         if not len(stats):
             return spark.createDataFrame([], SCORES_SQL)
-        unigrams, train_tokens = Unigrams.of(stats), int(stats[0])
-        counted = chunks.join(_answers(words, "word_totals", "totals"), "chunk")
-        pairs = pair_totals(counted, unigrams, trained_docs, parts)
-        bigrams = Discounts.of(np.concatenate(([0], _sums(pairs))))
+        unigrams = Unigrams.of(stats)
+        model = Model(unigrams, (unigrams.discounts,), int(stats[0]), trained_docs, parts)
+        known = chunks.drop("counts", "n_tokens", "n_trained").join(_answers(words, "answers_1", "totals", "ids"), "chunk")
+        for length in range(2, order + 1):
+            totals = sequence_totals(known, model, length)
+            types = np.zeros(TRUSTED + 2, np.int64)
+            seen = _sums(totals)
+            types[1 : len(seen) + 1] = seen
+            model = model._replace(discounts=(*model.discounts, Discounts.of(types, least_times(length))))
+            known = known.join(_answers(totals, f"answers_{length}", "times", "rare", "kept", "covered"), "chunk", "left")
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
-                    yield _score(row, unigrams, bigrams, train_tokens, trained_docs, parts)
+                    yield _score(row, model)
 
-        answered = counted.join(_answers(pairs, "pair_totals", "times", "rare", "covered"), "chunk")
-        return stage(answered.mapInArrow(score, SCORES_SQL), "scores")
+        return stage(known.mapInArrow(score, SCORES_SQL), "scores")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 

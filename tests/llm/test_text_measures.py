@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -113,41 +114,55 @@ def test_chunks_of_any_size_give_the_same_count(monkeypatch):
             assert transducer.tokens(text) == expected, (text, size)
 
 
-def test_language_model_equals_plain_katz(spark, odd_documents, no_documents, monkeypatch):
-    held = odd_documents.select("doc_id", (F.col("doc_id") % 5 == 0).alias("held_out"), "text")
-    rows = {r.doc_id: r for r in ngram_model.katz_scores(held).collect()}
-    tokens = {i: [*t.encode().lower().split(), b""] for i, t in texts_of(odd_documents).items()}
-    train = [i for i in tokens if i % 5]
-    counts = Counter(w for i in train for w in tokens[i])
-    pairs = Counter(p for i in train for p in zip([b" ", *tokens[i]], tokens[i]))
-    n, v, frequency = sum(counts.values()), len(counts), lambda c: [sum(x == r for x in c.values()) for r in range(1, 7)]
-    unigrams = ngram_model.Unigrams.of(np.array([n, v, *frequency(counts)]))
-    bigrams = ngram_model.Discounts.of(np.array([0, *frequency(pairs)]))
-    alone = {w: float(unigrams.probability(np.array([c]))[0]) for w, c in counts.items()}
-    assert math.isclose(sum(alone.values()) + unigrams.unknown, 1)
-    after = defaultdict(dict)
-    for (h, w), c in pairs.items():
-        after[h][w] = c
-
-    def probability(h: bytes, w: bytes) -> float:
-        base = alone.get(w, unigrams.unknown)
-        if h not in after:
-            return base
-        kept = {x: float(bigrams(np.array([c]))[0]) for x, c in after[h].items()}
-        total = sum(after[h].values())
+class PlainKatz:
+    """The backoff model over dictionaries, one word at a time."""
+
+    def __init__(self, texts: list[list[bytes]], order: int):
+        frequencies = lambda c: np.array([sum(x == r for x in c.values()) for r in range(1, 7)])
+        self.words = Counter(w for t in texts for w in t)
+        self.unigrams = ngram_model.Unigrams.of(np.array([self.words.total(), len(self.words), *frequencies(self.words)]))
+        self.contexts, self.after, self.discounts = Counter(), defaultdict(dict), {}
+        for length in range(2, order + 1):
+            least = ngram_model.least_times(length)
+            found = Counter(tuple(x) for t in texts for x in zip(*([b" ", *t][k:] for k in range(length))))
+            self.contexts.update(tuple(x[:-1]) for t in texts for x in zip(*([b" ", *t][k:] for k in range(length))))
+            seen = {x: n for x, n in found.items() if n >= least}
+            self.discounts[length] = ngram_model.Discounts.of(np.append(0, frequencies(seen)), least)
+            for x, n in seen.items():
+                self.after[x[:-1]][x[-1]] = n
+
+    def probability(self, h: tuple, w: bytes) -> float:
+        if not h:
+            return float(self.unigrams.probability(np.array([self.words[w]]))[0])
+        if not self.contexts[h]:
+            return self.probability(h[1:], w)
+        kept = {x: float(self.discounts[len(h) + 1](np.array([n]))[0]) for x, n in self.after[h].items()}
+        total = self.contexts[h]
         total += math.isclose(sum(kept.values()), total)
-        return kept[w] / total if w in kept else (1 - sum(kept.values()) / total) / (1 - sum(alone[x] for x in kept)) * base
+        if w in kept:
+            return kept[w] / total
+        return (1 - sum(kept.values()) / total) / (1 - sum(self.probability(h[1:], x) for x in kept)) * self.probability(h[1:], w)
+
 
-    for h in list(after)[:20] + [b"never seen"]:
-        assert math.isclose(sum(probability(h, w) for w in counts) + probability(h, b"unknown word"), 1)
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_language_model_equals_plain_katz(spark, odd_documents, no_documents, order):
+    held = odd_documents.select("doc_id", (F.col("doc_id") % 5 == 0).alias("held_out"), "text")
+    rows = {r.doc_id: r for r in ngram_model.katz_scores(held, order, chunk_tokens=700).collect()}
+    tokens = {i: [*t.encode().lower().split(), b""] for i, t in texts_of(odd_documents).items()}
+    model = PlainKatz([tokens[i] for i in tokens if i % 5], order)
+    counts, n, v = model.words, model.words.total(), len(model.words)
+    for h in [(), (b"never seen",), *list(model.after)[:10], *list(model.after)[-10:]]:
+        assert math.isclose(sum(model.probability(h, w) for w in counts) + model.probability(h, b"unknown word"), 1)
     for i, words in tokens.items():
-        score = sum(math.log10(probability(h, w)) for h, w in zip([b" ", *words], words))
+        before = [b" ", *words]
+        score = sum(math.log10(model.probability(tuple(before[max(0, k + 2 - order) : k + 1]) if order > 1 else (), w)) for k, w in enumerate(words))
         base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words)
         r = rows[i]
         assert math.isclose(r.score, score, rel_tol=1e-9) and math.isclose(r.base_score, base, rel_tol=1e-9)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), n)
     none = no_documents.select("doc_id", F.lit(False).alias("held_out"), "text")
     assert ngram_model.katz_scores(none).count() == 0
+    assert ngram_model.katz_scores(held.withColumn("held_out", F.lit(True))).count() == held.count()
 
 
 def test_block_max_search_is_exact():
