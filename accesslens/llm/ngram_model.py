@@ -39,7 +39,7 @@ from accesslens.llm.tables import stage
 from accesslens.sources.stores import scratch_path
 
 #: Tokens of a chunk, about.
-CHUNK = 1_500_000
+CHUNK = 1_000_000
 #: Tokens for each partition of the count tables, about.
 PARTITION = 2_500_000
 #: Counts above this are not discounted.
@@ -61,6 +61,24 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def packed_along(values: np.ndarray, ids: np.ndarray) -> bytes:
+    """``values`` in the order of ``ids``, in which counts hardly change from one to the next and so take little room."""
+    return packed(values[np.argsort(ids, kind="stable")])
+
+
+def unpacked_along(data: bytes, kind: type, ids: np.ndarray) -> np.ndarray:
+    values = np.empty(len(ids), kind)
+    values[np.argsort(ids, kind="stable")] = unpacked(data, kind)
+    return values
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One chunk after the other, so that only one is unpacked at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield from batch.slice(i, 1).to_pylist()
+
+
 CHUNKS = pa.schema(
     [("chunk", pa.int64()), ("n_tokens", pa.int64()), ("n_trained", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))]
     + [(name, pa.binary()) for name in ("lengths", "words", "counts", "tokens")]
@@ -206,7 +224,7 @@ def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
         ids = np.empty_like(totals)
         ids[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * parts + part[0] + 1
         own = np.split(place, np.cumsum([len(w) for w in words])[:-1])
-        answers = [(c, part[0], packed(totals[at]), packed(ids[at]), None) for c, at in zip(chunks_, own)]
+        answers = [(c, part[0], packed_along(totals[at], ids[at]), packed(ids[at]), None) for c, at in zip(chunks_, own)]
         stats = [int(totals.sum()), int((totals > 0).sum()), *_frequencies(totals)]
         return _table(WORD_ANSWER, [*answers, (None, part[0], None, None, stats)])
 
@@ -310,9 +328,10 @@ class Reading:
         self.model, self.lengths = model, unpacked(row["lengths"], np.int32) + 1
         tokens, order = unpacked(row["tokens"], np.uint32), _word_order(unpacked(row["words"], np.uint64), model.parts)[1]
         self.totals, ids = np.empty(len(order) + 1, np.int64), np.empty(len(order) + 1, np.int64)
-        for column, name, of_start in ((self.totals, "totals", model.trained_docs), (ids, "ids", 0)):
-            column[order] = np.concatenate([unpacked(a[name], np.int64) for a in row["answers_1"]])
-            column[-1] = of_start
+        own = [unpacked(a["ids"], np.int64) for a in row["answers_1"]]
+        ids[order] = np.concatenate(own)
+        self.totals[order] = np.concatenate([unpacked_along(a["totals"], np.int64, x) for a, x in zip(row["answers_1"], own)])
+        self.totals[-1], ids[-1] = model.trained_docs, 0
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.real = np.ones(len(tokens) + len(self.lengths), bool)
         self.real[self.starts] = False
@@ -332,13 +351,14 @@ class Reading:
         """Take each token's probability from sequences of ``length`` words where they are seen; back off elsewhere."""
         known, discounts = self.known, self.model.discounts[length - 1]
         times = np.concatenate([np.zeros(0, np.int64), *(unpacked(a["times"], np.uint32) for a in answers)]).astype(np.int64)
-        rare, kept, covered = np.zeros((len(known.times), TRUSTED)), np.zeros(len(known.times), np.int64), np.zeros(len(known.times))
+        cut = np.arange(1, TRUSTED + 1) * (1 - discounts.values)  # what each count loses
+        left, lost, covered = known.times.astype(float), np.zeros(len(known.times)), np.zeros(len(known.times))
         for answer, (_, entries, _) in zip(answers, asked.slices()):
             own = asked.contexts[entries]
-            rare[own] += unpacked(answer["rare"], np.uint32).reshape(-1, TRUSTED)
-            kept[own] += unpacked(answer["kept"], np.int64)
+            left[own] -= unpacked(answer["kept"], np.int64)
+            lost[own] += unpacked(answer["rare"], np.uint32).reshape(-1, TRUSTED) @ cut
             covered[own] += unpacked(answer["covered"], np.float64)
-        left = known.times - kept + rare @ (np.arange(1, TRUSTED + 1) * (1 - discounts.values))
+        left += lost
         all_trusted = left == 0  # then one unseen word is taken as seen, to leave it some probability
         after = np.maximum(1, known.times + all_trusted)
         backoff = np.where(all_trusted, 1.0, left) / after / (1 - covered / known.shorter)
@@ -375,25 +395,26 @@ def sequence_totals(chunks: DataFrame, model: Model, length: int) -> DataFrame:
     sent = pa.schema([("part", pa.int32()), ("chunk", pa.int64())] + [(n, pa.binary()) for n in names])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                reading = Reading(row, model)
-                asked, known, rows = reading.request(length), reading.known, []
-                for part, entries, own in asked.slices():
-                    arrays = (
-                        known.words[asked.contexts[entries]].T,
-                        asked.runs[entries].astype(np.uint32),
-                        known.words[asked.last[own], -1],
-                        known.times[asked.last[own]],
-                        asked.times[own].astype(np.uint32),
-                    )
-                    rows.append((part, row["chunk"], *map(packed, arrays)))
-                yield from _table(sent, rows).to_batches()
+        for row in _rows(batches):
+            reading = Reading(row, model)
+            asked, known, rows = reading.request(length), reading.known, []
+            for part, entries, own in asked.slices():
+                words = known.words[asked.last[own], -1]
+                arrays = (
+                    packed(known.words[asked.contexts[entries]].T),
+                    packed(asked.runs[entries].astype(np.uint32)),
+                    packed(words),
+                    packed_along(known.times[asked.last[own]], words),
+                    packed(asked.times[own].astype(np.uint32)),
+                )
+                rows.append((part, row["chunk"], *arrays))
+            yield from _table(sent, rows).to_batches()
 
     def add(rows: pa.Table) -> pa.Table:
         part, chunks = rows.column(0)[0].as_py(), rows.column(1).to_pylist()
-        kinds = np.int64, np.uint32, np.int64, np.int64, np.uint32
-        contexts, runs, words, counts, times = ([unpacked(x, k) for x in rows.column(i).to_pylist()] for i, k in enumerate(kinds, 2))
+        kinds = {"contexts": np.int64, "runs": np.uint32, "words": np.int64, "times": np.uint32}
+        contexts, runs, words, times = ([unpacked(x, k) for x in rows.column(name).to_pylist()] for name, k in kinds.items())
+        counts = [unpacked_along(x, np.int64, w) for x, w in zip(rows.column("counts").to_pylist(), words)]
         contexts, sizes = [mixed(*c.reshape(length - 1, -1)) for c in contexts], [len(w) for w in words]
         context = np.repeat(np.concatenate(contexts), np.concatenate(runs))
         _, first, place = np.unique(mixed(context, np.concatenate(words)), return_index=True, return_inverse=True)
@@ -480,9 +501,8 @@ def katz_scores(docs: DataFrame, order: int = 3, chunk_tokens: int = CHUNK) -> D
             known = known.join(_answers(totals, f"answers_{length}", "times", "rare", "kept", "covered"), "chunk", "left")
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    yield _score(row, model)
+            for row in _rows(batches):
+                yield _score(row, model)
 
         return stage(known.mapInArrow(score, SCORES_SQL), "scores")
     finally:
