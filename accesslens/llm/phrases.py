@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count
 from typing import NamedTuple
 
@@ -91,10 +92,10 @@ class Phrases(NamedTuple):
 
 
 def _sorted_places(text: np.ndarray, size: int) -> np.ndarray:
-    """Places of ``text`` in the order of the three words that begin there."""
+    """Places of ``text`` in the order of the three words that begin there; equal ones in any order."""
     second, third = np.roll(text, -1), np.roll(text, -2)
     if size**3 < 1 << 63:
-        return np.argsort((text * size + second) * size + third, kind="stable")
+        return np.argsort((text * size + second) * size + third)
     return np.lexsort((third, second, text))
 
 
@@ -105,7 +106,7 @@ class _Side:
         self.size = size
         self.before = text[_sorted_places(text, size) - 1]
         self.moved = np.empty_like(text)  # where the place before each place stands
-        self.moved[np.argsort(self.before, kind="stable")] = np.arange(len(text))
+        self.moved[np.sort(self.before * len(text) + np.arange(len(text))) % len(text)] = np.arange(len(text))
 
     def extend(self, starts: np.ndarray, other_starts: np.ndarray, counts: np.ndarray):
         """For each different word before each interval: (interval, word, start, start on the other side, count)."""
@@ -128,9 +129,16 @@ class WordIndex:
     """
 
     def __init__(self, text: np.ndarray, size: int):
-        text = np.concatenate(([0], text, [0])).astype(np.int64)
-        self.size, self.frequencies = size, np.bincount(text, minlength=size)
-        self.left, self.right = _Side(text, size), _Side(text[::-1], size)
+        self.text = np.concatenate(([0], text, [0])).astype(np.int64)
+        self.size, self.frequencies = size, np.bincount(self.text, minlength=size)
+
+    @cached_property
+    def left(self) -> _Side:
+        return _Side(self.text, self.size)
+
+    @cached_property
+    def right(self) -> _Side:
+        return _Side(self.text[::-1], self.size)
 
     def words(self) -> Phrases:
         starts = np.cumsum(self.frequencies) - self.frequencies
@@ -226,7 +234,7 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000, covered_per
     words = stage(words.select("lang", F.col("word").alias("_word"), "f", F.monotonically_increasing_id().alias("id")), "frequent-words")
     same_word = (listed["lang"] == words["lang"]) & (listed["word"] == words["_word"])
     known = lookup_join(listed, words, same_word, "inner").groupBy("shard").agg(F.collect_list(F.struct("at", "id")).alias("known"))
-    indexed = shards.select("shard", "tokens").join(known, "shard")
+    indexed = shards.select("shard", "tokens").join(stage(known, "known-words"), "shard")
 
     in_shards = stage(indexed.mapInArrow(_pairs, "shard long, a long, b long, n long"), "shard-pairs")
     pairs = in_shards.groupBy("a", "b").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
