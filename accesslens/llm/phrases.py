@@ -10,6 +10,8 @@ sorted by as many words as the longest phrase has, which is all that counting ne
 Shards count single words, then pairs, then triples, and Spark adds the counts
 up over all shards after each step. Only what is frequent in the whole language
 is extended further, since nothing longer can be more frequent than its parts.
+Shards know frequent pairs by a bitmap of fixed size. A rare pair that shares its
+bit with a frequent one is extended too, and falls away when triples are added up.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.ngram_model import packed, unpacked
-from accesslens.llm.tables import lookup_join, stage
+from accesslens.llm.tables import lookup_join, stage, stage_in_buckets
 
 #: Words of a shard, about; one document is never divided.
 SHARD = 2_000_000
@@ -35,6 +37,9 @@ SHARD = 2_000_000
 ROWS = 100_000
 #: Parts of a language whose best phrases are found on their own.
 PARTS = 64
+#: Bits of the map of frequent pairs (8 MB), a prime. A fuller map lets more rare triples through to the adding up, with the same result.
+BITS = 67_108_859
+BITMAP = 32_768  # bits of one of Spark's bitmaps
 UNKNOWN = "und"
 
 #: Lower-cases A-Z and makes every character that ends a piece of text a full stop, which no word contains.
@@ -154,15 +159,25 @@ class WordIndex:
         return Phrases(np.column_stack((word, phrases.words[owner])), starts, reversed_starts, counts)
 
 
-def _structs(column: pa.ListArray, i: int) -> np.ndarray:
-    """The structs in list ``i`` of a column, a row of numbers for each."""
-    values = column.slice(i, 1).flatten()
-    return np.column_stack([field.to_numpy(zero_copy_only=False) for field in values.flatten()])
+def _bit(a, b):
+    """The bit of a pair of word numbers, for columns and arrays alike; nothing in between passes 64 bits."""
+    return (a % 1_999_999_973 * 1_640_531_513 + b % 1_999_999_973) % BITS
+
+
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """A map of ``BITS`` bits with those of ``pairs`` (a, b) set."""
+    bit = _bit(F.col("a"), F.col("b")) + 1  # Spark's bitmaps begin at 1
+    parts = pairs.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)))
+    bits = np.zeros((BITS // BITMAP + 1, BITMAP // 8), np.uint8)
+    for number, part in parts.toLocalIterator():
+        bits[number - 1] = np.frombuffer(part, np.uint8)
+    return bits.ravel()
 
 
 def _index(batch: pa.RecordBatch, i: int) -> tuple[WordIndex, np.ndarray]:
     """The index of a shard over its frequent words, and their numbers in the whole language (from place 1)."""
-    known = _structs(batch.column("known"), i)
+    known = batch.column("known").slice(i, 1).flatten()
+    known = np.column_stack([field.to_numpy(zero_copy_only=False) for field in known.flatten()])
     known = known[np.argsort(known[:, 1])]
     tokens = unpacked(batch.column("tokens")[i].as_py(), np.uint32)
     local = np.zeros(int(tokens.max()) + 1, np.int64)
@@ -170,12 +185,10 @@ def _index(batch: pa.RecordBatch, i: int) -> tuple[WordIndex, np.ndarray]:
     return WordIndex(local[tokens], len(known) + 1), np.append(-1, known[:, 1])
 
 
-def _handed_over(shard: int, words: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    names = ["shard", *"abc"[: words.shape[1]], "n"]
+def _handed_over(words: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(words), ROWS):
-        part = words[at : at + ROWS]
-        columns = [np.full(len(part), shard), *part.T, counts[at : at + ROWS]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns], names=names)
+        columns = [*words[at : at + ROWS].T, counts[at : at + ROWS]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns], names=[*"abc"[: words.shape[1]], "n"])
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,19 +196,21 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             index, ids = _index(batch, i)
             pairs = index.extend_right(index.words())
-            yield from _handed_over(batch.column("shard")[i].as_py(), ids[pairs.words], pairs.counts)
+            yield from _handed_over(ids[pairs.words], pairs.counts)
+
 
+def _triples(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+    def frequent(words: np.ndarray) -> np.ndarray:
+        bit = _bit(words[:, 0], words[:, 1])
+        return (bitmap.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
-def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             index, ids = _index(batch, i)
-            frequent = np.searchsorted(ids, _structs(batch.column("pairs"), i)) @ np.array([index.size, 1])
-            among = lambda words: np.isin(words @ np.array([index.size, 1]), frequent)
             pairs = index.extend_right(index.words())
-            triples = index.extend_left(pairs.where(among(pairs.words)))
-            triples = triples.where(among(triples.words[:, :2]))
-            yield from _handed_over(batch.column("shard")[i].as_py(), ids[triples.words], triples.counts)
+            triples = index.extend_left(pairs.where(frequent(ids[pairs.words])))
+            triples = triples.where(frequent(ids[triples.words[:, :2]]))
+            yield from _handed_over(ids[triples.words], triples.counts)
 
 
 def _score(whole: str, left: str, right: str) -> str:
@@ -225,7 +240,8 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000, covered_per
     empty texts have no words; an empty table gives no rows.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    shards = stage(texts.mapInArrow(_fill, "shard long, lang string, words array<binary>, counts array<long>, tokens binary"), "text-shards")
+    shards = texts.mapInArrow(_fill, "shard long, lang string, words array<binary>, counts array<long>, tokens binary")
+    shards = stage_in_buckets(shards, "text-shards", "shard")
     sizes = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
 
     listed = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "_word"))
@@ -236,13 +252,12 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000, covered_per
     known = lookup_join(listed, words, same_word, "inner").groupBy("shard").agg(F.collect_list(F.struct("at", "id")).alias("known"))
     indexed = shards.select("shard", "tokens").join(stage(known, "known-words"), "shard")
 
-    in_shards = stage(indexed.mapInArrow(_pairs, "shard long, a long, b long, n long"), "shard-pairs")
-    pairs = in_shards.groupBy("a", "b").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    pairs = stage(pairs.select(F.col("a").alias("_a"), F.col("b").alias("_b"), "f"), "frequent-pairs")
-    same_pair = (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b"))
-    frequent = lookup_join(in_shards, pairs, same_pair, "left_semi").groupBy("shard").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
-    triples = indexed.join(frequent, "shard").mapInArrow(_triples, "shard long, a long, b long, c long, n long")
+    pairs = indexed.mapInArrow(_pairs, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    pairs = stage(pairs, "frequent-pairs")
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(pairs))
+    triples = indexed.mapInArrow(lambda batches: _triples(batches, bitmap), "a long, b long, c long, n long")
     triples = stage(triples.groupBy("a", "b", "c").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "frequent-triples")
+    pairs = pairs.withColumnsRenamed({"a": "_a", "b": "_b"})
 
     def with_word(rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the word and frequency of the word number in column ``name``."""
