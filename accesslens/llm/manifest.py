@@ -189,3 +189,24 @@ def manifest(leaves: DataFrame) -> DataFrame:
     found = joined.select("doc_id", "leaf", "current", F.col("top").alias("subroot"), "root", F.concat("proof", "_upper").alias("proof"), "_copies", runs.alias("_run"))
     in_run = F.least(F.lit(RUN), F.col("_copies") - F.col("_run") * RUN).cast("int")
     return found.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_run))).drop("_copies", "_run", "_copy")
+
+
+def verified_rows(docs: DataFrame) -> DataFrame:
+    """Whether each row of a copied table still is what the manifest of the original says.
+
+    ``docs`` has doc_id, source, lang, n_chars and text of the original, and
+    ``current_text``, the text that the copy holds. Per row: doc_id, leaf,
+    subroot, root, proof_sha256 (of all hashes of its proof), folded_root (where
+    the copy's row leads to) and verified (that is the root). NULL and empty
+    texts differ; rows and tables are treated as in :func:`manifest`.
+    """
+    digest = lambda text: digest_of(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+    proofs = manifest(docs.select("doc_id", "source", digest("text").alias("leaf"), digest("current_text").alias("current")))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(joined_siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded(F.col("proof"), F.col("current")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from accesslens.llm import language_id, manifest, phrases, queries
 from accesslens.llm.phrases import WordIndex
@@ -160,10 +160,11 @@ def test_manifest_equals_plain_hashing(spark):
     assert manifest.manifest(leaves.limit(0)).count() == 0
 
 
-def test_changed_rows_fail_their_proofs(spark, odd_documents, tmp_path):
-    odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
-    rows = {r.doc_id: r for r in queries.row_proofs(spark, str(tmp_path)).collect()}
+def test_changed_rows_fail_their_proofs(odd_documents):
+    # the copy is damaged on purpose: every other text lost its line ends
+    damaged = F.when(F.col("doc_id") % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = {r.doc_id: r for r in manifest.verified_rows(odd_documents.withColumn("current_text", damaged)).collect()}
     field = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
     for r in odd_documents.collect():
         assert rows[r.doc_id].leaf == sha("".join(map(field, (r.doc_id, r.source, r.lang, r.n_chars, r.text))))
-        assert rows[r.doc_id].verified == ("\n" not in (r.text or "") or zlib.crc32(str(r.doc_id).encode()) % 2 == 1)
+        assert rows[r.doc_id].verified == ("\n" not in (r.text or "") or r.doc_id % 2 == 1)
