@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from accesslens.llm import (
     exact_dedup,
     language_id,
-    manifest,
     mixing,
     ngram_model,
     packing,
@@ -122,19 +121,3 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest collocations of each language."""
     return phrases.collocations(documents(spark, data_dir))
-
-
-def row_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest's proof of each document, checked against a copy of the table in which half of the texts lost their line ends."""
-    docs = documents(spark, data_dir)
-    damaged = F.when(_part(F.col("doc_id"), 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    digest = lambda text: manifest.digest_of(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
-    proofs = manifest.manifest(docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(damaged).alias("current")))
-    return proofs.select(
-        "doc_id",
-        "leaf",
-        "subroot",
-        "root",
-        F.sha2(manifest.joined_siblings(F.col("proof")), 256).alias("proof_sha256"),
-        manifest.folded(F.col("proof"), F.col("current")).alias("folded_root"),
-    ).withColumn("verified", F.col("folded_root") == F.col("root"))
