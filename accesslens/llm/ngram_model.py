@@ -46,6 +46,9 @@ PARTITION = 2_500_000
 TRUSTED = 5
 #: Occurrences from which on a sequence of three or more words counts as seen.
 REPEATED = 2
+#: Rows hold up to a whole chunk, so few may travel to Python at once.
+BATCH = "4m"
+BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 END = b""  # no word is empty
 
@@ -146,6 +149,7 @@ class Discounts(NamedTuple):
         used = values[least - 1 :]
         if not (np.isfinite(used).all() and (used > 0).all() and (used < 1).all()):
             values = (r - (n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5)) / r
+        values[: least - 1] = 1.0  # no event has these counts, for which the formula divides by 0
         return cls(values)
 
     def __call__(self, counts: np.ndarray) -> np.ndarray:
@@ -481,7 +485,9 @@ def katz_scores(docs: DataFrame, order: int = 3, chunk_tokens: int = CHUNK) -> D
     rows = docs.select(F.col("doc_id").cast("long"), "held_out", F.col("text").cast("binary")).mapInArrow(lambda batches: _chunks(batches, chunk_tokens), CHUNKS_SQL)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.write.bucketBy(buckets, "chunk").option("path", path).option("compression", "none").saveAsTable(name)
+    usual_batch = spark.conf.get(BATCH_OPTION)
     try:
+        spark.conf.set(BATCH_OPTION, BATCH)
         chunks = spark.table(name)
         n_tokens, trained_docs = chunks.agg(F.sum("n_tokens"), F.sum("n_trained")).first()
         parts = max(8, (n_tokens or 0) // PARTITION)
@@ -506,6 +512,7 @@ def katz_scores(docs: DataFrame, order: int = 3, chunk_tokens: int = CHUNK) -> D
 
         return stage(known.mapInArrow(score, SCORES_SQL), "scores")
     finally:
+        spark.conf.set(BATCH_OPTION, usual_batch)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 

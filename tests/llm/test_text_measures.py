@@ -165,6 +165,22 @@ def test_language_model_equals_plain_katz(spark, odd_documents, no_documents, or
     assert ngram_model.katz_scores(held.withColumn("held_out", F.lit(True))).count() == held.count()
 
 
+def test_language_model_of_phrases_that_get_rarer_steadily(spark):
+    """Made-up sentences; their counts fall as Good-Turing's formula needs them to, which small corpora seldom do."""
+    sentences = {2: 60, 3: 30, 4: 16, 5: 10, 6: 6}
+    texts = [f"a{times}x{i} b{times}x{i} c{times}x{i}" for times, n in sentences.items() for i in range(n) for _ in range(times)]
+    held_out = ["a2x1 b2x1 c2x1", "a6x1 b6x1 something c5x2", "a3x4 b3x4 c2x2", ""]
+    rows = [(i, i >= len(texts), t) for i, t in enumerate(texts + held_out)]
+    scores = ngram_model.katz_scores(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()
+    assert len(scores) == len(rows) and all(math.isfinite(r.score) and r.score < 0 for r in scores)
+    assert all(r.score > r.base_score for r in scores if not r.held_out)
+    tokens = [[*t.encode().split(), b""] for t in texts]
+    model, known = PlainKatz(tokens, 3), next(r for r in scores if r.doc_id == len(texts))
+    before = [b" ", b"a2x1", b"b2x1", b"c2x1", b""]
+    expected = sum(math.log10(model.probability(tuple(before[max(0, k - 1) : k + 1]), before[k + 1])) for k in range(4))
+    assert math.isclose(known.score, expected, rel_tol=1e-9)
+
+
 def test_block_max_search_is_exact():
     rng = random.Random(9)
 
