@@ -1,12 +1,12 @@
 """Frequent click paths: pages that many visitors open one after the other.
 
 Paths are grown step by step. A path can only be frequent if its beginning is,
-so each round looks at the places where the frequent paths of the round before
-end, and at the one step that follows there. A round costs less the fewer such
-places are left; there is no limit on length.
+so each round counts only paths that begin with a frequent one of the round
+before. There is no limit on length.
 
-A busy client's requests are never gathered in one task: steps are numbered
-within hours of a visit, and an hour's summary tells the next where it starts.
+A busy client's requests are never gathered in one task: a row holds an hour of
+a visit, and the few steps that follow in later hours. So every path is found
+within one row, and the steps stay where they are from round to round.
 """
 
 from __future__ import annotations
@@ -21,31 +21,61 @@ from accesslens.operators.sessions import DEFAULT_GAP_SECONDS, assign_sessions
 
 VISIT = ["ip", "session_start"]
 HOUR = 3_600_000_000
+#: Steps of later hours that a row has at first; longer paths double them.
+LATER_STEPS = 8
+#: Visits of more steps are spread over tasks by the hour.
+BUSY_STEPS = 100_000
 
 
-def numbered_steps(pages: DataFrame) -> DataFrame:
-    """``pages`` (ip, session_start, timestamp, page) as steps (ip, session_start, place, page).
+def hourly_pages(seconds: DataFrame) -> DataFrame:
+    """``seconds`` (ip, session_start, timestamp, pages) as one row for each hour of a visit: its ``pages`` by time, then by page."""
+    hour = F.floor(F.unix_micros("timestamp") / HOUR).alias("_hour")
+    in_order = F.sort_array(F.collect_list(F.struct("timestamp", F.sort_array("pages").alias("pages"))))
+    return seconds.where(F.size("pages") > 0).groupBy(*VISIT, hour).agg(F.flatten(in_order["pages"]).alias("pages"))
 
-    Steps follow each other by time, then by page; a page equal to the one
-    just before is no new step.
+
+def new_steps(hours: DataFrame) -> DataFrame:
+    """``hours`` without pages that are equal to the one just before in the same hour."""
+    return hours.withColumn("pages", F.filter("pages", lambda page, i: ~F.get("pages", i - 1).eqNullSafe(page)))
+
+
+def with_later_steps(hours: DataFrame, n: int) -> DataFrame:
+    """Rows (ip, session_start, steps, own, busy): the ``own`` steps of an hour and the next ``n`` of the visit.
+
+    The first page of an hour is no new step if the visit's hour before ended with it.
     """
-    hour = pages.withColumn("_hour", F.floor(F.unix_micros("timestamp") / HOUR))
-    in_hour = Window.partitionBy(*VISIT, "_hour").orderBy("timestamp", "page")
-    marked = hour.withColumn("_before", F.lag("page").over(in_hour))
-    order = F.struct("timestamp", "page")
-    hours = marked.groupBy(*VISIT, "_hour").agg(
-        F.min(order)["page"].alias("_first"),
-        F.max(order)["page"].alias("_last"),
-        F.count_if(F.col("_before") != F.col("page")).alias("_steps"),
-    )
     by_hour = Window.partitionBy(*VISIT).orderBy("_hour")
-    goes_on = F.coalesce(F.lag("_last").over(by_hour) == F.col("_first"), F.lit(False))
-    hours = hours.withColumn("_opens", (~goes_on).cast("long"))
-    start = F.coalesce(F.sum(F.col("_steps") + F.col("_opens")).over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    joined = marked.join(hours.select(*VISIT, "_hour", "_opens", start.alias("_start")), [*VISIT, "_hour"])
-    new = F.when(F.col("_before").isNull(), F.col("_opens")).otherwise((F.col("_before") != F.col("page")).cast("long"))
-    place = F.col("_start") + F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
-    return joined.withColumn("_new", new).withColumn("place", place).where("_new = 1").select(*VISIT, "place", "page")
+    edges = hours.select(*VISIT, "_hour", F.slice("pages", 1, n + 1).alias("_first"), F.element_at("pages", -1).alias("_last"), F.size("pages").alias("_size"))
+    goes_on = F.lag("_last").over(by_hour).eqNullSafe(F.get("_first", F.lit(0)))
+    edges = edges.withColumn("_skip", goes_on.cast("int")).where("_size > _skip")
+    edges = edges.withColumn("_first", F.slice("_first", F.col("_skip") + 1, F.lit(n)))
+    later = F.slice(F.flatten(F.collect_list("_first").over(by_hour.rowsBetween(1, n))), 1, n)
+    new = F.col("_size") - F.col("_skip")
+    busy = F.sum(new).over(Window.partitionBy(*VISIT)) > BUSY_STEPS
+    edges = edges.select(*VISIT, "_hour", "_skip", new.alias("own"), later.alias("_later"), busy.alias("busy"))
+    own = F.slice("pages", F.col("_skip") + 1, F.col("own"))
+    return hours.join(edges, [*VISIT, "_hour"]).select(*VISIT, F.concat(own, "_later").alias("steps"), "own", "busy")
+
+
+def paths_of(stretches: DataFrame, length: int) -> DataFrame:
+    """All paths of ``length`` steps that begin among a row's own steps, and each without its last step."""
+    last = F.least("own", F.size("steps") - (length - 1))
+    path = lambda start, n: F.array_join(F.slice("steps", start, F.lit(n)), "\n")
+    paths = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(path(i, length - 1).alias("beginning"), path(i, length).alias("click_path")))
+    return stretches.where(last >= 1).select(*VISIT, F.inline(paths))
+
+
+def visited_paths(stretches: DataFrame, length: int, beginnings: DataFrame | None) -> DataFrame:
+    """Each visit's different paths of ``length`` steps that begin with one of ``beginnings``.
+
+    The short rows of a usual visit are brought together before its paths are listed, not the many paths afterwards.
+    """
+
+    def different(some: DataFrame) -> DataFrame:
+        paths = paths_of(some, length)
+        return (paths if beginnings is None else paths.join(beginnings, "beginning", "left_semi")).select("click_path", *VISIT).distinct()
+
+    return different(stretches.where("not busy").repartition(*VISIT)).union(different(stretches.where("busy")))
 
 
 def frequent_click_paths(requests: DataFrame, min_share: float = 0.01, gap_seconds: int = DEFAULT_GAP_SECONDS, hidden: str = "/static/") -> DataFrame:
@@ -57,23 +87,23 @@ def frequent_click_paths(requests: DataFrame, min_share: float = 0.01, gap_secon
     page = url_path(F.col("url"))
     shown = F.when((F.col("url") != "") & ~page.startswith(hidden), page)
     rows = requests.where(F.col("ip") != "").select("ip", "timestamp", shown.alias("page"))
-    hits = materialize(timed_aggregate(rows, ["ip", "timestamp", "page"], []))
-    visits = materialize(assign_sessions(materialize(hits.select("ip", "timestamp").distinct()), gap_seconds))
+    seconds = materialize(timed_aggregate(rows, ["ip", "timestamp"], [F.collect_set("page").alias("pages")]))
+    visits = materialize(assign_sessions(seconds, gap_seconds))
     total = visits.select(*VISIT).distinct().count()
-    steps = materialize(numbered_steps(hits.where(F.col("page").isNotNull()).join(visits, ["ip", "timestamp"])))
-
-    frequent = lambda found, key: found.select(*key, *VISIT).distinct().groupBy(*key).agg(F.count("*").alias("visits")).where(F.col("visits") >= min_share * total)
-    pages = frequent(steps, ["page"]).select("page")
-    steps = materialize(steps.join(pages, "page", "left_semi"))
-    following = steps.select(*VISIT, (F.col("place") - 1).alias("place"), F.col("page").alias("_next"))
-    ends = steps.select(*VISIT, "place", F.col("page").alias("click_path"))
-    found, length = None, 1
+    hours = materialize(new_steps(materialize(hourly_pages(visits))))
+
+    ahead, length = LATER_STEPS, 1
+    stretches = materialize(with_later_steps(hours, ahead))
+    found, beginnings = None, None
     while True:
-        length += 1
-        longer = materialize(ends.join(following, [*VISIT, "place"]).select(*VISIT, (F.col("place") + 1).alias("place"), F.concat_ws("\n", "click_path", "_next").alias("click_path")))
-        paths = materialize(frequent(longer, ["click_path"]))
-        report = paths.select("click_path", F.lit(length).alias("steps"), "visits", (F.col("visits") / F.lit(total)).alias("share"))
-        found = report if found is None else found.union(report)
-        if paths.isEmpty():
-            return found
-        ends = longer.join(paths, "click_path", "left_semi")
+        visited = visited_paths(stretches, length, beginnings)
+        paths = materialize(visited.groupBy("click_path").agg(F.count("*").alias("visits")).where(F.col("visits") >= min_share * total))
+        if length > 1:
+            report = paths.select("click_path", F.lit(length).alias("steps"), "visits", (F.col("visits") / F.lit(total)).alias("share"))
+            found = report if found is None else found.union(report)
+            if paths.isEmpty():
+                return found
+        length, beginnings = length + 1, paths.select(F.col("click_path").alias("beginning"))
+        if length > ahead + 1:
+            ahead *= 2
+            stretches = materialize(with_later_steps(hours, ahead))

@@ -66,6 +66,28 @@ def test_long_visits_of_made_up_clients(spark):
     assert {tuple(r) for r in as_rows(got.collect())} == expected and max(steps for _, steps, _, _ in expected) >= 12
 
 
+def test_click_paths_of_busy_visits(spark, monkeypatch):
+    """Made-up visits over many hours, some of them spread over tasks, with paths that go on over several hours."""
+    monkeypatch.setattr(C, "BUSY_STEPS", 40)
+    monkeypatch.setattr(C, "LATER_STEPS", 1)
+    rng, start, rows = random.Random(4), datetime(2025, 2, 2), []
+    for client in range(12):
+        time = start
+        for i in range(rng.choice([20, 90])):
+            time += timedelta(minutes=rng.choice([0, 1, 20, 29]))
+            rows.append((f"c{client}", time, f"/p{i % 5}" if rng.random() < 0.9 else "/static/x.css"))
+    got = C.frequent_click_paths(spark.createDataFrame(rows, "ip string, timestamp timestamp, url string").repartition(5), 0.3)
+    assert {tuple(r) for r in as_rows(got.collect())} == plain_click_paths(rows, 0.3)
+
+
+def test_visits_meet_before_their_paths_are_listed(spark):
+    """Listed paths are many times the size of their visits, so only their counts may be shuffled."""
+    rows = [("c1", datetime(2025, 2, 2), ["/a", "/b", "/c"], 3, False)]
+    stretches = spark.createDataFrame(rows, "ip string, session_start timestamp, steps array<string>, own int, busy boolean")
+    plan = C.visited_paths(stretches.where("not busy"), 2, None)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def plain_cuts(counts: list[int], shortest: int, cut_cost: float) -> list[int]:
     """All beginnings of every stretch are tried."""
     best = {0: (-cut_cost, 0, [])}
