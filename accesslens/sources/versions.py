@@ -34,6 +34,16 @@ class Change:
     whole: bool = False
 
 
+def not_replaced(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``old`` rows whose keys no ``new`` row has, however often a key comes (NULL equal to NULL).
+
+    Stored keys can take many times their file size in memory, so they are
+    sorted and merged rather than copied whole to every task.
+    """
+    new_keys = new.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).hint("merge")
+    return old.join(new_keys, [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys], "left_anti")
+
+
 class VersionedStore:
     """``keep``: of the versions that this object makes, only so many stay readable; by default all do."""
 
@@ -123,10 +133,7 @@ class VersionedStore:
         folders = {} if stored is None or change.whole else dict(stored["folders"])
         before = [folders[b] for b in touched if b in folders]
         if before:
-            old = self._read(stored, before)
-            new_keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in change.keys]).distinct()
-            same = [old[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in change.keys]
-            rows = rows.unionByName(old.join(new_keys, same, "left_anti").withColumn(BUCKET, bucket))
+            rows = rows.unionByName(not_replaced(self._read(stored, before), rows, change.keys).withColumn(BUCKET, bucket))
         if touched:
             rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
         folders |= {b: f"{folder}/{BUCKET}={b}" for b in touched}

@@ -15,7 +15,7 @@ from accesslens.operators.quality import dedupe_log_lines
 from accesslens.operators.parse import parse_access_log
 from accesslens.plans import batch, tables
 from accesslens.sources.stores import Store, scratch_path
-from accesslens.sources.versions import Change, VersionedStore
+from accesslens.sources.versions import Change, VersionedStore, not_replaced
 from accesslens.streaming.sinks import UpsertSink, read_upserted
 from shared import as_rows
 
@@ -30,6 +30,13 @@ def stored(store: VersionedStore, version: int | None = None) -> dict:
     return {r.id: r.n for r in store.read("numbers", version).collect()}
 
 
+def test_replaced_rows_are_found_without_copying_all_keys(spark):
+    old, new = (spark.createDataFrame(rows, NUMBERS) for rows in ([(1, 1), (2, 2), (None, 3), (4, 4), (4, 5)], [(2, 0), (2, 1), (None, 0)]))
+    kept = not_replaced(old, new, ["id"])
+    assert sorted(map(tuple, kept.collect())) == [(1, 1), (4, 4), (4, 5)]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versions_share_what_did_not_change(spark):
     store = VersionedStore(spark, scratch_path(spark, "versions"))
     first, second = {i: i for i in range(200)} | {None: 1}, {5: 50, None: 2, 900: 9}
