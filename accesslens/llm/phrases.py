@@ -250,7 +250,7 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000, covered_per
     words = stage(words.select("lang", F.col("word").alias("_word"), "f", F.monotonically_increasing_id().alias("id")), "frequent-words")
     same_word = (listed["lang"] == words["lang"]) & (listed["word"] == words["_word"])
     known = lookup_join(listed, words, same_word, "inner").groupBy("shard").agg(F.collect_list(F.struct("at", "id")).alias("known"))
-    indexed = shards.select("shard", "tokens").join(stage(known, "known-words"), "shard")
+    indexed = shards.select("shard", "tokens").join(stage_in_buckets(known, "known-words", "shard"), "shard")
 
     pairs = indexed.mapInArrow(_pairs, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
     pairs = stage(pairs, "frequent-pairs")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,25 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Most rows of a lookup table that every executor gets a copy of.
 BROADCAST_ROWS = 100_000
 
+#: Makes Spark delete a query's shuffle files when the query ends, not when the driver happens to collect garbage.
+CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents")
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in here leave no shuffle files, which nobody reads once the result is stored."""
+    usual = spark.conf.get(CLEANUP_OPTION)
+    spark.conf.set(CLEANUP_OPTION, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_OPTION, usual)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a Parquet table in the shared checkpoint folder and read back.
 
@@ -29,7 +45,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_deleted(spark):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -41,7 +58,8 @@ def stage_in_buckets(df: DataFrame, name: str, column: str) -> DataFrame:
     spark = df.sparkSession
     table_name = f"staged_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, column).option("path", scratch_path(spark, name)).option("compression", "zstd").saveAsTable(table_name)
+    with shuffles_deleted(spark):
+        df.write.bucketBy(buckets, column).option("path", scratch_path(spark, name)).option("compression", "zstd").saveAsTable(table_name)
     stored = spark.table(table_name)
     spark.sql(f"DROP TABLE {table_name}")
     return stored

@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from accesslens.llm import language_id, manifest, phrases, queries
 from accesslens.llm.phrases import WordIndex
+from accesslens.llm.tables import stage, stage_in_buckets
 
 
 def sha(text: str) -> str:
@@ -97,6 +100,21 @@ def test_collocations_without_documents(odd_documents, no_documents):
     assert phrases.collocations(odd_documents, least=1000).count() == 0
 
 
+@pytest.mark.parametrize("store", [stage, lambda df, name: stage_in_buckets(df, name, "k")])
+def test_stored_steps_leave_no_shuffle_files(spark, store):
+    folder = Path(spark.sparkContext._temp_dir).parents[1]
+    shuffled = lambda: {str(f) for f in folder.glob("blockmgr-*/*/shuffle_*.data")}
+    spark.range(1000).repartition(3, "id").write.format("noop").mode("overwrite").save()
+    before = shuffled()
+    assert before  # this is where they lie
+    stored = store(spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count(), "sevens")
+    until = time.monotonic() + 5
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert stored.count() == 7
+
+
 def test_word_index_counts_every_phrase():
     rng = random.Random(3)
     text = [rng.randint(0, 6) for _ in range(400)]
