@@ -94,8 +94,9 @@ CHUNKS_SQL = (
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Documents as token numbers, the most frequent words first, with the hash and training count of each word."""
-    base, number = TaskContext.get().partitionId() << 24, count()
-    for docs in _lots(batches, size):
+    numbers = count(TaskContext.get().partitionId() << 24)
+
+    def chunk(docs: list[tuple]) -> pa.RecordBatch:
         vocabulary: dict[bytes, int] = defaultdict(count().__next__)
         parts = [np.array([*map(vocabulary.__getitem__, words), vocabulary[END]], np.int64) for _, _, words in docs]
         tokens, lengths = np.concatenate(parts), np.array([len(p) for p in parts], np.int32)
@@ -107,8 +108,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in vocabulary], np.uint64)[order]
         trained = np.bincount(tokens[np.repeat(~held, lengths)], minlength=len(order))
         arrays = lengths, hashes, trained.astype(np.uint32), tokens.astype(np.uint32)
-        row = [base + next(number), len(tokens), int((~held).sum()), [d for d, _, _ in docs], held.tolist(), *map(packed, arrays)]
-        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, CHUNKS.types)], schema=CHUNKS)
+        row = [next(numbers), len(tokens), int((~held).sum()), [d for d, _, _ in docs], held.tolist(), *map(packed, arrays)]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, CHUNKS.types)], schema=CHUNKS)
+
+    # map keeps nothing of a chunk while the next one is collected
+    return map(chunk, _lots(batches, size))
 
 
 def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
@@ -287,7 +291,7 @@ def _request(known: Sequences, trained: np.ndarray, starts: np.ndarray, length:
     before[starts] = -1
     before[~frequent[before]] = -1
     sent, size = (before >= 0) & frequent[known.place], len(known.times)
-    keys, found = np.unique(before[sent] * size + known.place[sent], return_inverse=True)
+    keys, found = np.unique(before[sent].astype(np.int64) * size + known.place[sent], return_inverse=True)
     context, last = np.divmod(keys, size)
 
     contexts = np.unique(before[before >= 0])
@@ -302,7 +306,7 @@ def _request(known: Sequences, trained: np.ndarray, starts: np.ndarray, length:
     entry = _inverse(order)[firsts[own] + piece]
     sequences = np.argsort(entry, kind="stable")
 
-    place = np.full(len(before), -1)
+    place = np.full(len(before), -1, np.int32)
     place[sent] = _inverse(sequences)[found]
     times = np.bincount(found[trained[sent]], minlength=len(keys))[sequences]
     runs = np.bincount(entry, minlength=len(order))
@@ -339,7 +343,7 @@ class Reading:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.real = np.ones(len(tokens) + len(self.lengths), bool)
         self.real[self.starts] = False
-        self.tokens = np.full(len(self.real), len(order))
+        self.tokens = np.full(len(self.real), len(order), np.int32)
         self.tokens[self.real] = tokens
         self.trained = np.repeat(~np.array(row["held_out"]), self.lengths)
         self.chance = model.unigrams.probability(self.totals)[self.tokens]
@@ -398,21 +402,24 @@ def sequence_totals(chunks: DataFrame, model: Model, length: int) -> DataFrame:
     names = "contexts", "runs", "words", "counts", "times"
     sent = pa.schema([("part", pa.int32()), ("chunk", pa.int64())] + [(n, pa.binary()) for n in names])
 
+    def requests_of(row: dict) -> pa.Table:
+        reading = Reading(row, model)
+        asked, known, rows = reading.request(length), reading.known, []
+        for part, entries, own in asked.slices():
+            words = known.words[asked.last[own], -1]
+            arrays = (
+                packed(known.words[asked.contexts[entries]].T),
+                packed(asked.runs[entries].astype(np.uint32)),
+                packed(words),
+                packed_along(known.times[asked.last[own]], words),
+                packed(asked.times[own].astype(np.uint32)),
+            )
+            rows.append((part, row["chunk"], *arrays))
+        return _table(sent, rows)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            reading = Reading(row, model)
-            asked, known, rows = reading.request(length), reading.known, []
-            for part, entries, own in asked.slices():
-                words = known.words[asked.last[own], -1]
-                arrays = (
-                    packed(known.words[asked.contexts[entries]].T),
-                    packed(asked.runs[entries].astype(np.uint32)),
-                    packed(words),
-                    packed_along(known.times[asked.last[own]], words),
-                    packed(asked.times[own].astype(np.uint32)),
-                )
-                rows.append((part, row["chunk"], *arrays))
-            yield from _table(sent, rows).to_batches()
+            yield from requests_of(row).to_batches()
 
     def add(rows: pa.Table) -> pa.Table:
         part, chunks = rows.column(0)[0].as_py(), rows.column(1).to_pylist()

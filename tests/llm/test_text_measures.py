@@ -6,9 +6,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -181,6 +184,28 @@ def test_language_model_of_phrases_that_get_rarer_steadily(spark):
     assert math.isclose(known.score, expected, rel_tol=1e-9)
 
 
+def test_language_model_keeps_no_chunk_while_it_collects_the_next(monkeypatch):
+    monkeypatch.setattr(ngram_model.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 2))
+    held = []
+
+    def batches():
+        for i in range(4):
+            held.append(tracemalloc.get_traced_memory()[0])
+            texts = [" ".join(f"w{i}x{k}x{j}" for j in range(100)).encode() for k in range(300)]
+            yield pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "held_out": [False] * 300, "text": texts})
+
+    numbers_of = lambda: [chunk.column("chunk")[0].as_py() for chunk in ngram_model._chunks(batches(), 30_300)]
+    numbers_of()  # loads what pyarrow needs
+    held.clear()
+    tracemalloc.start()
+    try:
+        numbers = numbers_of()
+    finally:
+        tracemalloc.stop()
+    assert numbers == [(2 << 24) + i for i in range(4)]
+    assert held[-1] - held[0] < 1_000_000  # the words of one chunk alone take more
+
+
 def test_block_max_search_is_exact():
     rng = random.Random(9)
 
