@@ -17,11 +17,11 @@ what has frequent parts is sent on in longer sequences, since nothing longer can
 be more frequent than its parts. Contexts that hold much of the corpus are split
 over several partitions; what the answers say about a context adds up. The chunks
 are stored in buckets, so that answers come to them and the texts never move.
+Answers that later steps read again are stored in the same buckets.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -35,8 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.tables import stage
-from accesslens.sources.stores import scratch_path
+from accesslens.llm.tables import stage, stage_in_buckets, temporary_folder
 
 #: Tokens of a chunk, about.
 CHUNK = 1_000_000
@@ -75,6 +74,16 @@ def unpacked_along(data: bytes, kind: type, ids: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each different key stands, in the order of the keys, and each key's place in that order."""
+    order = np.argsort(keys)
+    ordered, new = keys[order], np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], place
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """One chunk after the other, so that only one is unpacked at a time."""
     for batch in batches:
@@ -96,18 +105,15 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     """Documents as token numbers, the most frequent words first, with the hash and training count of each word."""
     numbers = count(TaskContext.get().partitionId() << 24)
 
-    def chunk(docs: list[tuple]) -> pa.RecordBatch:
-        vocabulary: dict[bytes, int] = defaultdict(count().__next__)
-        parts = [np.array([*map(vocabulary.__getitem__, words), vocabulary[END]], np.int64) for _, _, words in docs]
-        tokens, lengths = np.concatenate(parts), np.array([len(p) for p in parts], np.int32)
+    def chunk(lot: tuple[dict[bytes, int], list[tuple]]) -> pa.RecordBatch:
+        vocabulary, docs = lot
+        tokens, lengths = np.concatenate([t for _, _, t in docs]), np.array([len(t) for _, _, t in docs], np.int32)
         held = np.array([h for _, h, _ in docs])
         order = np.argsort(-np.bincount(tokens), kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        tokens = rank[tokens]
+        tokens = _inverse(order).astype(np.uint32)[tokens]
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in vocabulary], np.uint64)[order]
         trained = np.bincount(tokens[np.repeat(~held, lengths)], minlength=len(order))
-        arrays = lengths, hashes, trained.astype(np.uint32), tokens.astype(np.uint32)
+        arrays = lengths, hashes, trained.astype(np.uint32), tokens
         row = [next(numbers), len(tokens), int((~held).sum()), [d for d, _, _ in docs], held.tolist(), *map(packed, arrays)]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, CHUNKS.types)], schema=CHUNKS)
 
@@ -115,18 +121,20 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     return map(chunk, _lots(batches, size))
 
 
-def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
-    docs, tokens = [], 0
+def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[dict[bytes, int], list[tuple]]]:
+    """Documents of about ``size`` tokens in all, with a number for each different word; only these are kept as text."""
+    vocabulary, docs, tokens = defaultdict(count().__next__), [], 0
     for batch in batches:
         for doc_id, held_out, text in zip(*batch.columns):
             words = (text.as_py() or b"").lower().split()
-            docs.append((doc_id.as_py(), bool(held_out.as_py()), words))
-            tokens += len(words) + 1
+            words.append(END)
+            docs.append((doc_id.as_py(), bool(held_out.as_py()), np.fromiter(map(vocabulary.__getitem__, words), np.uint32, len(words))))
+            tokens += len(words)
             if tokens >= size:
-                yield docs
-                docs, tokens = [], 0
+                yield vocabulary, docs
+                vocabulary, docs, tokens = defaultdict(count().__next__), [], 0
     if docs:
-        yield docs
+        yield vocabulary, docs
 
 
 def least_times(length: int) -> int:
@@ -163,6 +171,10 @@ class Discounts(NamedTuple):
         counts[small] *= self.values[counts[small].astype(int) - 1]
         return counts
 
+    def lost(self, rare: np.ndarray) -> np.ndarray:
+        """What is taken from counts of which ``rare[r - 1]`` are r, in all."""
+        return (np.arange(1, TRUSTED + 1) * (1 - self.values)) @ rare
+
 
 class Unigrams(NamedTuple):
     tokens: int
@@ -189,9 +201,16 @@ def _frequencies(totals: np.ndarray) -> list[int]:
     return np.bincount(totals[(totals > 0) & (totals <= TRUSTED + 1)], minlength=TRUSTED + 2)[1:].tolist()
 
 
-def _sums(answers: DataFrame) -> np.ndarray:
+def _gathered(answers: DataFrame, name: str, *columns: str) -> DataFrame:
+    """All answers to each chunk in one row; the row without a chunk has the partitions' statistics."""
+    own = F.sort_array(F.collect_list(F.struct("part", *columns)))
+    return answers.groupBy("chunk").agg(own.alias(name), F.collect_list("stats").alias("stats"))
+
+
+def _sums(gathered: DataFrame) -> np.ndarray:
     """The partitions' statistics, added up."""
-    rows = answers.where("stats is not null").select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
+    stats = gathered.where("chunk is null").select(F.explode("stats").alias("stats"))
+    rows = stats.select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
     return np.array([total for _, total in sorted(rows)], np.int64)
 
 
@@ -227,7 +246,7 @@ def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
     def add(rows: pa.Table) -> pa.Table:
         part, chunks_, words, counts = (c.to_pylist() for c in rows.columns)
         words = [unpacked(w, np.uint64) for w in words]
-        known, place = np.unique(np.concatenate(words), return_inverse=True)
+        known, place = distinct(np.concatenate(words))
         totals = np.bincount(place, np.concatenate([unpacked(c, np.uint32) for c in counts]), len(known)).astype(np.int64)
         ids = np.empty_like(totals)
         ids[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * parts + part[0] + 1
@@ -238,7 +257,29 @@ def word_totals(chunks: DataFrame, parts: int) -> DataFrame:
 
     sent = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
     requests = chunks.select("chunk", "words", "counts").mapInArrow(send, "part int, chunk long, words binary, counts binary")
-    return stage(requests.groupBy("part").applyInArrow(add, "chunk long, part int, totals binary, ids binary, stats array<long>"), "word-totals")
+    return requests.groupBy("part").applyInArrow(add, "chunk long, part int, totals binary, ids binary, stats array<long>")
+
+
+NUMBERED = pa.schema(
+    [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))]
+    + [(name, pa.binary()) for name in ("lengths", "tokens", "ids", "totals")]
+)
+NUMBERED_SQL = "chunk long, doc_ids array<long>, held_out array<boolean>, lengths binary, tokens binary, ids binary, totals binary"
+
+
+def numbered(chunks: DataFrame, totals: DataFrame, parts: int) -> DataFrame:
+    """Chunks with the numbers and counts that their words have in the corpus, in place of hashes."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            back = _inverse(_word_order(unpacked(row["words"], np.uint64), parts)[1])
+            own = [unpacked(a["ids"], np.int64) for a in row["answers"]]
+            counts = np.concatenate([unpacked_along(a["totals"], np.int64, x) for a, x in zip(row["answers"], own)])[back]
+            ids = np.concatenate(own)[back]
+            values = *(row[c] for c in NUMBERED.names[:5]), packed(ids), packed_along(counts, ids)
+            yield from _table(NUMBERED, [values]).to_batches()
+
+    return chunks.drop("counts", "n_tokens", "n_trained").join(totals.drop("stats"), "chunk").mapInArrow(number, NUMBERED_SQL)
 
 
 def _word_order(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -291,24 +332,28 @@ def _request(known: Sequences, trained: np.ndarray, starts: np.ndarray, length:
     before[starts] = -1
     before[~frequent[before]] = -1
     sent, size = (before >= 0) & frequent[known.place], len(known.times)
-    keys, found = np.unique(before[sent].astype(np.int64) * size + known.place[sent], return_inverse=True)
-    context, last = np.divmod(keys, size)
-
-    contexts = np.unique(before[before >= 0])
+    keys = before[sent].astype(np.int64) * size + known.place[sent]
+    first, found = distinct(keys)
+    context, last = np.divmod(keys[first], size)
+    del keys
+
+    asked = np.zeros(size, bool)
+    asked[before[before >= 0]] = True
+    contexts = np.flatnonzero(asked)
     pieces = np.minimum(known.times[contexts] // hot + 1, parts)
     firsts = np.cumsum(pieces) - pieces
     owner = np.repeat(np.arange(len(contexts)), pieces)
     home = (mixed(*known.words[contexts].T) % np.uint64(parts)).astype(np.int64)
     part = (home[owner] + np.arange(len(owner)) - firsts[owner]) % parts
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((known.words[contexts, 0][owner], part))  # neighbours with near numbers take little room
     own = np.searchsorted(contexts, context)
     piece = (mixed(known.words[last, -1]) % pieces[own].astype(np.uint64)).astype(np.int64)
     entry = _inverse(order)[firsts[own] + piece]
-    sequences = np.argsort(entry, kind="stable")
+    sequences = np.sort(entry * len(entry) + np.arange(len(entry))) % max(1, len(entry))  # by entry, else as they are
 
     place = np.full(len(before), -1, np.int32)
     place[sent] = _inverse(sequences)[found]
-    times = np.bincount(found[trained[sent]], minlength=len(keys))[sequences]
+    times = np.bincount(found[trained[sent]], minlength=len(first))[sequences]
     runs = np.bincount(entry, minlength=len(order))
     return Request(part[order], contexts[owner[order]], runs, context[sequences], last[sequences], times, before, place)
 
@@ -334,16 +379,13 @@ class Reading:
 
     def __init__(self, row: dict, model: Model):
         self.model, self.lengths = model, unpacked(row["lengths"], np.int32) + 1
-        tokens, order = unpacked(row["tokens"], np.uint32), _word_order(unpacked(row["words"], np.uint64), model.parts)[1]
-        self.totals, ids = np.empty(len(order) + 1, np.int64), np.empty(len(order) + 1, np.int64)
-        own = [unpacked(a["ids"], np.int64) for a in row["answers_1"]]
-        ids[order] = np.concatenate(own)
-        self.totals[order] = np.concatenate([unpacked_along(a["totals"], np.int64, x) for a, x in zip(row["answers_1"], own)])
-        self.totals[-1], ids[-1] = model.trained_docs, 0
+        tokens, ids = unpacked(row["tokens"], np.uint32), unpacked(row["ids"], np.int64)
+        self.totals = np.append(unpacked_along(row["totals"], np.int64, ids), model.trained_docs)
+        ids = np.append(ids, 0)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.real = np.ones(len(tokens) + len(self.lengths), bool)
         self.real[self.starts] = False
-        self.tokens = np.full(len(self.real), len(order), np.int32)
+        self.tokens = np.full(len(self.real), len(ids) - 1, np.int32)
         self.tokens[self.real] = tokens
         self.trained = np.repeat(~np.array(row["held_out"]), self.lengths)
         self.chance = model.unigrams.probability(self.totals)[self.tokens]
@@ -357,15 +399,14 @@ class Reading:
 
     def _learn(self, asked: Request, answers: list[dict], length: int) -> None:
         """Take each token's probability from sequences of ``length`` words where they are seen; back off elsewhere."""
-        known, discounts = self.known, self.model.discounts[length - 1]
+        known, (shorter, discounts) = self.known, self.model.discounts[length - 2 : length]
         times = np.concatenate([np.zeros(0, np.int64), *(unpacked(a["times"], np.uint32) for a in answers)]).astype(np.int64)
-        cut = np.arange(1, TRUSTED + 1) * (1 - discounts.values)  # what each count loses
         left, lost, covered = known.times.astype(float), np.zeros(len(known.times)), np.zeros(len(known.times))
         for answer, (_, entries, _) in zip(answers, asked.slices()):
             own = asked.contexts[entries]
             left[own] -= unpacked(answer["kept"], np.int64)
-            lost[own] += unpacked(answer["rare"], np.uint32).reshape(-1, TRUSTED) @ cut
-            covered[own] += unpacked(answer["covered"], np.float64)
+            lost[own] += discounts.lost(unpacked(answer["rare"], np.uint32).reshape(TRUSTED, -1))
+            covered[own] += unpacked(answer["shorter_kept"], np.int64) - shorter.lost(unpacked(answer["shorter_rare"], np.uint32).reshape(TRUSTED, -1))
         left += lost
         all_trusted = left == 0  # then one unseen word is taken as seen, to leave it some probability
         after = np.maximum(1, known.times + all_trusted)
@@ -383,22 +424,23 @@ class Reading:
         return np.add.reduceat(np.where(self.real, values, 0), self.starts)
 
 
+ANSWERS = "times", "rare", "kept", "shorter_rare", "shorter_kept"
 ANSWER = pa.schema(
     [("chunk", pa.int64()), ("part", pa.int32())]
-    + [(name, pa.binary()) for name in ("times", "rare", "kept", "covered")]
+    + [(name, pa.binary()) for name in ANSWERS]
     + [("stats", pa.list_(pa.int64()))]
 )
-ANSWER_SQL = "chunk long, part int, times binary, rare binary, kept binary, covered binary, stats array<long>"
+ANSWER_SQL = "chunk long, part int, " + ", ".join(f"{name} binary" for name in ANSWERS) + ", stats array<long>"
 
 
 def sequence_totals(chunks: DataFrame, model: Model, length: int) -> DataFrame:
     """For each chunk and part, how often the chunk's sequences of ``length`` words were seen in training.
 
     And of each context: how many different words followed it 1, 2, ... TRUSTED
-    times, how often seen ones did in all, and their discounted counts after the
-    context without its first word, added up.
+    times and how often seen ones did in all, and the same of the counts that
+    these words have after the context without its first word.
     """
-    least, shorter = least_times(length), model.discounts[length - 2]
+    least = least_times(length)
     names = "contexts", "runs", "words", "counts", "times"
     sent = pa.schema([("part", pa.int32()), ("chunk", pa.int64())] + [(n, pa.binary()) for n in names])
 
@@ -408,7 +450,7 @@ def sequence_totals(chunks: DataFrame, model: Model, length: int) -> DataFrame:
         for part, entries, own in asked.slices():
             words = known.words[asked.last[own], -1]
             arrays = (
-                packed(known.words[asked.contexts[entries]].T),
+                packed(np.diff(known.words[asked.contexts[entries]].T, prepend=0)),
                 packed(asked.runs[entries].astype(np.uint32)),
                 packed(words),
                 packed_along(known.times[asked.last[own]], words),
@@ -423,29 +465,40 @@ def sequence_totals(chunks: DataFrame, model: Model, length: int) -> DataFrame:
 
     def add(rows: pa.Table) -> pa.Table:
         part, chunks = rows.column(0)[0].as_py(), rows.column(1).to_pylist()
-        kinds = {"contexts": np.int64, "runs": np.uint32, "words": np.int64, "times": np.uint32}
-        contexts, runs, words, times = ([unpacked(x, k) for x in rows.column(name).to_pylist()] for name, k in kinds.items())
-        counts = [unpacked_along(x, np.int64, w) for x, w in zip(rows.column("counts").to_pylist(), words)]
-        contexts, sizes = [mixed(*c.reshape(length - 1, -1)) for c in contexts], [len(w) for w in words]
-        context = np.repeat(np.concatenate(contexts), np.concatenate(runs))
-        _, first, place = np.unique(mixed(context, np.concatenate(words)), return_index=True, return_inverse=True)
-        totals = np.bincount(place, np.concatenate(times), len(first)).astype(np.int64)
+        column = lambda name, kind: [unpacked(x.as_py(), kind) for x in rows.column(name)]
+        contexts = [mixed(*np.cumsum(c.reshape(length - 1, -1), 1)) for c in column("contexts", np.int64)]
+        words = column("words", np.int64)
+        sizes = [len(w) for w in words]
+        counts = np.concatenate([unpacked_along(x.as_py(), np.int64, w) for x, w in zip(rows.column("counts"), words)])
+        context = np.repeat(np.concatenate(contexts), np.concatenate(column("runs", np.uint32)))
+        keys = mixed(context, np.concatenate(words))
+        del words
+        first, place = distinct(keys)
+        del keys
+        totals = np.bincount(place, np.concatenate(column("times", np.uint32)), len(first)).astype(np.int64)
         seen = totals >= least
-        known, at = np.unique(context[first[seen]], return_inverse=True)
-        nothing = len(known)  # the place of contexts that no seen word follows
-        covered = np.bincount(at, shorter(np.concatenate(counts)[first[seen]]), nothing + 1)
-        kept = np.bincount(at, totals[seen], nothing + 1).astype(np.int64)
-        rare = np.stack([np.bincount(at[totals[seen] == r], minlength=nothing + 1) for r in range(1, TRUSTED + 1)], 1).astype(np.uint32)
+        context, counts = context[first[seen]], counts[first[seen]]
+        one, at = distinct(context)
+        known, nothing = context[one], len(one)  # nothing: the place of contexts that no seen word follows
+        rare, kept = _by_context(at, totals[seen], nothing + 1)
+        shorter_rare, shorter_kept = _by_context(at, counts, nothing + 1)
+        del first, context, counts, at
         answers = []
         for chunk, own, of_chunk in zip(chunks, contexts, np.split(place, np.cumsum(sizes)[:-1])):
             where = np.searchsorted(known, own)
             where[np.append(known, 0)[where] != own] = nothing
-            arrays = totals[of_chunk].astype(np.uint32), rare[where], kept[where], covered[where]
+            arrays = totals[of_chunk].astype(np.uint32), rare[:, where], kept[where], shorter_rare[:, where], shorter_kept[where]
             answers.append((chunk, part, *map(packed, arrays), None))
-        return _table(ANSWER, [*answers, (None, part, None, None, None, None, _frequencies(totals[seen]))])
+        return _table(ANSWER, [*answers, (None, part, *[None] * len(ANSWERS), _frequencies(totals[seen]))])
 
     requests = chunks.drop("doc_ids").mapInArrow(send, "part int, chunk long, " + ", ".join(f"{n} binary" for n in names))
-    return stage(requests.groupBy("part").applyInArrow(add, ANSWER_SQL), "sequence-totals")
+    return requests.groupBy("part").applyInArrow(add, ANSWER_SQL)
+
+
+def _by_context(context: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each context, how many of its counts are 1, 2, ... TRUSTED, and the sum of all."""
+    rare = [np.bincount(context[counts == r], minlength=size).astype(np.uint32) for r in range(1, TRUSTED + 1)]
+    return np.stack(rare), np.bincount(context, counts, size).astype(np.int64)
 
 
 SCORES = pa.schema(
@@ -470,10 +523,6 @@ def _score(row: dict, model: Model) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, SCORES.types)], schema=SCORES)
 
 
-def _answers(table: DataFrame, name: str, *columns: str) -> DataFrame:
-    return table.where("chunk is not null").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", *columns))).alias(name))
-
-
 def katz_scores(docs: DataFrame, order: int = 3, chunk_tokens: int = CHUNK) -> DataFrame:
     """Per document of ``docs`` (doc_id, held_out, text): its log10 probability under the model.
 
@@ -488,39 +537,41 @@ def katz_scores(docs: DataFrame, order: int = 3, chunk_tokens: int = CHUNK) -> D
     sequences are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    name, path = f"chunks_{uuid.uuid4().hex}", scratch_path(spark, "chunks")
-    rows = docs.select(F.col("doc_id").cast("long"), "held_out", F.col("text").cast("binary")).mapInArrow(lambda batches: _chunks(batches, chunk_tokens), CHUNKS_SQL)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.bucketBy(buckets, "chunk").option("path", path).option("compression", "none").saveAsTable(name)
+    rows = docs.select(F.col("doc_id").cast("long"), "held_out", F.col("text").cast("binary"))
     usual_batch = spark.conf.get(BATCH_OPTION)
+    spark.conf.set(BATCH_OPTION, BATCH)
     try:
-        spark.conf.set(BATCH_OPTION, BATCH)
-        chunks = spark.table(name)
-        n_tokens, trained_docs = chunks.agg(F.sum("n_tokens"), F.sum("n_trained")).first()
-        parts = max(8, (n_tokens or 0) // PARTITION)
-        words = word_totals(chunks, parts)
-        stats = _sums(words)
-        if not len(stats):
-            return spark.createDataFrame([], SCORES_SQL)
-        unigrams = Unigrams.of(stats)
-        model = Model(unigrams, (unigrams.discounts,), int(stats[0]), trained_docs, parts)
-        known = chunks.drop("counts", "n_tokens", "n_trained").join(_answers(words, "answers_1", "totals", "ids"), "chunk")
-        for length in range(2, order + 1):
-            totals = sequence_totals(known, model, length)
-            types = np.zeros(TRUSTED + 2, np.int64)
-            seen = _sums(totals)
-            types[1 : len(seen) + 1] = seen
-            model = model._replace(discounts=(*model.discounts, Discounts.of(types, least_times(length))))
-            known = known.join(_answers(totals, f"answers_{length}", "times", "rare", "kept", "covered"), "chunk", "left")
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                yield _score(row, model)
-
-        return stage(known.mapInArrow(score, SCORES_SQL), "scores")
+        with temporary_folder(spark, "language-model") as folder:
+            with temporary_folder(spark, "chunks") as read:
+                chunks = stage_in_buckets(rows.mapInArrow(lambda batches: _chunks(batches, chunk_tokens), CHUNKS_SQL), "chunks", "chunk", read)
+                n_tokens, trained_docs = chunks.agg(F.sum("n_tokens"), F.sum("n_trained")).first()
+                if not n_tokens:
+                    return spark.createDataFrame([], SCORES_SQL)
+                parts = max(8, n_tokens // PARTITION)
+                words = _gathered(stage(word_totals(chunks, parts), "word-totals", read), "answers", "totals", "ids")
+                stats = _sums(words)
+                known = stage_in_buckets(numbered(chunks, words, parts), "numbered", "chunk", folder)
+            unigrams = Unigrams.of(stats)
+            model = Model(unigrams, (unigrams.discounts,), int(stats[0]), trained_docs, parts)
+            for length in range(2, order + 1):
+                name, found = f"answers_{length}", sequence_totals(known, model, length)
+                if length < order:
+                    found = stage_in_buckets(_gathered(found, name, *ANSWERS), name, "chunk", folder)
+                else:  # read once more only
+                    found = _gathered(stage(found, name, folder), name, *ANSWERS)
+                types = np.zeros(TRUSTED + 2, np.int64)
+                seen = _sums(found)
+                types[1 : len(seen) + 1] = seen
+                model = model._replace(discounts=(*model.discounts, Discounts.of(types, least_times(length))))
+                known = known.join(found.drop("stats"), "chunk", "left")
+
+            def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for row in _rows(batches):
+                    yield _score(row, model)
+
+            return stage(known.mapInArrow(score, SCORES_SQL), "scores")
     finally:
         spark.conf.set(BATCH_OPTION, usual_batch)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 SCORES_SQL = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

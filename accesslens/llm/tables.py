@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.plans.tables import table
-from accesslens.sources.stores import scratch_path
+from accesslens.sources.stores import remove_own_path, scratch_path
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,29 +37,40 @@ def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(CLEANUP_OPTION, usual)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as a Parquet table in the shared checkpoint folder and read back.
+@contextmanager
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for tables that nobody needs afterwards."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        remove_own_path(spark, path)
+
+
+def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared checkpoint folder, or in ``folder``, and read back.
 
     What follows reads the stored rows, so random row orders are fixed from
     here on and a lost executor never repeats the work before this point.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = f"{folder}/{name}" if folder else scratch_path(spark, name)
     with shuffles_deleted(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stage_in_buckets(df: DataFrame, name: str, column: str) -> DataFrame:
+def stage_in_buckets(df: DataFrame, name: str, column: str, folder: str | None = None) -> DataFrame:
     """Like :func:`stage`, with equal values of ``column`` in one bucket, so that joins on it leave these rows where they are.
 
     Buckets are known through a table's name alone. The name is dropped at once; the files stay.
     """
     spark = df.sparkSession
     table_name = f"staged_{uuid.uuid4().hex}"
+    path = f"{folder}/{name}" if folder else scratch_path(spark, name)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with shuffles_deleted(spark):
-        df.write.bucketBy(buckets, column).option("path", scratch_path(spark, name)).option("compression", "zstd").saveAsTable(table_name)
+        df.write.bucketBy(buckets, column).option("path", path).option("compression", "zstd").saveAsTable(table_name)
     stored = spark.table(table_name)
     spark.sql(f"DROP TABLE {table_name}")
     return stored

@@ -16,7 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from accesslens.llm import ngram_model, quality, token_counts, toxicity
+from accesslens.llm import ngram_model, quality, tables, token_counts, toxicity
 from accesslens.llm.tables import stage
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -206,6 +206,31 @@ def test_language_model_keeps_no_chunk_while_it_collects_the_next(monkeypatch):
     assert held[-1] - held[0] < 1_000_000  # the words of one chunk alone take more
 
 
+def test_language_model_collects_words_as_numbers(monkeypatch):
+    monkeypatch.setattr(ngram_model.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    held, words = [], [f"word{i}" for i in range(100)]
+
+    def batches():
+        for _ in range(4):
+            held.append(tracemalloc.get_traced_memory()[0])
+            yield pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "held_out": [False] * 100, "text": [" ".join(words * 10).encode()] * 100})
+
+    tracemalloc.start()
+    try:
+        (chunk,) = ngram_model._chunks(batches(), 1_000_000)
+    finally:
+        tracemalloc.stop()
+    assert chunk.column("n_tokens")[0].as_py() == 4 * 100 * 1001
+    assert held[-1] - held[1] < 8 * 200_000  # a word as text takes over 40 bytes
+
+
+def test_language_model_leaves_only_its_scores_in_storage(spark, odd_documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "scratch_path", lambda _, name: str(tmp_path / name))
+    held = odd_documents.select("doc_id", F.lit(False).alias("held_out"), "text")
+    assert ngram_model.katz_scores(held).count() == held.count()
+    assert [p.name for p in tmp_path.iterdir()] == ["scores"]
+
+
 def test_block_max_search_is_exact():
     rng = random.Random(9)
 
