frequent_click_paths: a visit travels once, its paths are told apart in its row

Symptom: the job shuffled many times its input, as every request moved five times before paths were counted, and all visits moved again for each path length.
Evidence: over 0.05 GB of log lines 395 MB were shuffled; 104 MB of it were the same visits, sent once per path length, and 161 MB went into seconds, sessions and hours.
Fix: requests are grouped at once by client and half hour, a span that never holds the end of a visit, and sessions are found from the first and last time of each; a usual visit then is one row, whose repeated paths are dropped within the row. Visits of over 10,000 pages stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1252 -> 1119 s, shuffle 3.77 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.69 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 474 -> 638 MB; at 6 GB of input CPU 5767 -> 4355 s, shuffle 21.34 -> 11.75 GB, spill 4.28 -> 0.00 GB, read 4.99 -> 4.03 GB, longest task 53 -> 30 s, peak JVM execution memory of a task 1649 -> 772 MB; with hot keys, at 1 GB of input CPU 1497 -> 985 s, shuffle 3.77 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.69 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 474 -> 638 MB.

@@ -4,9 +4,10 @@ Paths are grown step by step. A path can only be frequent if its beginning is,
 so each round counts only paths that begin with a frequent one of the round
 before. There is no limit on length.
 
-A busy client's requests are never gathered in one task: a row holds an hour of
-a visit, and the few steps that follow in later hours. So every path is found
-within one row, and the steps stay where they are from round to round.
+A usual visit is one row with all its steps, so its paths are told apart within
+the row, and only their counts are shuffled. A busy client's requests are never
+gathered in one task: a row holds a short stretch of such a visit, and the few
+steps that follow in later stretches.
 """
 
 from __future__ import annotations
@@ -20,62 +21,80 @@ from accesslens.operators.reports import timed_aggregate
 from accesslens.operators.sessions import DEFAULT_GAP_SECONDS, assign_sessions
 
 VISIT = ["ip", "session_start"]
-HOUR = 3_600_000_000
-#: Steps of later hours that a row has at first; longer paths double them.
+#: Steps of later stretches that a row of a busy visit has at first; longer paths double them.
 LATER_STEPS = 8
-#: Visits of more steps are spread over tasks by the hour.
-BUSY_STEPS = 100_000
+#: Visits of more pages are spread over tasks by the stretch.
+BUSY_STEPS = 10_000
 
 
-def hourly_pages(seconds: DataFrame) -> DataFrame:
-    """``seconds`` (ip, session_start, timestamp, pages) as one row for each hour of a visit: its ``pages`` by time, then by page."""
-    hour = F.floor(F.unix_micros("timestamp") / HOUR).alias("_hour")
-    in_order = F.sort_array(F.collect_list(F.struct("timestamp", F.sort_array("pages").alias("pages"))))
-    return seconds.where(F.size("pages") > 0).groupBy(*VISIT, hour).agg(F.flatten(in_order["pages"]).alias("pages"))
+def short_stretches(rows: DataFrame, gap_seconds: int) -> DataFrame:
+    """``rows`` (ip, timestamp, page) as one row for each client and ``gap_seconds`` of time: first and last time, and ``pages`` by time, then by page.
+
+    No pause within such a stretch is longer than the gap, so it is part of one visit.
+    """
+    stretch = F.floor(F.unix_micros("timestamp") / max(gap_seconds * 1_000_000, 1)).alias("_stretch")
+    opened = F.collect_set(F.when(F.col("page").isNotNull(), F.struct("timestamp", "page")))
+    pages = F.sort_array(opened)["page"].alias("pages")
+    return timed_aggregate(rows, ["ip", stretch], [F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), pages])
+
+
+def stretches_of_visits(stretches: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each of the ``stretches`` with its visit: ip, session_start, timestamp, pages; and a row without pages if it has a later time."""
+    first = F.struct(F.col("first").alias("timestamp"), "pages")
+    last = F.struct(F.col("last").alias("timestamp"), F.lit(None).cast("array<string>").alias("pages"))
+    times = F.array_compact(F.array(first, F.when(F.col("last") > F.col("first"), last)))
+    return assign_sessions(stretches.select("ip", F.inline(times)), gap_seconds)
+
+
+def new_steps(rows: DataFrame) -> DataFrame:
+    """``rows`` without pages that are equal to the one just before in the same row."""
+    return rows.withColumn("pages", F.filter("pages", lambda page, i: ~F.get("pages", i - 1).eqNullSafe(page)))
 
 
-def new_steps(hours: DataFrame) -> DataFrame:
-    """``hours`` without pages that are equal to the one just before in the same hour."""
-    return hours.withColumn("pages", F.filter("pages", lambda page, i: ~F.get("pages", i - 1).eqNullSafe(page)))
+def whole_visits(stretches: DataFrame) -> DataFrame:
+    """``stretches`` as one row for each visit, in the form of :func:`with_later_steps`."""
+    in_order = F.sort_array(F.collect_list(F.struct("timestamp", "pages")))
+    visits = new_steps(stretches.groupBy(*VISIT).agg(F.flatten(in_order["pages"]).alias("pages")))
+    return visits.select(*VISIT, F.col("pages").alias("steps"), F.size("pages").alias("own"), F.lit(False).alias("busy"))
 
 
-def with_later_steps(hours: DataFrame, n: int) -> DataFrame:
-    """Rows (ip, session_start, steps, own, busy): the ``own`` steps of an hour and the next ``n`` of the visit.
+def with_later_steps(stretches: DataFrame, n: int) -> DataFrame:
+    """Rows (ip, session_start, steps, own, busy): the ``own`` steps of a stretch and the next ``n`` of the visit.
 
-    The first page of an hour is no new step if the visit's hour before ended with it.
+    The first page of a stretch is no new step if the visit's stretch before ended with it.
     """
-    by_hour = Window.partitionBy(*VISIT).orderBy("_hour")
-    edges = hours.select(*VISIT, "_hour", F.slice("pages", 1, n + 1).alias("_first"), F.element_at("pages", -1).alias("_last"), F.size("pages").alias("_size"))
-    goes_on = F.lag("_last").over(by_hour).eqNullSafe(F.get("_first", F.lit(0)))
+    by_time = Window.partitionBy(*VISIT).orderBy("timestamp")
+    edges = stretches.select(*VISIT, "timestamp", F.slice("pages", 1, n + 1).alias("_first"), F.element_at("pages", -1).alias("_last"), F.size("pages").alias("_size"))
+    goes_on = F.lag("_last").over(by_time).eqNullSafe(F.get("_first", F.lit(0)))
     edges = edges.withColumn("_skip", goes_on.cast("int")).where("_size > _skip")
     edges = edges.withColumn("_first", F.slice("_first", F.col("_skip") + 1, F.lit(n)))
-    later = F.slice(F.flatten(F.collect_list("_first").over(by_hour.rowsBetween(1, n))), 1, n)
-    new = F.col("_size") - F.col("_skip")
-    busy = F.sum(new).over(Window.partitionBy(*VISIT)) > BUSY_STEPS
-    edges = edges.select(*VISIT, "_hour", "_skip", new.alias("own"), later.alias("_later"), busy.alias("busy"))
+    later = F.slice(F.flatten(F.collect_list("_first").over(by_time.rowsBetween(1, n))), 1, n)
+    edges = edges.select(*VISIT, "timestamp", "_skip", (F.col("_size") - F.col("_skip")).alias("own"), later.alias("_later"))
     own = F.slice("pages", F.col("_skip") + 1, F.col("own"))
-    return hours.join(edges, [*VISIT, "_hour"]).select(*VISIT, F.concat(own, "_later").alias("steps"), "own", "busy")
+    return stretches.join(edges, [*VISIT, "timestamp"]).select(*VISIT, F.concat(own, "_later").alias("steps"), "own", F.lit(True).alias("busy"))
 
 
 def paths_of(stretches: DataFrame, length: int) -> DataFrame:
-    """All paths of ``length`` steps that begin among a row's own steps, and each without its last step."""
+    """Each row's different paths of ``length`` steps that begin among its own steps, and each without its last step."""
     last = F.least("own", F.size("steps") - (length - 1))
     path = lambda start, n: F.array_join(F.slice("steps", start, F.lit(n)), "\n")
-    paths = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(path(i, length - 1).alias("beginning"), path(i, length).alias("click_path")))
-    return stretches.where(last >= 1).select(*VISIT, F.inline(paths))
+    paths = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(path(i, length).alias("click_path"), path(i, length - 1).alias("beginning")))
+    listed = stretches.where(last >= 1).select(*VISIT, F.sort_array(paths).alias("paths"))
+    repeated = lambda path, i: F.get("paths", i - 1)["click_path"].eqNullSafe(path["click_path"])
+    return listed.select(*VISIT, F.inline(F.filter("paths", lambda path, i: ~repeated(path, i))))
 
 
 def visited_paths(stretches: DataFrame, length: int, beginnings: DataFrame | None) -> DataFrame:
     """Each visit's different paths of ``length`` steps that begin with one of ``beginnings``.
 
-    The short rows of a usual visit are brought together before its paths are listed, not the many paths afterwards.
+    Only the rows of a busy visit can have the same path, so only their paths are compared across tasks.
     """
 
-    def different(some: DataFrame) -> DataFrame:
+    def known(some: DataFrame) -> DataFrame:
         paths = paths_of(some, length)
-        return (paths if beginnings is None else paths.join(beginnings, "beginning", "left_semi")).select("click_path", *VISIT).distinct()
+        return (paths if beginnings is None else paths.join(beginnings, "beginning", "left_semi")).select("click_path", *VISIT)
 
-    return different(stretches.where("not busy").repartition(*VISIT)).union(different(stretches.where("busy")))
+    return known(stretches.where("not busy")).union(known(stretches.where("busy")).distinct())
 
 
 def frequent_click_paths(requests: DataFrame, min_share: float = 0.01, gap_seconds: int = DEFAULT_GAP_SECONDS, hidden: str = "/static/") -> DataFrame:
@@ -87,13 +106,16 @@ def frequent_click_paths(requests: DataFrame, min_share: float = 0.01, gap_secon
     page = url_path(F.col("url"))
     shown = F.when((F.col("url") != "") & ~page.startswith(hidden), page)
     rows = requests.where(F.col("ip") != "").select("ip", "timestamp", shown.alias("page"))
-    seconds = materialize(timed_aggregate(rows, ["ip", "timestamp"], [F.collect_set("page").alias("pages")]))
-    visits = materialize(assign_sessions(seconds, gap_seconds))
-    total = visits.select(*VISIT).distinct().count()
-    hours = materialize(new_steps(materialize(hourly_pages(visits))))
+    visits = materialize(stretches_of_visits(materialize(short_stretches(rows, gap_seconds)), gap_seconds))
+    sizes = materialize(visits.groupBy(*VISIT).agg(F.sum(F.array_size("pages")).alias("size")))
+    total = sizes.count()
+    busy = materialize(sizes.where(F.col("size") > BUSY_STEPS).select(*VISIT))
+    opened = visits.where(F.array_size("pages") > 0)
+    whole = materialize(whole_visits(opened.join(busy, VISIT, "left_anti")))
+    parts = materialize(new_steps(opened.join(busy, VISIT, "left_semi")))
 
     ahead, length = LATER_STEPS, 1
-    stretches = materialize(with_later_steps(hours, ahead))
+    stretches = whole.union(materialize(with_later_steps(parts, ahead)))
     found, beginnings = None, None
     while True:
         visited = visited_paths(stretches, length, beginnings)
@@ -106,4 +128,4 @@ def frequent_click_paths(requests: DataFrame, min_share: float = 0.01, gap_secon
         length, beginnings = length + 1, paths.select(F.col("click_path").alias("beginning"))
         if length > ahead + 1:
             ahead *= 2
-            stretches = materialize(with_later_steps(hours, ahead))
+            stretches = whole.union(materialize(with_later_steps(parts, ahead)))

@@ -18,17 +18,17 @@ from accesslens.plans import batch, tables
 from shared import as_rows
 
 
-def plain_click_paths(requests, share: float) -> set[tuple]:
+def plain_click_paths(requests, share: float, gap: int = 1800) -> set[tuple]:
     """From (ip, timestamp, url)."""
     clients = defaultdict(list)
     for ip, time, url in requests:
         if ip and time:
-            clients[ip].append((time, url.split("?")[0].encode(), url))
+            clients[ip].append((time, (url or "").split("?")[0].encode(), url or ""))
     visits = []
     for rows in clients.values():
         last = None
         for time, page, url in sorted(rows):
-            if last is None or time - last > timedelta(minutes=30):
+            if last is None or time - last > timedelta(seconds=gap):
                 visits.append([])
             last = time
             if url and not page.startswith(b"/static/") and visits[-1][-1:] != [page]:
@@ -88,6 +88,29 @@ def test_visits_meet_before_their_paths_are_listed(spark):
     assert "Exchange" not in plan[: plan.index("Generate")]
 
 
+def test_only_paths_of_busy_visits_are_compared_across_tasks(spark):
+    visits = [("c1", datetime(2025, 2, 2), ["/a", "/b", "/a", "/b", "/a"], 5, False), ("c2", datetime(2025, 2, 2), ["/a"], 1, False)]
+    whole = spark.createDataFrame(visits, "ip string, session_start timestamp, steps array<string>, own int, busy boolean")
+    paths = C.visited_paths(whole, 2, None)
+    assert paths._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(r.click_path for r in paths.collect()) == ["/a\n/b", "/b\n/a"]
+
+
+@pytest.mark.parametrize("gap", [0, 1, 90, 1800])
+def test_click_paths_of_odd_requests(spark, gap):
+    """Made-up requests without a client, time or URL, repeated ones, visits without steps, and pauses as long as the gap."""
+    start = datetime(2025, 2, 2, 0, 29, 59)
+    rows = [(None, start, "/a"), ("", start, "/a"), ("c1", None, "/a"), ("c2", start, None), ("c3", start, "/static/x.css")]
+    for client in ("c4", "c5"):
+        for i, page in enumerate(["/a", "/b?x=1", None, "/b", "/line\nfeed", "/a", "/a"]):
+            rows += [(client, start + timedelta(seconds=i * gap), page)] * 2
+        rows.append((client, start + timedelta(seconds=7 * gap + 1), "/c"))
+    schema = "ip string, timestamp timestamp, url string"
+    got = {(r.click_path, r.steps, r.visits, round(r.share, 9)) for r in C.frequent_click_paths(spark.createDataFrame(rows, schema), 0.1, gap).collect()}
+    assert got == plain_click_paths(rows, 0.1, gap) and (got or not gap)
+    assert not C.frequent_click_paths(spark.createDataFrame([], schema), 0.1, gap).collect()
+
+
 def plain_cuts(counts: list[int], shortest: int, cut_cost: float) -> list[int]:
     """All beginnings of every stretch are tried."""
     best = {0: (-cut_cost, 0, [])}
