url_traffic_shifts: places of cuts are searched ten minutes at a time

Symptom: finding lasting traffic changes took ten times the CPU of reading and counting the log.
Evidence: over 0.05 GB of log lines 2905 of 3241 CPU seconds a GB were Python, spent in small array calls for every minute of every URL, most of which have no requests.
Fix: the costs of ten minutes are computed together, since they don't depend on each other, and a cut between equal counts is kept only where it can be best; series reach Python as Arrow tables instead of Pandas frames.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1565 -> 587 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 106 -> 26 s, peak JVM execution memory of a task 212 -> 212 MB; at 6 GB of input CPU 6080 -> 1835 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 419 -> 73 s, peak JVM execution memory of a task 557 -> 557 MB; with hot keys, at 1 GB of input CPU 1581 -> 690 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 112 -> 30 s, peak JVM execution memory of a task 212 -> 212 MB.

@@ -2,8 +2,8 @@
 
 Each URL's requests per minute are cut into stretches of even traffic, so that
 the likelihood of the counts gains more than every cut costs. The best cuts come
-from dynamic programming over all minutes; beginnings that can't be best any
-more are dropped on the way. Spark counts and groups, and a task cuts the series
+from dynamic programming over all minutes, many at a time; beginnings that can't
+be best any more are dropped on the way. Spark counts and groups, and a task cuts the series
 of one URL after the other: never more than one number for each minute.
 """
 
@@ -12,19 +12,22 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.operators.lineage import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need numpy and pandas, but not this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need numpy and pyarrow, but not this package
 
 SHORTEST = 10
 CUT_COST = 20.0
 #: Costs closer than this are equal.
 SAME = 1e-7
+#: Stretches whose costs are computed at once, unless a single minute ends more of them.
+AT_ONCE = 20_000
+SHIFTS = pa.schema({"url": pa.string(), "minute": pa.int64(), "before": pa.float64(), "after": pa.float64()})
 
 
 def best_cuts(counts: np.ndarray, shortest: int = SHORTEST, cut_cost: float = CUT_COST) -> list[int]:
@@ -34,9 +37,12 @@ def best_cuts(counts: np.ndarray, shortest: int = SHORTEST, cut_cost: float = CU
     cheap ways the one with the fewest cuts is taken, then the earliest.
     """
     n, before = len(counts), np.concatenate(([0], np.cumsum(counts))).astype(float)
+    if n < shortest:
+        return []
+    even = np.concatenate(([False], counts[1:] == counts[:-1], [False]))
     cheapest, previous = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
     cheapest[0] = -cut_cost
-    starts = np.zeros(0, np.int64)
+    starts = np.zeros(1, np.int64)
 
     def cuts_to(end: int) -> list[int]:
         found = []
@@ -45,22 +51,31 @@ def best_cuts(counts: np.ndarray, shortest: int = SHORTEST, cut_cost: float = CU
             found.append(int(end))
         return found[::-1]
 
-    dropped: list[np.ndarray] = []
-    for end in range(shortest, n + 1):
-        if np.isfinite(cheapest[end - shortest]):
-            starts = np.append(starts, end - shortest)
-        size, total = end - starts, before[end] - before[starts]
-        costs = cheapest[starts] + cut_cost - 2 * total * np.log(np.where(total > 0, total, 1) / size)
-        best = costs.min()
-        equal = starts[costs <= best + SAME]
-        if len(equal) > 1:
-            equal = sorted(equal, key=lambda s: (len(way := cuts_to(s) + ([int(s)] if s else [])), way))
-        cheapest[end], previous[end] = best, equal[0]
-        # a cut here would serve later ends better than these starts, once the stretch after it is long enough
-        dropped.append(starts[costs - cut_cost > best + SAME])
-        if len(dropped) >= shortest:
-            starts = np.setdiff1d(starts, dropped.pop(0), assume_unique=True)
-    return cuts_to(n) if n >= shortest else []
+    def earliest(equal: np.ndarray) -> int:
+        return min(equal, key=lambda s: (len(way := cuts_to(s) + ([int(s)] if s else [])), way))
+
+    # so many ends in a row don't depend on each other, as a stretch that ends there begins before all of them
+    for first in range(shortest, n + 1, shortest):
+        after = min(first + shortest, n + 1)
+        step = max(1, AT_ONCE // len(starts))
+        for low in range(first, after, step):
+            ends = np.arange(low, min(low + step, after))
+            size, total = ends[:, None] - starts, before[ends, None] - before[starts]
+            costs = cheapest[starts] + cut_cost - 2 * total * np.log(np.maximum(total, 1) / np.maximum(size, 1))
+            costs[size < shortest] = np.inf
+            best = costs.min(axis=1)
+            equal = costs <= best[:, None] + SAME
+            cheapest[ends], previous[ends] = best, starts[equal.argmax(axis=1)]
+            if np.count_nonzero(equal) > len(ends):
+                for end, ways in zip(ends, equal):
+                    previous[end] = earliest(starts[ways])
+            if low == first:
+                # a cut at the first end would serve all ends after this block better than these starts
+                useless = (size[0] >= shortest) & (costs[0] - cut_cost > best[0] + SAME)
+        # a cut between equal counts could be moved at a gain, unless the stretch before or after it is the shortest possible
+        useless |= even[starts] & (previous[starts] != starts - shortest)
+        starts = np.append(starts[~useless], np.arange(first, after))
+    return cuts_to(n)
 
 
 def url_traffic_shifts(minute_counts: DataFrame, shortest: int = SHORTEST, cut_cost: float = CUT_COST) -> DataFrame:
@@ -79,12 +94,13 @@ def url_traffic_shifts(minute_counts: DataFrame, shortest: int = SHORTEST, cut_c
     busy = counts.groupBy("url").agg(gain.alias("_gain")).where(F.col("_gain") > cut_cost).select("url")
     series = counts.join(busy, "url", "left_semi").join(minutes, "start_time").select("url", "minute", "count")
 
-    def shifts(rows: pd.DataFrame) -> pd.DataFrame:
+    def shifts(rows: pa.Table) -> pa.Table:
         values = np.zeros(n, np.int64)
-        values[rows["minute"]] = rows["count"]
+        values[rows["minute"].to_numpy()] = rows["count"].to_numpy()
         cuts = best_cuts(values, shortest, cut_cost)
         means = [float(part.mean()) for part in np.split(values, cuts)]
-        return pd.DataFrame({"url": rows["url"].iloc[0], "minute": cuts, "before": means[:-1], "after": means[1:]})
+        urls = [rows["url"][0].as_py()] * len(cuts)
+        return pa.table({"url": urls, "minute": cuts, "before": means[:-1], "after": means[1:]}, schema=SHIFTS)
 
-    found = series.groupBy("url").applyInPandas(shifts, "url string, minute long, before double, after double")
+    found = series.groupBy("url").applyInArrow(shifts, "url string, minute long, before double, after double")
     return found.join(minutes, "minute").select("url", "start_time", "before", "after")

@@ -12,6 +12,7 @@ import pytest
 
 from accesslens.operators import alerts as A
 from accesslens.operators import click_paths as C
+from accesslens.operators import shifts as H
 from accesslens.operators.line_patterns import line_patterns, pattern_summary
 from accesslens.operators.shifts import best_cuts, url_traffic_shifts
 from accesslens.plans import batch, tables
@@ -126,7 +127,9 @@ def plain_cuts(counts: list[int], shortest: int, cut_cost: float) -> list[int]:
     return best[len(counts)][2] if len(counts) in best else []
 
 
-def test_cuts_equal_trying_everything():
+@pytest.mark.parametrize("at_once", [20_000, 25])
+def test_cuts_equal_trying_everything(monkeypatch, at_once):
+    monkeypatch.setattr(H, "AT_ONCE", at_once)
     rng = random.Random(4)
     for _ in range(150):
         counts = [n for _ in range(rng.randint(1, 6)) for n in [rng.choice([0, 1, 3, 9, 30])] for _ in range(rng.randint(1, 25))]
@@ -136,6 +139,26 @@ def test_cuts_equal_trying_everything():
     assert best_cuts(np.zeros(50, int)) == [] and best_cuts(np.array([5])) == []
 
 
+def test_quiet_minutes_are_hardly_searched(monkeypatch):
+    """A URL with few requests has few places where a cut can be best, however long the log is."""
+    log, costs = np.log, []
+    monkeypatch.setattr(np, "log", lambda x: costs.append(np.size(x)) or log(x))
+    counts = np.zeros(5000, int)
+    counts[::500] = 1
+    counts[3000:3010] = 9
+    assert best_cuts(counts) == [3000, 3010]
+    assert len(costs) <= 500 and sum(costs) < 100 * len(counts)
+
+
+def test_shifts_of_odd_urls(spark):
+    """An empty URL is one like others; rows without a URL are left out; a log without requests has no shifts."""
+    start = datetime(2025, 2, 2)
+    rows = [(url, start + timedelta(minutes=i), 1 if i < 20 else 30) for i in range(40) for url in ("", None)]
+    schema = "url string, start_time timestamp, count long"
+    assert [tuple(r) for r in url_traffic_shifts(spark.createDataFrame(rows, schema)).collect()] == [("", start + timedelta(minutes=20), 1.0, 30.0)]
+    assert not url_traffic_shifts(spark.createDataFrame([], schema)).collect()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_shifts_of_the_busiest_urls(spark, folder_of, scale):
     counts = A.url_window_counts(tables.requests(spark, folder_of(scale)))
