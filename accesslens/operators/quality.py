quarantine_bad_lines: each line is parsed once for both tables

Symptom: splitting a log into requests and unreadable lines took more CPU per GB the larger the log was.
Evidence: CPU went from 5.5 s at 0.009 GB to 58.8 s at 0.048 GB, a growth power of 1.40; the larger table has ten times the lines, packed tighter, and nearly all of it is parsing, done up to three times for each line.
Fix: lines are parsed once into a stored table of typed rows, from which both tables are written; a job that needs only one part still reads the lines directly.
Effect: at 1 GB of input CPU 718 -> 518 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.08 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3419 -> 2109 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.52 GB, longest task 69 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 667 -> 483 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.08 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.lineage import materialize
 from accesslens.operators.ordered import latest_before
 from accesslens.operators.parse import parse_access_log
 
@@ -29,13 +30,18 @@ def defect_reason(requests: DataFrame):
     )
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_quarantine(lines: DataFrame, parse_once: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parses lines into (good requests, quarantine of raw bad lines with a reason).
 
-    Together the two hold every input row exactly once.
+    Together the two hold every input row exactly once. A job that needs both
+    sets ``parse_once``: the typed rows are stored, with the text of bad lines
+    only. Otherwise each part reads and parses all lines, and a filter on
+    parsed fields parses them a second time.
     """
     parsed = parse_access_log(lines.withColumn("_line", F.col("value")), value="value")
     flagged = parsed.withColumn("reason", defect_reason(parsed))
+    if parse_once:
+        flagged = materialize(flagged.withColumn("_line", F.when(F.col("reason").isNotNull(), F.col("_line"))))
     good = flagged.where(F.col("reason").isNull()).drop("reason", "_line")
     bad = flagged.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.col("_line").alias("value"), "reason"

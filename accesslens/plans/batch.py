@@ -273,7 +273,7 @@ def buffered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes good lines to a request table and bad ones to a quarantine; returns the quarantine."""
-    good, bad = Q.split_quarantine(tables.lines(spark, data_dir))
+    good, bad = Q.split_quarantine(tables.lines(spark, data_dir), parse_once=True)
     good_target = Store(path=scratch_path(spark, "requests"))
     bad_target = Store(path=scratch_path(spark, "quarantine"))
     write_report(good, good_target, mode="overwrite")

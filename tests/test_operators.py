@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accesslens.operators import baseline as B
 from accesslens.operators import documents as D
+from accesslens.operators import quality as Q
 from accesslens.operators import sessions as S
 from accesslens.operators import sketches as K
 from accesslens.operators import topic as T
@@ -262,3 +263,17 @@ def test_alert_snapshot_reductions(spark):
     dups = [(r.kept_id, r.extra) for r in N.snapshot_retry_duplicates(df).collect()]
     assert dups == [(oid(base + 180, 2), 1)]
     assert N.remove_retry_duplicates(df).count() == 4
+
+
+def test_quarantine_parses_each_line_once(spark):
+    """Made-up lines, some damaged, without text or without a number, and one that comes twice."""
+    good = '10.0.0.1 - - [02/Feb/2025:16:18:30 +0100] "GET /a HTTP/1.1" 200 512'
+    rows = [("f", 1, good), ("f", 1, good), ("f", None, good), ("f", 2, None), (None, 3, ""), ("f", 4, good.replace("02/Feb", "30/Feb")), ("f", 5, good.replace("GET ", "")), ("f", 6, good.replace("200", "-"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+    apart, once = Q.split_quarantine(lines), Q.split_quarantine(lines, parse_once=True)
+    for a, b in zip(apart, once):
+        assert a.columns == b.columns and sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+        assert "regexp_extract" not in b._jdf.queryExecution().executedPlan().toString()
+    reasons = {r.line_no: (r.value, r.reason) for r in once[1].collect()}
+    assert reasons == {2: (None, "no_time"), 3: ("", "no_time"), 4: (rows[5][2], "no_time"), 5: (rows[6][2], "no_request"), 6: (rows[7][2], "no_status")}
+    assert once[0].count() == 3
